@@ -37,7 +37,7 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):
@@ -45,6 +45,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, np.generic):
