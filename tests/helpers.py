@@ -47,6 +47,8 @@ def _norm(v):
         return None
     if isinstance(v, np.ndarray) and v.ndim == 0:
         return _norm(v.item())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, np.generic):
