@@ -110,19 +110,43 @@ def _convertible_follow():
     )
 
 
-def pair_activity(tagged: DataFrame, surfaces: tuple[Surface, ...] = SURFACES) -> DataFrame:
-    """One row per impressed (dt, user, creator) with each surface's first impression and the last follow.
+def pair_state(tagged: DataFrame, surfaces: tuple[Surface, ...] = SURFACES) -> DataFrame:
+    """Per (dt, user, creator): each surface's first impression and the last convertible follow.
 
-    Columns: ``dt, user_id, creator_id, <surface>_first ..., last_follow``. Pairs that only
-    followed are dropped. A null user or creator is one group whose ``last_follow`` is null.
+    Pairs that only followed are kept (their impressions may arrive later in a stream). Two
+    states of the same pairs merge with :func:`merge_pair_state`.
     """
     aggs = [F.min(F.when(F.col("role") == s.name, F.col("log_time"))).alias(f"{s.name}_first") for s in surfaces]
     aggs.append(F.max(_convertible_follow()).alias("last_follow"))
-    any_impression = None
+    return tagged.groupBy(*PAIR_KEY).agg(*aggs)
+
+
+def merge_pair_state(state: DataFrame, surfaces: tuple[Surface, ...] = SURFACES) -> DataFrame:
+    """Combine pair states (e.g. stored and new): earliest impressions, latest follow.
+
+    ``min`` and ``max`` are idempotent, so merging the same rows twice changes nothing.
+    """
+    aggs = [F.min(f"{s.name}_first").alias(f"{s.name}_first") for s in surfaces]
+    aggs.append(F.max("last_follow").alias("last_follow"))
+    return state.groupBy(*PAIR_KEY).agg(*aggs)
+
+
+def impressed(state: DataFrame, surfaces: tuple[Surface, ...] = SURFACES) -> DataFrame:
+    """Pairs with at least one impression."""
+    cond = None
     for s in surfaces:
         c = F.col(f"{s.name}_first").isNotNull()
-        any_impression = c if any_impression is None else (any_impression | c)
-    return tagged.groupBy(*PAIR_KEY).agg(*aggs).where(any_impression)
+        cond = c if cond is None else (cond | c)
+    return state.where(cond)
+
+
+def pair_activity(tagged: DataFrame, surfaces: tuple[Surface, ...] = SURFACES) -> DataFrame:
+    """One row per impressed (dt, user, creator) with each surface's first impression and the last follow.
+
+    Columns: ``dt, user_id, creator_id, <surface>_first ..., last_follow``. Pairs that only
+    followed are dropped. A null user or creator is one group whose ``last_follow`` is null.
+    """
+    return impressed(pair_state(tagged, surfaces), surfaces)
 
 
 def attributed_impressions(pairs: DataFrame, surfaces: tuple[Surface, ...] = SURFACES) -> DataFrame:
