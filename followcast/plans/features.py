@@ -338,14 +338,14 @@ def _onehot_sql(n: str, size: int, base: float) -> str:
     return "[" + ", ".join(f"CASE WHEN {slot} = {i} THEN 1.0 ELSE 0.0 END" for i in range(size)) + "]::DOUBLE[]"
 
 
-def _affinity_sql(u: str, c: str) -> str:
+def affinity_sql(u: str, c: str) -> str:
     return (
         f"CASE WHEN {u} IS NULL OR {c} IS NULL THEN 0.0 ELSE coalesce(list_sum(list_transform(range(1, len({u}) + 1), "
         f"lambda i: coalesce({u}[i]::DOUBLE * {c}[i]::DOUBLE, 0.0))), 0.0) END"
     )
 
 
-def _encoded_sql() -> str:
+def encoded_sql() -> str:
     a, c = PRIORS["add"], PRIORS["card"]
     return f"""coalesce(add_rate, {a.alpha}::DOUBLE / {a.beta}::DOUBLE) AS add_rate,
        coalesce(card_rate, {c.alpha}::DOUBLE / {c.beta}::DOUBLE) AS card_rate,
@@ -455,7 +455,7 @@ SELECT DATE '2026-03-30' AS dt, user_id, user_vector FROM ufactors
 
 ENCODE_CREATOR_FEATURES_SQL = (
     "WITH " + TAGGED_ACTIONS_SQL + "," + PARSED_INPUTS_SQL + "," + snapshot_sql("2026-03-30", "2026-03-30")
-    + f" SELECT creator_id, {_encoded_sql()} FROM snap"
+    + f" SELECT creator_id, {encoded_sql()} FROM snap"
 )
 
 FEATURE_COVERAGE_REPORT_SQL = (
@@ -485,12 +485,12 @@ def training_sql(end: str, with_users: bool = True) -> str:
     """CTE ``training``: samples of the five days ending ``end`` with same-day features."""
     e = dt.date.fromisoformat(end)
     first = (e - dt.timedelta(days=TRAINING_DAYS - 1)).isoformat()
-    user_cols = f", {_affinity_sql('u.user_vector', 's.creator_vector')} AS affinity" if with_users else ""
+    user_cols = f", {affinity_sql('u.user_vector', 's.creator_vector')} AS affinity" if with_users else ""
     user_join = "LEFT JOIN ufactors u ON u.user_id = a.user_id" if with_users else ""
     return snapshot_sql(first, end) + f""",
 training AS (
   SELECT a.dt, a.user_id, a.creator_id, coalesce(a.converted, 0)::INTEGER AS label,
-         {_encoded_sql()}
+         {encoded_sql()}
          {user_cols}
   FROM (SELECT * FROM attributed WHERE surface = 'card' AND user_id > 0
         AND dt BETWEEN DATE '{first}' AND DATE '{end}') a

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,8 +15,19 @@ from followcast.operators import features as fx
 from followcast.operators import model as mdl
 from followcast.operators.ranking import pack_ranked, top_k_per_user
 from followcast.plans.common import Inputs, Outputs
-from followcast.plans.features import build_creator_snapshots, build_user_snapshots, creator_factors, user_factors
+from followcast.plans.features import (
+    PARSED_INPUTS_SQL,
+    affinity_sql,
+    build_creator_snapshots,
+    build_user_snapshots,
+    creator_factors,
+    encoded_sql,
+    snapshot_sql,
+    training_set_5d,
+    user_factors,
+)
 from followcast.plans.model import saved_model
+from followcast.plans.stats import TAGGED_ACTIONS_SQL
 from followcast.sources.factors import explode_candidates as explode
 from followcast.sources.sinks import materialize, read_tsv, write_tsv
 
@@ -125,8 +136,6 @@ def rank_popular_creators(
     best = scored.orderBy(F.desc("score"), F.asc("creator_id")).limit(k)
     path = Outputs(spark, data_dir).path("popular_ranked")
     out = materialize(best.select("creator_id", "score"), path)
-    from pyspark.sql import Window
-
     # At most k rows: numbering them in one task is bounded by k.
     w = Window.orderBy(F.desc("score"), F.asc("creator_id"))
     return out.select(F.row_number().over(w).cast("int").alias("rank"), "creator_id", "score")
@@ -191,3 +200,123 @@ def ranked_list_audit(spark: SparkSession, data_dir: str, day: dt.date | str = D
     return per_user.select(
         "user_id", "slots", "self_slots", "followed_slots", (F.col("slots") - F.col("_distinct")).alias("repeated_slots")
     )
+
+
+def _slots(rows: DataFrame) -> DataFrame:
+    return rows.select(F.posexplode(mdl.feature_array(FOLLOW_RANKER)).alias("slot", "value"))
+
+
+def feature_drift_psi(
+    spark: SparkSession,
+    data_dir: str,
+    end: dt.date | str = DEFAULTS.log_end,
+    day: dt.date | str = DEFAULTS.today,
+    bins: int = 10,
+    floor: float = 0.0001,
+) -> DataFrame:
+    """Population stability index of each model input slot, training rows versus today's candidates.
+
+    One-hot slots use two bins (0 and 1); other slots use ``bins`` equal-width bins over the
+    training range, values outside it going to the end bins. Shares are floored at ``floor``.
+    """
+    ref = _slots(training_set_5d(spark, data_dir, end))
+    cur = _slots(scoring_features_current(spark, data_dir, day))
+    onehot = set(range(2, 19))
+    ranges = ref.groupBy("slot").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+
+    def binned(df: DataFrame) -> DataFrame:
+        # One row per slot (20): a bounded table, broadcast to every task.
+        j = df.join(F.broadcast(ranges), "slot", "left")
+        width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+        cont = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
+            F.least(F.greatest(F.floor((F.col("value") - F.col("lo")) / width), F.lit(0)), F.lit(bins - 1))
+        )
+        b = F.when(F.col("slot").isin(list(onehot)), F.col("value").cast("int")).otherwise(cont.cast("int"))
+        return j.select("slot", b.alias("bin"))
+
+    def shares(df: DataFrame, name: str) -> DataFrame:
+        counts = binned(df).groupBy("slot", "bin").agg(F.count(F.lit(1)).alias("n"))
+        totals = counts.groupBy("slot").agg(F.sum("n").alias("total"))
+        return counts.join(totals, "slot").select("slot", "bin", (F.col("n") / F.col("total")).alias(name))
+
+    both = shares(ref, "p").join(shares(cur, "q"), ["slot", "bin"], "full")
+    p = F.greatest(F.coalesce(F.col("p"), F.lit(0.0)), F.lit(floor))
+    q = F.greatest(F.coalesce(F.col("q"), F.lit(0.0)), F.lit(floor))
+    return both.groupBy("slot").agg(F.sum((q - p) * F.log(q / p)).alias("psi")).select(
+        F.col("slot").cast("int").alias("slot"), "psi"
+    )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+TOKENS_SQL = """
+tokens AS (
+  SELECT user_id, recall_source, pos::INTEGER AS pos, token,
+         TRY_CAST(split_part(token, ':', 1) AS BIGINT) AS creator_id
+  FROM (
+    SELECT user_id, recall_source, token, row_number() OVER (PARTITION BY user_id, recall_source ORDER BY i) AS pos
+    FROM (
+      SELECT user_id, recall_source, unnest(string_split(tokens, ',')) AS token,
+             unnest(range(1, len(string_split(tokens, ',')) + 1)) AS i
+      FROM candidate_lists WHERE tokens IS NOT NULL
+    ) WHERE token <> ''
+  )
+)
+"""
+
+EXPLODE_CANDIDATES_SQL = "WITH " + TOKENS_SQL + " SELECT user_id, recall_source, pos, token, creator_id FROM tokens"
+
+USER_CREATOR_AFFINITY_SQL = "WITH " + TOKENS_SQL + "," + PARSED_INPUTS_SQL + f"""
+SELECT p.user_id, p.creator_id, {affinity_sql('u.user_vector', 'c.creator_vector')} AS affinity
+FROM (SELECT DISTINCT user_id, creator_id FROM tokens) p
+LEFT JOIN cfactors c ON c.creator_id = p.creator_id
+LEFT JOIN ufactors u ON u.user_id = p.user_id
+"""
+
+SCORING_FEATURES_CURRENT_SQL = (
+    "WITH " + TOKENS_SQL + "," + TAGGED_ACTIONS_SQL + "," + PARSED_INPUTS_SQL + "," + snapshot_sql("2026-03-30", "2026-03-30")
+    + f"""
+SELECT t.user_id, t.token, t.creator_id, {encoded_sql()},
+       {affinity_sql('u.user_vector', 's.creator_vector')} AS affinity
+FROM tokens t
+LEFT JOIN snap s ON s.creator_id = t.creator_id
+LEFT JOIN ufactors u ON u.user_id = t.user_id
+"""
+)
+
+TOP50_BY_AFFINITY_SQL = "WITH " + TOKENS_SQL + "," + PARSED_INPUTS_SQL + f""",
+scored AS (
+  SELECT t.user_id, t.token, t.creator_id, {affinity_sql('u.user_vector', 'c.creator_vector')} AS score
+  FROM tokens t LEFT JOIN cfactors c ON c.creator_id = t.creator_id LEFT JOIN ufactors u ON u.user_id = t.user_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, creator_id, token) AS rk FROM scored
+)
+SELECT user_id, string_agg(token, ',' ORDER BY rk) AS result FROM ranked WHERE rk <= 50 GROUP BY user_id
+"""
+
+CANDIDATE_LIST_PROFILE_SQL = "WITH " + TOKENS_SQL + """,
+per_row AS (
+  SELECT c.recall_source, c.user_id, c.tokens,
+         coalesce(len(string_split(c.tokens, ',')), 0) AS pieces,
+         (SELECT count(*) FROM tokens t WHERE t.user_id = c.user_id AND t.recall_source = c.recall_source) AS n,
+         (SELECT count(DISTINCT t.creator_id) FROM tokens t WHERE t.user_id = c.user_id AND t.recall_source = c.recall_source) AS d,
+         (SELECT count(*) FROM tokens t WHERE t.user_id = c.user_id AND t.recall_source = c.recall_source
+                                        AND t.creator_id = c.user_id) AS s
+  FROM candidate_lists c
+)
+SELECT recall_source, count(*)::BIGINT AS lists, count(*) FILTER (WHERE n = 0)::BIGINT AS empty_lists,
+       sum(n)::BIGINT AS tokens, sum(CASE WHEN tokens IS NULL THEN 0 ELSE pieces - n END)::BIGINT AS empty_tokens,
+       sum(n - d)::BIGINT AS repeated_tokens, sum(s)::BIGINT AS self_tokens,
+       count(*) FILTER (WHERE n > 50)::BIGINT AS long_lists
+FROM per_row GROUP BY recall_source
+"""
+
+FOLLOWED_CANDIDATES_SQL = "WITH " + TOKENS_SQL + "," + TAGGED_ACTIONS_SQL + """,
+cands AS (SELECT DISTINCT user_id, creator_id FROM tokens),
+fpairs AS (SELECT DISTINCT user_id, creator_id FROM tagged WHERE role = 'follow' AND user_id IS NOT NULL AND creator_id IS NOT NULL)
+SELECT c.user_id, count(*)::BIGINT AS candidates, count(f.user_id)::BIGINT AS followed
+FROM cands c LEFT JOIN fpairs f ON f.user_id = c.user_id AND f.creator_id = c.creator_id
+GROUP BY c.user_id HAVING count(f.user_id) > 0
+"""

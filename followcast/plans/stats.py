@@ -508,3 +508,27 @@ SELECT surface,
        CASE WHEN k > 0 THEN m * k + (1 - m) * k END AS denominator
 FROM k
 """
+
+
+def fit_rate_prior_mle(spark: SparkSession, data_dir: str, end: dt.date | str = DEFAULTS.log_end) -> DataFrame:
+    """Beta prior per surface fitted by maximum likelihood to creators' seven-day follow counts."""
+    from followcast.operators.priors import fit_beta_binomial
+
+    rates = build_follow_rates(spark, data_dir, as_date(end)).where(F.col("creator_id").isNotNull())
+    rows = []
+    for s in SURFACES:
+        n, k = F.col(f"{s.name}_impressions"), F.col(f"{s.name}_follows")
+        counts = (
+            rates.where(n > 0)
+            .groupBy(n.alias("n"), k.alias("k"))
+            .agg(F.count(F.lit(1)).cast("double").alias("w"))
+            .cache()
+        )
+        try:
+            fit = fit_beta_binomial(counts)
+        finally:
+            counts.unpersist()
+        denom = fit.alpha + fit.beta if fit.alpha is not None else None
+        rows.append((s.name, fit.alpha, fit.beta, denom, fit.creators))
+    schema = "surface string, alpha double, beta double, denominator double, creators bigint"
+    return spark.createDataFrame(rows, schema)
