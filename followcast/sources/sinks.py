@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,25 +62,18 @@ def write_day(df: DataFrame, root: str, day: dt.date, col: str = "dt") -> None:
 def write_days(df: DataFrame, root: str, days: list[dt.date], col: str = "dt") -> None:
     """Write ``df`` partitioned by ``col``, replacing exactly the partitions of ``days``.
 
-    Only rows of ``days`` are written; ``df`` should hold no others.
+    Only rows of ``days`` are written. The days that received rows are observed during the
+    write itself (a set bounded by ``days``); every other day of ``days`` is then cleared, so a
+    recomputed day that came out empty does not keep stale rows.
     """
     spark = df.sparkSession
     wanted = sorted(set(days))
-    (
-        df.where(F.col(col).isin([F.lit(d) for d in wanted]))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(col)
-        .parquet(root)
+    seen = Observation(f"days_written_{uuid.uuid4().hex}")
+    body = df.where(F.col(col).isin([F.lit(d) for d in wanted])).observe(
+        seen, F.collect_set(F.col(col)).alias("days")
     )
-    written = {
-        r[0]
-        for r in spark.read.parquet(root)
-        .where(F.col(col).isin([F.lit(d) for d in wanted]))
-        .select(col)
-        .distinct()
-        .collect()
-    }
+    body.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(root)
+    written = set(seen.get.get("days") or [])
     schema = T.StructType([f for f in df.schema.fields if f.name != col])
     for day in wanted:
         if day not in written:
