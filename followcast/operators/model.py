@@ -90,6 +90,39 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def stored(model: PipelineModel, path: str) -> PipelineModel:
+    """Save ``model`` at ``path`` and return the copy loaded back from storage.
+
+    Scoring always uses a stored model: it is exactly what later jobs load, and unlike a
+    freshly fitted one it carries no training summary, whose reference to the session must not
+    travel with scoring tasks.
+    """
+    save_model(model, path)
+    return load_model(path)
+
+
+def scaling(model: PipelineModel) -> tuple[list[float], list[float]]:
+    """Per-slot training minimum and maximum of the fitted scaler."""
+    scaler = model.stages[0]
+    return list(scaler.originalMin.toArray()), list(scaler.originalMax.toArray())
+
+
+def closed_form_score(df: DataFrame, model: PipelineModel, cfg: RankerConfig, name: str = "score") -> DataFrame:
+    """The model's follow probability written out from its parameters as a native expression.
+
+    Each slot is scaled by the training range ((x - min) / (max - min), or 0.5 for a constant
+    slot), weighted, summed with the intercept and passed through the logistic function.
+    """
+    lo, hi = scaling(model)
+    weights, intercept = coefficients(model)
+    x = feature_array(cfg)
+    margin = F.lit(float(intercept))
+    for i, (a, b, w) in enumerate(zip(lo, hi, weights)):
+        scaled = F.lit(0.5) if b == a else (x[i] - F.lit(float(a))) / F.lit(float(b - a))
+        margin = margin + F.lit(float(w)) * scaled
+    return df.withColumn(name, F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+
+
 def coefficients(model: PipelineModel) -> tuple[list[float], float]:
     lr = model.stages[-1]
     return list(lr.coefficients.toArray()), float(lr.intercept)

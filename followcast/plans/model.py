@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.feature import MinMaxScaler
@@ -39,12 +40,25 @@ def split_rows(rows: DataFrame, cfg: RankerConfig = FOLLOW_RANKER) -> DataFrame:
 
 
 class Fit:
-    """A fitted ranker with the split rows it was fitted on."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, end: dt.date, popular: bool, reg_param: float | None = None):
+    """A ranker fitted on the training split, saved at ``path`` and loaded back for scoring.
+
+    ``fitted`` is the in-memory model returned by the fit, ``model`` its stored copy.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        end: dt.date,
+        popular: bool,
+        path: str | None = None,
+        reg_param: float | None = None,
+    ):
         self.cfg = POPULAR_RANKER if popular else FOLLOW_RANKER
         self.rows = split_rows(_training(spark, data_dir, end, popular), self.cfg)
-        self.model = mdl.fit_ranker(self.rows.where("is_train"), self.cfg, reg_param)
+        self.fitted = mdl.fit_ranker(self.rows.where("is_train"), self.cfg, reg_param)
+        self.path = path or Outputs(spark, data_dir).path("models", "scratch", uuid.uuid4().hex)
+        self.model = mdl.stored(self.fitted, self.path)
 
     def scored(self) -> DataFrame:
         return mdl.score(self.rows, self.model, self.cfg)
@@ -64,8 +78,7 @@ def _report(spark: SparkSession, fit: Fit) -> DataFrame:
 
 def train_ranker(spark: SparkSession, data_dir: str, end: dt.date, popular: bool = False) -> DataFrame:
     """Fit on the training split, save the model (replacing any earlier one), report held-out AUC."""
-    fit = Fit(spark, data_dir, end, popular)
-    mdl.save_model(fit.model, model_path(spark, data_dir, popular))
+    fit = Fit(spark, data_dir, end, popular, path=model_path(spark, data_dir, popular))
     return _report(spark, fit)
 
 
@@ -117,12 +130,14 @@ def score_training_set(spark: SparkSession, data_dir: str, end: dt.date | str =
 
 
 def score_with_reloaded_model(spark: SparkSession, data_dir: str, end: dt.date | str = DEFAULTS.log_end) -> DataFrame:
-    """Scores of the in-memory fitted ranker next to those of its saved and reloaded copy."""
-    fit = Fit(spark, data_dir, as_date(end), popular=False)
-    path = model_path(spark, data_dir)
-    mdl.save_model(fit.model, path)
-    loaded = mdl.load_model(path)
-    first = mdl.score(fit.rows, fit.model, fit.cfg, "score_fitted")
+    """Scores of the in-memory fitted ranker next to those of its saved and reloaded copy.
+
+    ``score_fitted`` is computed from the parameters of the model held in memory (scaler
+    ranges, weights and intercept); ``score_loaded`` is the reloaded pipeline's own output.
+    """
+    fit = Fit(spark, data_dir, as_date(end), popular=False, path=model_path(spark, data_dir))
+    first = mdl.closed_form_score(fit.rows, fit.fitted, fit.cfg, "score_fitted")
+    loaded = mdl.load_model(model_path(spark, data_dir))
     both = mdl.score(first, loaded, fit.cfg, "score_loaded")
     return both.select(*TRAINING_KEY, "score_fitted", "score_loaded")
 
@@ -130,7 +145,7 @@ def score_with_reloaded_model(spark: SparkSession, data_dir: str, end: dt.date |
 def ranker_coefficients(spark: SparkSession, data_dir: str, end: dt.date | str = DEFAULTS.log_end) -> DataFrame:
     """The fitted ranker's weight per scaled input slot, plus the intercept."""
     fit = Fit(spark, data_dir, as_date(end), popular=False)
-    weights, intercept = mdl.coefficients(fit.model)
+    weights, intercept = mdl.coefficients(fit.fitted)
     names = mdl.slot_names(fit.cfg) + ["intercept"]
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("weight", T.DoubleType())])
     return spark.createDataFrame([(n, float(w)) for n, w in zip(names, [*weights, intercept])], schema)
@@ -172,7 +187,8 @@ def tune_reg_param(spark: SparkSession, data_dir: str, end: dt.date | str = DEFA
     rows = split_rows(_training(spark, data_dir, end, popular=False))
     results = []
     for reg in DEFAULTS.reg_params:
-        model = mdl.fit_ranker(rows.where("is_train"), FOLLOW_RANKER, reg)
+        fitted = mdl.fit_ranker(rows.where("is_train"), FOLLOW_RANKER, reg)
+        model = mdl.stored(fitted, Outputs(spark, data_dir).path("models", "scratch", uuid.uuid4().hex))
         test = mdl.score(rows.where(~F.col("is_train")), model, FOLLOW_RANKER)
         a = exact_auc(test, "score", "label").first()
         results.append((float(reg), a["auc"] if a else None))
