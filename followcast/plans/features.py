@@ -23,8 +23,15 @@ from followcast.functions.columns import INTEGER_TEXT, log_bucket_slot, midnight
 from followcast.operators import features as fx
 from followcast.operators import rates as rt
 from followcast.plans.common import Inputs, Outputs
-from followcast.plans.stats import TAGGED_ACTIONS_SQL, build_daily_stats, build_samples
-from followcast.sources.actions import days_between, require_days, window_days
+from followcast.plans.stats import (
+    DAILY_STATS_COLS,
+    DAILY_STATS_SCHEMA,
+    TAGGED_ACTIONS_SQL,
+    build_daily_stats,
+    build_follow_rates_from_store,
+    build_samples,
+)
+from followcast.sources.actions import MissingDays, days_between, require_days, window_days
 from followcast.sources.factors import keyed_factors
 from followcast.sources.sinks import materialize, read_days, write_days
 from followcast.sources.text import parse_follower_lines, parse_post_lines
@@ -121,15 +128,32 @@ def factor_vector_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- snapshots
 
 
-def build_creator_snapshots(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+def stored_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The stored daily follow stats, or None before any day has been written."""
+    root = Outputs(spark, data_dir).path("daily_follow_stats")
+    try:
+        return read_days(spark, root, DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
+    except Exception:
+        return None
+
+
+def build_creator_snapshots(
+    spark: SparkSession, data_dir: str, first: dt.date, last: dt.date, refresh_stats: bool = True
+) -> DataFrame:
     """Build, store (one ``dt`` partition per day) and return creator snapshots for ``first..last``.
 
     Rates of snapshot D are the seven-day rates ending D - 1, so the daily stats of
-    ``first - 7 .. last - 1`` are refreshed first and must all be present.
+    ``first - 7 .. last - 1`` must all be present; with ``refresh_stats`` they are recomputed
+    first, otherwise the stored ones are used.
     """
     stats_first, _ = window_days(first - dt.timedelta(days=1), RATE_WINDOW_DAYS)
     stats_last = last - dt.timedelta(days=1)
-    stored = build_daily_stats(spark, data_dir, stats_first, stats_last)
+    if refresh_stats:
+        stored = build_daily_stats(spark, data_dir, stats_first, stats_last)
+    else:
+        stored = stored_daily_stats(spark, data_dir)
+        if stored is None:
+            raise MissingDays(f"daily follow stats: nothing stored for {stats_first}..{stats_last}")
     require_days(stored, stats_first, stats_last, "daily follow stats")
     lagged = rt.rolling_follow_rates(stored, first - dt.timedelta(days=1), stats_last).select(
         F.date_add("end_day", 1).alias("dt"), "creator_id", *fx.RATE_FEATURES
@@ -187,24 +211,37 @@ def user_feature_snapshot(spark: SparkSession, data_dir: str, day: dt.date | str
 
 
 def daily_feature_refresh(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULTS.today) -> DataFrame:
-    """The daily chain for ``day``: yesterday's follow stats, the seven-day rates ending
-    yesterday, then today's creator and user snapshots. Returns a one-row summary per table."""
+    """The daily chain for ``day``.
+
+    1. Follow stats of yesterday (``day - 1``), plus any day of the seven-day window that is
+       missing from the stored table (a first run or a skipped day catches up).
+    2. The seven-day rates ending yesterday, stored as that day's rate output.
+    3. Today's creator snapshot (rates lagged one day) and user snapshot.
+
+    Returns one row per table and day written, with its row count.
+    """
     day = as_date(day)
     yesterday = day - dt.timedelta(days=1)
-    stats = build_daily_stats(spark, data_dir, yesterday, yesterday)
     first, _ = window_days(yesterday, RATE_WINDOW_DAYS)
-    stored = read_days(
-        spark, Outputs(spark, data_dir).path("daily_follow_stats"), _with_dt_last(stats.schema)
-    )
-    require_days(stored, first, yesterday, "daily follow stats")
-    creators = build_creator_snapshots(spark, data_dir, day, day)
+    stored = stored_daily_stats(spark, data_dir)
+    present = set()
+    if stored is not None:
+        present = {r[0] for r in stored.where(F.col("dt").between(F.lit(first), F.lit(yesterday))).select("dt").distinct().collect()}
+    todo = [d for d in days_between(first, yesterday) if d not in present or d == yesterday]
+    build_daily_stats(spark, data_dir, min(todo), max(todo))
+    rates = build_follow_rates_from_store(spark, data_dir, yesterday)
+    creators = build_creator_snapshots(spark, data_dir, day, day, refresh_stats=False)
     users = build_user_snapshots(spark, data_dir, day, day)
+    stats = stored_daily_stats(spark, data_dir).where(F.col("dt") == F.lit(yesterday))
     parts = [
-        stats.select(F.lit("daily_follow_stats").alias("table"), F.lit(yesterday).alias("dt")),
+        stats.select(F.lit("daily_follow_stats").alias("table"), F.col("dt")),
+        rates.select(F.lit("follow_rates_7d").alias("table"), F.lit(yesterday).alias("dt")),
         creators.select(F.lit("creator_features").alias("table"), F.col("dt")),
         users.select(F.lit("user_features").alias("table"), F.col("dt")),
     ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
     return union.groupBy("table", "dt").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 

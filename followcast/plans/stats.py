@@ -168,15 +168,26 @@ def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_follow_rates(spark: SparkSession, data_dir: str, end: dt.date, days: int = RATE_WINDOW_DAYS) -> DataFrame:
-    """Seven-day rates ending ``end``: refresh the window's daily stats, check no day is
-    missing, and store the rates as the output of day ``end``."""
+    """Seven-day rates ending ``end``: refresh the window's daily stats, then
+    :func:`build_follow_rates_from_store`."""
     first, last = window_days(end, days)
-    stored = build_daily_stats(spark, data_dir, first, last)
+    build_daily_stats(spark, data_dir, first, last)
+    return build_follow_rates_from_store(spark, data_dir, end, days)
+
+
+def build_follow_rates_from_store(
+    spark: SparkSession, data_dir: str, end: dt.date, days: int = RATE_WINDOW_DAYS
+) -> DataFrame:
+    """Seven-day rates ending ``end`` from the stored daily stats: fail when a day of the
+    window is missing, and store the rates as the output of day ``end``."""
+    first, last = window_days(end, days)
+    root = Outputs(spark, data_dir).path("daily_follow_stats")
+    stored = read_days(spark, root, DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
     require_days(stored, first, last, "daily follow stats")
     rates = rt.follow_rates(stored, end, days).select(*RATE_COLS)
-    root = Outputs(spark, data_dir).path("follow_rates_7d")
-    write_day(rates, root, end)
-    return spark.read.schema(rates.schema).parquet(f"{root}/dt={end.isoformat()}").select(*RATE_COLS)
+    out = Outputs(spark, data_dir).path("follow_rates_7d")
+    write_day(rates, out, end)
+    return spark.read.schema(rates.schema).parquet(f"{out}/dt={end.isoformat()}").select(*RATE_COLS)
 
 
 def follow_rates_7d(spark: SparkSession, data_dir: str, end: dt.date | str = DEFAULTS.log_end) -> DataFrame:
