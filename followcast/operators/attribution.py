@@ -55,6 +55,10 @@ def tag_actions(actions: DataFrame, surfaces: tuple[Surface, ...] = SURFACES, ke
     follows are kept unless ``keep_other``; the ``action`` filter reaches the Parquet scan.
     """
     src = actions if keep_other else actions.where(F.col("action").isin(IMPRESS_ACTION, FOLLOW_ACTION))
+    # Rebuild props with only the fields attribution reads, so the scan prunes the rest
+    # (notably the long free-text referrer).
+    needed = sorted({FOLLOW_CREATOR_FIELD, "alg"} | {n for s in surfaces for n, _ in s.match} | {s.creator_field for s in surfaces})
+    src = src.withColumn("props", F.struct(*[F.col("props")[n].alias(n) for n in needed]))
     role = role_column(surfaces)
     tagged = src.select(
         "dt",

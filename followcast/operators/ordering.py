@@ -25,8 +25,9 @@ def global_row_number(
 ) -> DataFrame:
     """Add ``name`` = 1..n following ``order`` (ascending unless a Column says otherwise).
 
-    ``order`` should be a total order (include a unique key) for the numbering to be
-    deterministic.
+    ``order`` should be a total order (include a unique key): the numbering is then
+    deterministic, and the range partitioner can split a run of equal leading values across
+    partitions by the later keys, so no partition holds a hot value alone.
     """
     n = _partitions(df, partitions)
     ranged = (
@@ -49,34 +50,58 @@ def global_row_number(
     return numbered.drop("_pid", "_mono", "_offset")
 
 
+def global_cumsum(
+    df: DataFrame, order: list[Column | str], value: str, name: str = "cumsum", partitions: int | None = None
+) -> DataFrame:
+    """Add ``name`` = running sum of ``value`` in ``order`` (inclusive of the row itself).
+
+    ``order`` should be unique per row. Rows are range partitioned and checkpointed; each
+    partition's total comes from a table with one row per partition (broadcast), and the sum
+    inside a partition is a window over that partition's rows only.
+    """
+    n = _partitions(df, partitions)
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_total"))
+    offsets = totals.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + F.sum(value).over(within))
+    return out.drop("_pid", "_offset")
+
+
 def exact_auc(
     df: DataFrame, score: str, label: str, groups: list[str] | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Area under the ROC curve of ``score`` against a 0/1 ``label``, per group.
 
     Computed as the Mann-Whitney rank sum with tied scores given their average rank, so a tie
-    between a positive and a negative counts one half. Output per group: ``rows``,
-    ``positives`` and ``auc`` (null when a class is empty).
+    between a positive and a negative counts one half. Rows are first reduced to one row per
+    distinct (group, score) with its size and positives (combined map-side, so a score shared
+    by a third of all rows costs nothing extra); ranks come from a distributed running sum over
+    those blocks. Output per group: ``rows``, ``positives`` and ``auc`` (null when a class is
+    empty).
     """
     groups = list(groups or [])
-    numbered = global_row_number(df.select(*groups, score, label), [*groups, score], "_rn", partitions)
-    # Average rank of each tie block, counted from the start of its group.
-    blocks = numbered.groupBy(*groups, score).agg(
-        F.min("_rn").alias("_lo"),
-        F.max("_rn").alias("_hi"),
-        F.sum(F.col(label)).alias("_pos"),
-        F.count(F.lit(1)).alias("_n"),
+    blocks = df.groupBy(*groups, score).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("long")).alias("_pos")
     )
-    group_start = blocks.groupBy(*groups).agg(F.min("_lo").alias("_start")) if groups else None
+    ranked = global_cumsum(blocks, [*groups, score], "_n", "_upto", partitions)
+    # Average rank of a tie block, counted from the start of its group.
     if groups:
-        blocks = blocks.join(group_start, groups)
-        avg_rank = (F.col("_lo") + F.col("_hi")) / F.lit(2.0) - F.col("_start") + F.lit(1.0)
+        start = ranked.groupBy(*groups).agg(F.min(F.col("_upto") - F.col("_n")).alias("_start"))
+        ranked = ranked.join(start, groups)
+        before = F.col("_upto") - F.col("_n") - F.col("_start")
     else:
-        avg_rank = (F.col("_lo") + F.col("_hi")) / F.lit(2.0)
-    sums = blocks.groupBy(*groups).agg(
-        F.sum(F.col("_n")).cast("long").alias("rows"),
-        F.sum(F.col("_pos")).cast("long").alias("positives"),
-        F.sum(F.col("_pos") * avg_rank).alias("_rank_sum"),
+        before = F.col("_upto") - F.col("_n")
+    avg_rank = before.cast("double") + (F.col("_n").cast("double") + F.lit(1.0)) / F.lit(2.0)
+    sums = ranked.groupBy(*groups).agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.sum("_pos").cast("long").alias("positives"),
+        F.sum(F.col("_pos").cast("double") * avg_rank).alias("_rank_sum"),
     )
     p = F.col("positives").cast("double")
     q = (F.col("rows") - F.col("positives")).cast("double")
