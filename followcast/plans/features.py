@@ -518,13 +518,16 @@ FROM snap GROUP BY 1
 )
 
 
-def training_sql(end: str, with_users: bool = True) -> str:
-    """CTE ``training``: samples of the five days ending ``end`` with same-day features."""
+def training_sql(end: str, with_users: bool = True, snapshots_until: str | None = None) -> str:
+    """CTE ``training``: samples of the five days ending ``end`` with same-day features.
+
+    The ``snap`` CTE it defines covers the training days, and up to ``snapshots_until`` when given.
+    """
     e = dt.date.fromisoformat(end)
     first = (e - dt.timedelta(days=TRAINING_DAYS - 1)).isoformat()
     user_cols = f", {affinity_sql('u.user_vector', 's.creator_vector')} AS affinity" if with_users else ""
     user_join = "LEFT JOIN ufactors u ON u.user_id = a.user_id" if with_users else ""
-    return snapshot_sql(first, end) + f""",
+    return snapshot_sql(first, snapshots_until or end) + f""",
 training AS (
   SELECT a.dt, a.user_id, a.creator_id, coalesce(a.converted, 0)::INTEGER AS label,
          {encoded_sql()}

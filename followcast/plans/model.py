@@ -15,7 +15,8 @@ from followcast.config import DEFAULTS, FOLLOW_RANKER, POPULAR_RANKER, RankerCon
 from followcast.operators import model as mdl
 from followcast.operators.ordering import exact_auc, global_row_number
 from followcast.plans.common import Outputs
-from followcast.plans.features import TRAINING_KEY, build_training_set
+from followcast.plans.features import PARSED_INPUTS_SQL, TRAINING_KEY, build_training_set, training_sql
+from followcast.plans.stats import TAGGED_ACTIONS_SQL
 from followcast.sources.sinks import materialize
 
 REPORT_SCHEMA = T.StructType(
@@ -194,3 +195,42 @@ def tune_reg_param(spark: SparkSession, data_dir: str, end: dt.date | str = DEFA
         results.append((float(reg), a["auc"] if a else None))
     schema = T.StructType([T.StructField("reg_param", T.DoubleType()), T.StructField("auc", T.DoubleType())])
     return spark.createDataFrame(results, schema)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TRAINING_CTES = "WITH " + TAGGED_ACTIONS_SQL + "," + PARSED_INPUTS_SQL + "," + training_sql("2026-03-29")
+_FEATURES = "list_concat([add_rate, card_rate], follower_buckets, post_buckets, [affinity])"
+
+ASSEMBLE_FEATURES_SQL = _TRAINING_CTES + f"""
+SELECT dt, user_id, creator_id, label, {_FEATURES} AS features FROM training
+"""
+
+MIN_MAX_SCALE_SQL = _TRAINING_CTES + f""",
+assembled AS (SELECT dt, user_id, creator_id, label, {_FEATURES} AS f FROM training),
+vals AS (SELECT unnest(range(1, 21)) AS i, unnest(f) AS v FROM assembled),
+ranges AS (
+  SELECT list(lo ORDER BY i) AS lo, list(hi ORDER BY i) AS hi
+  FROM (SELECT i, min(v) AS lo, max(v) AS hi FROM vals GROUP BY i)
+)
+SELECT dt, user_id, creator_id, label,
+       list_transform(range(1, 21), lambda i: CASE WHEN hi[i] = lo[i] THEN 0.5
+                                                   ELSE (f[i] - lo[i]) / (hi[i] - lo[i]) END) AS scaled
+FROM assembled, ranges
+"""
+
+AFFINITY_AUC_SQL = _TRAINING_CTES + """,
+ranked AS (
+  SELECT label,
+         rank() OVER (ORDER BY affinity) + (count(*) OVER (PARTITION BY affinity) - 1) / 2.0 AS r
+  FROM training
+),
+sums AS (
+  SELECT count(*)::BIGINT AS rows, sum(label)::BIGINT AS positives,
+         sum(CASE WHEN label = 1 THEN r ELSE 0 END) AS rank_sum FROM ranked
+)
+SELECT rows, positives,
+       CASE WHEN positives > 0 AND rows > positives
+            THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives * (rows - positives)) END AS auc
+FROM sums
+"""

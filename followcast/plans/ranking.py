@@ -17,6 +17,7 @@ from followcast.operators.ranking import pack_ranked, top_k_per_user
 from followcast.plans.common import Inputs, Outputs
 from followcast.plans.features import (
     PARSED_INPUTS_SQL,
+    training_sql,
     affinity_sql,
     build_creator_snapshots,
     build_user_snapshots,
@@ -227,9 +228,9 @@ def feature_drift_psi(
     def binned(df: DataFrame) -> DataFrame:
         # One row per slot (20): a bounded table, broadcast to every task.
         j = df.join(F.broadcast(ranges), "slot", "left")
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+        norm = F.lit(float(bins)) / (F.col("hi") - F.col("lo"))
         cont = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-            F.least(F.greatest(F.floor((F.col("value") - F.col("lo")) / width), F.lit(0)), F.lit(bins - 1))
+            F.least(F.greatest(F.floor((F.col("value") - F.col("lo")) * norm), F.lit(0)), F.lit(bins - 1))
         )
         b = F.when(F.col("slot").isin(list(onehot)), F.col("value").cast("int")).otherwise(cont.cast("int"))
         return j.select("slot", b.alias("bin"))
@@ -320,3 +321,49 @@ SELECT c.user_id, count(*)::BIGINT AS candidates, count(f.user_id)::BIGINT AS fo
 FROM cands c LEFT JOIN fpairs f ON f.user_id = c.user_id AND f.creator_id = c.creator_id
 GROUP BY c.user_id HAVING count(f.user_id) > 0
 """
+
+_FEATURES_SQL = "list_concat([add_rate, card_rate], follower_buckets, post_buckets, [affinity])"
+
+FEATURE_DRIFT_PSI_SQL = (
+    "WITH " + TOKENS_SQL + "," + TAGGED_ACTIONS_SQL + "," + PARSED_INPUTS_SQL + ","
+    + training_sql("2026-03-29", snapshots_until="2026-03-30")
+    + """,
+snap_today AS (SELECT * FROM snap WHERE dt = DATE '2026-03-30'),
+current AS (
+  SELECT t.user_id, """ + encoded_sql() + """,
+         """ + affinity_sql("u.user_vector", "s.creator_vector") + """ AS affinity
+  FROM tokens t LEFT JOIN snap_today s ON s.creator_id = t.creator_id LEFT JOIN ufactors u ON u.user_id = t.user_id
+),
+ref_vals AS (
+  SELECT unnest(range(0, 20)) AS slot, unnest(""" + _FEATURES_SQL + """) AS value FROM training
+),
+cur_vals AS (
+  SELECT unnest(range(0, 20)) AS slot, unnest(""" + _FEATURES_SQL + """) AS value FROM current
+),
+ranges AS (SELECT slot, min(value) AS lo, max(value) AS hi FROM ref_vals GROUP BY slot),
+binned AS (
+  SELECT 'p' AS side, v.slot,
+         CASE WHEN v.slot BETWEEN 2 AND 18 THEN CAST(v.value AS INTEGER)
+              WHEN r.hi = r.lo THEN 0
+              ELSE least(greatest(floor((v.value - r.lo) * (10.0 / (r.hi - r.lo))), 0), 9) END AS bin
+  FROM ref_vals v JOIN ranges r USING (slot)
+  UNION ALL
+  SELECT 'q', v.slot,
+         CASE WHEN v.slot BETWEEN 2 AND 18 THEN CAST(v.value AS INTEGER)
+              WHEN r.hi = r.lo THEN 0
+              ELSE least(greatest(floor((v.value - r.lo) * (10.0 / (r.hi - r.lo))), 0), 9) END
+  FROM cur_vals v JOIN ranges r USING (slot)
+),
+shares AS (
+  SELECT side, slot, bin, count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY side, slot) AS share
+  FROM binned GROUP BY side, slot, bin
+),
+paired AS (
+  SELECT coalesce(p.slot, q.slot) AS slot,
+         greatest(coalesce(p.share, 0.0), 0.0001) AS p, greatest(coalesce(q.share, 0.0), 0.0001) AS q
+  FROM (SELECT * FROM shares WHERE side = 'p') p
+  FULL OUTER JOIN (SELECT * FROM shares WHERE side = 'q') q ON p.slot = q.slot AND p.bin = q.bin
+)
+SELECT slot::INTEGER AS slot, sum((q - p) * ln(q / p)) AS psi FROM paired GROUP BY slot
+"""
+)
