@@ -129,6 +129,24 @@ def encode_creator_features(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("creator_id", *encoded_creator_columns())
 
 
+def left_join_keyed(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows LEFT JOIN side USING keys``, with rows whose key has a null skipping the join.
+
+    Null keys never match, and in a shuffled join they would all land on one task; those rows
+    get the side's columns as nulls directly.
+    """
+    has_key = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        has_key = c if has_key is None else (has_key & c)
+    extra = [f for f in side.schema.fields if f.name not in keys]
+    joined = rows.where(has_key).join(side, keys, "left")
+    missing = rows.where(~has_key).select(
+        *rows.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    )
+    return joined.unionByName(missing)
+
+
 def join_features(
     rows: DataFrame,
     creators: DataFrame,
@@ -145,10 +163,10 @@ def join_features(
     """
     ckey = ["dt", "creator_id"] if by_day else ["creator_id"]
     cvals = ["follower_count", "post_count", "add_rate", "card_rate"] + (["creator_vector"] if users is not None else [])
-    joined = rows.join(creators.select(*ckey, *cvals), ckey, "left")
+    joined = left_join_keyed(rows, creators.select(*ckey, *cvals), ckey)
     out_cols = [*keep, *encoded_creator_columns()]
     if users is not None:
         ukey = ["dt", "user_id"] if by_day else ["user_id"]
-        joined = joined.join(users.select(*ukey, "user_vector"), ukey, "left")
+        joined = left_join_keyed(joined, users.select(*ukey, "user_vector"), ukey)
         out_cols.append(affinity("user_vector", "creator_vector").alias("affinity"))
     return joined.select(*out_cols)

@@ -132,3 +132,20 @@ def test_attribution_plan_scans_log_once_without_python(spark, log):
     assert plan.count("FileScan parquet") == 1
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "action" in plan and "PushedFilters" in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from followcast.plans.common import Inputs
+
+    log = Inputs(spark, sf001).actions()
+    results = []
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            shuffled = log.repartition(int(n))
+            stats = attr.daily_follow_stats(attr.pair_activity(attr.tag_actions(shuffled)))
+            results.append(sorted(map(tuple, stats.collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
