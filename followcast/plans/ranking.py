@@ -367,3 +367,36 @@ paired AS (
 SELECT slot::INTEGER AS slot, sum((q - p) * ln(q / p)) AS psi FROM paired GROUP BY slot
 """
 )
+
+
+def candidate_recall_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recall source: of the creators its users followed in the log, how many the source recalled.
+
+    A followed pair (user, creator) counts for a source when the user has a list from that
+    source; it is covered when the creator is among that list's tokens.
+    """
+    c = Inputs(spark, data_dir).candidates()
+    listed = explode(c).select("user_id", "recall_source", "creator_id").distinct().withColumn("covered", F.lit(1))
+    users = c.select("user_id", "recall_source").distinct()
+    follows = follow_pairs(spark, data_dir)
+    pairs = follows.join(users, "user_id").join(listed, ["user_id", "recall_source", "creator_id"], "left")
+    out = pairs.groupBy("recall_source").agg(
+        F.count(F.lit(1)).cast("long").alias("followed_pairs"),
+        F.count("covered").cast("long").alias("covered_pairs"),
+    )
+    return out.select(
+        "recall_source", "followed_pairs", "covered_pairs",
+        (F.col("covered_pairs") / F.col("followed_pairs")).alias("coverage"),
+    )
+
+
+CANDIDATE_RECALL_COVERAGE_SQL = "WITH " + TOKENS_SQL + "," + TAGGED_ACTIONS_SQL + """,
+fpairs AS (SELECT DISTINCT user_id, creator_id FROM tagged WHERE role = 'follow' AND user_id IS NOT NULL AND creator_id IS NOT NULL),
+users AS (SELECT DISTINCT user_id, recall_source FROM candidate_lists),
+listed AS (SELECT DISTINCT user_id, recall_source, creator_id FROM tokens)
+SELECT u.recall_source, count(*)::BIGINT AS followed_pairs, count(l.creator_id)::BIGINT AS covered_pairs,
+       count(l.creator_id)::DOUBLE / count(*)::DOUBLE AS coverage
+FROM fpairs f JOIN users u ON u.user_id = f.user_id
+LEFT JOIN listed l ON l.user_id = f.user_id AND l.recall_source = u.recall_source AND l.creator_id = f.creator_id
+GROUP BY u.recall_source
+"""

@@ -543,3 +543,33 @@ def fit_rate_prior_mle(spark: SparkSession, data_dir: str, end: dt.date | str =
         rows.append((s.name, fit.alpha, fit.beta, denom, fit.creators))
     schema = "surface string, alpha double, beta double, denominator double, creators bigint"
     return spark.createDataFrame(rows, schema)
+
+
+def next_day_follow_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and surface: impressed pairs that did not convert that day, and how many of them
+    the user followed on the next day, which same-day attribution leaves uncredited.
+
+    Only pairs with both ids known are counted (a null id can never be followed).
+    """
+    actions = Inputs(spark, data_dir).actions()
+    imp = attr.attributed_impressions(pairs_for(actions)).where(
+        F.col("user_id").isNotNull() & F.col("creator_id").isNotNull() & F.coalesce(F.col("converted"), F.lit(0)).eqNullSafe(0)
+    )
+    follows = attr.follow_events(actions).where(F.col("user_id").isNotNull() & F.col("creator_id").isNotNull())
+    next_day = follows.select(F.date_sub("dt", 1).alias("dt"), "user_id", "creator_id").distinct().withColumn("next", F.lit(1))
+    joined = imp.join(next_day, ["dt", "user_id", "creator_id"], "left")
+    return joined.groupBy("dt", "surface").agg(
+        F.count(F.lit(1)).cast("long").alias("unconverted_pairs"),
+        F.count("next").cast("long").alias("followed_next_day"),
+    )
+
+
+NEXT_DAY_FOLLOW_GAP_SQL = "WITH " + TAGGED_ACTIONS_SQL + """
+SELECT a.dt, a.surface, count(*)::BIGINT AS unconverted_pairs, count(n.user_id)::BIGINT AS followed_next_day
+FROM attributed a
+LEFT JOIN (SELECT DISTINCT dt - INTERVAL 1 DAY AS dt, user_id, creator_id FROM tagged
+           WHERE role = 'follow' AND user_id IS NOT NULL AND creator_id IS NOT NULL) n
+  ON n.dt = a.dt AND n.user_id = a.user_id AND n.creator_id = a.creator_id
+WHERE a.user_id IS NOT NULL AND a.creator_id IS NOT NULL AND coalesce(a.converted, 0) = 0
+GROUP BY a.dt, a.surface
+"""
