@@ -26,7 +26,6 @@ from followcast.config import (
     RECENT_POST_DAYS,
 )
 from followcast.functions.columns import (
-    MILLIS_PER_DAY,
     affinity,
     fill_rate,
     log_bucket_one_hot,

@@ -132,6 +132,9 @@ def test_attribution_plan_scans_log_once_without_python(spark, log):
     assert plan.count("FileScan parquet") == 1
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "action" in plan and "PushedFilters" in plan
+    # The free-text referrer is never read by attribution.
+    read_schema = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
+    assert read_schema and not any("ref:" in line for line in read_schema)
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):

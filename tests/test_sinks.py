@@ -4,10 +4,9 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from followcast.plans import stats as plans_stats
-from followcast.sources.actions import ACTIONS_SCHEMA, MissingDays, SchemaMismatch, read_actions, require_days
+from followcast.sources.actions import MissingDays, SchemaMismatch, read_actions, require_days
 from followcast.sources.sinks import write_day, write_days
 
 
@@ -65,7 +64,6 @@ def test_log_schema_is_checked(spark):
 
 def test_restate_replaces_one_day_and_is_idempotent(spark, sf001):
     full = plans_stats.daily_follow_stats(spark, sf001).toPandas()
-    root = f"{spark.conf.get('spark.followcast.warehouse')}"
     day = dt.date(2026, 3, 15)
     # A stopped run leaves stale rows in day R: write a partial, wrong day.
     stats_root = plans_stats.Outputs(spark, sf001).path("daily_follow_stats")
@@ -78,4 +76,3 @@ def test_restate_replaces_one_day_and_is_idempotent(spark, sf001):
         a = got.sort_values(key, na_position="first").reset_index(drop=True)
         b = full.sort_values(key, na_position="first").reset_index(drop=True)
         assert a.fillna(-1).equals(b.fillna(-1))
-    assert root
