@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from followcast.session import checkpoint_dir
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -30,6 +32,7 @@ def global_row_number(
     partitions by the later keys, so no partition holds a hot value alone.
     """
     n = _partitions(df, partitions)
+    checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -60,6 +63,7 @@ def global_cumsum(
     inside a partition is a window over that partition's rows only.
     """
     n = _partitions(df, partitions)
+    checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_total"))
     offsets = totals.select(

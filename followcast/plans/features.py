@@ -33,7 +33,7 @@ from followcast.plans.stats import (
 )
 from followcast.sources.actions import MissingDays, days_between, require_days, window_days
 from followcast.sources.factors import keyed_factors
-from followcast.sources.sinks import materialize, read_days, write_days
+from followcast.sources.sinks import materialize, path_exists, read_days, write_days
 from followcast.sources.text import parse_follower_lines, parse_post_lines
 
 TRAINING_KEY = ["dt", "user_id", "creator_id"]
@@ -131,10 +131,9 @@ def factor_vector_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """The stored daily follow stats, or None before any day has been written."""
     root = Outputs(spark, data_dir).path("daily_follow_stats")
-    try:
-        return read_days(spark, root, DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
-    except Exception:
+    if not path_exists(spark, root):
         return None
+    return read_days(spark, root, DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
 
 
 def build_creator_snapshots(

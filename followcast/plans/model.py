@@ -17,7 +17,7 @@ from followcast.operators.ordering import exact_auc, global_row_number
 from followcast.plans.common import Outputs
 from followcast.plans.features import PARSED_INPUTS_SQL, TRAINING_KEY, build_training_set, training_sql
 from followcast.plans.stats import TAGGED_ACTIONS_SQL
-from followcast.sources.sinks import materialize
+from followcast.sources.sinks import materialize, path_exists
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -96,11 +96,9 @@ def train_popular_ranker(spark: SparkSession, data_dir: str, end: dt.date | str
 def saved_model(spark: SparkSession, data_dir: str, popular: bool = False, end: dt.date = DEFAULTS.log_end):
     """Load the saved ranker, training and saving it first when none has been saved yet."""
     path = model_path(spark, data_dir, popular)
-    try:
-        return mdl.load_model(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/metadata"):
         train_ranker(spark, data_dir, end, popular)
-        return mdl.load_model(path)
+    return mdl.load_model(path)
 
 
 def assemble_features(spark: SparkSession, data_dir: str, end: dt.date | str = DEFAULTS.log_end) -> DataFrame:

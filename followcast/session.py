@@ -8,6 +8,8 @@ skewed join partitions such as the rows of a very popular creator. Times are UTC
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
@@ -27,3 +29,24 @@ def apply_recommended(spark: SparkSession, overrides: dict[str, str] | None = No
     for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
         spark.conf.set(key, value)
     return spark
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, shared by all executors.
+
+    It is read from the session (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    Only a local-mode session without one, where the driver's disk is the whole cluster, gets a
+    fresh scratch folder; a cluster session without one is an error.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
+    if found:
+        return found
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="followcast-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")

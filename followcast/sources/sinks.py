@@ -17,27 +17,29 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from followcast.session import checkpoint_dir
+
 WAREHOUSE_CONF = "spark.followcast.warehouse"
 
 
 def warehouse(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared store the cluster names for the session.
 
-    ``spark.followcast.warehouse`` wins when set; otherwise the session's checkpoint folder
-    (``spark.checkpoint.dir``) is used, so outputs land on storage every executor can reach.
+    ``spark.followcast.warehouse`` wins when set (use a stable folder in production so daily
+    jobs see each other's tables); otherwise the session's checkpoint folder is used, so outputs
+    land on storage every executor can reach.
     """
-    root = spark.conf.get(WAREHOUSE_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            f"no shared output folder: set {WAREHOUSE_CONF} or spark.checkpoint.dir for the session"
-        )
+    root = spark.conf.get(WAREHOUSE_CONF, None) or checkpoint_dir(spark)
     return "/".join([root.rstrip("/"), "followcast", *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def dataset_key(data_dir: str) -> str:
     """A short stable name for an input folder, to keep outputs of different inputs apart."""
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
