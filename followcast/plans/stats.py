@@ -573,3 +573,38 @@ LEFT JOIN (SELECT DISTINCT dt - INTERVAL 1 DAY AS dt, user_id, creator_id FROM t
 WHERE a.user_id IS NOT NULL AND a.creator_id IS NOT NULL AND coalesce(a.converted, 0) = 0
 GROUP BY a.dt, a.surface
 """
+
+BY_ALG_SQL = """
+alg_firsts AS (
+  SELECT dt, role AS surface, user_id, creator_id, alg, min(log_time) AS impress_time
+  FROM tagged WHERE role IN ('add', 'card') GROUP BY dt, role, user_id, creator_id, alg
+),
+alg_attributed AS (
+  SELECT i.*, CASE WHEN f.follow_time IS NULL THEN NULL WHEN f.follow_time > i.impress_time THEN 1 ELSE 0 END AS converted
+  FROM alg_firsts i LEFT JOIN follows f ON i.dt = f.dt AND i.user_id = f.user_id AND i.creator_id = f.creator_id
+),
+alg_surface AS (
+  SELECT dt, surface, creator_id, alg, count(*)::BIGINT AS impressions, sum(converted)::BIGINT AS follows
+  FROM alg_attributed GROUP BY dt, surface, creator_id, alg
+),
+by_alg AS (
+  SELECT coalesce(a.dt, c.dt) AS dt, coalesce(a.creator_id, c.creator_id) AS creator_id,
+         a.impressions AS add_impressions, a.follows AS add_follows,
+         c.impressions AS card_impressions, c.follows AS card_follows,
+         coalesce(a.alg, c.alg) AS alg
+  FROM (SELECT * FROM alg_surface WHERE surface = 'add') a
+  FULL OUTER JOIN (SELECT * FROM alg_surface WHERE surface = 'card') c
+    ON a.dt = c.dt AND a.creator_id IS NOT DISTINCT FROM c.creator_id AND a.alg IS NOT DISTINCT FROM c.alg
+)
+"""
+
+DAILY_FOLLOW_STATS_BY_ALG_SQL = "WITH " + TAGGED_ACTIONS_SQL + "," + BY_ALG_SQL + """
+SELECT dt, creator_id, add_impressions, add_follows, card_impressions, card_follows, alg FROM by_alg
+"""
+
+ALG_CONVERSION_COMPARISON_SQL = "WITH " + TAGGED_ACTIONS_SQL + "," + BY_ALG_SQL + """
+SELECT alg, surface, sum(impressions)::BIGINT AS impressions, sum(coalesce(follows, 0))::BIGINT AS follows,
+       (sum(coalesce(follows, 0)) + 1.0)::DOUBLE
+         / (sum(impressions) + CASE surface WHEN 'add' THEN 320.0 ELSE 120.0 END)::DOUBLE AS rate
+FROM alg_surface GROUP BY alg, surface
+"""
