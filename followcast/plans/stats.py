@@ -105,14 +105,13 @@ def daily_follow_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_daily_stats_day(
     spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULTS.restate_day
 ) -> DataFrame:
-    """Rerun one day's follow stats into the stored table, replacing that day's partition only.
+    """Rerun one day's follow stats after a stopped or faulty run, replacing that day only.
 
-    The stored table is first brought up to date for every log day (as the daily schedule
-    leaves it); then day ``day`` is recomputed and its partition folder overwritten whole, so
-    partial or stale rows of a stopped run disappear and a repeat run changes nothing.
+    Day ``day`` is recomputed from the log and its partition folder of the stored daily stats
+    is overwritten whole, so partial or stale rows of a stopped run disappear; other days'
+    files are not touched and a repeat run changes nothing. Returns the whole stored table.
     """
     day = as_date(day)
-    build_daily_stats(spark, data_dir)
     actions = Inputs(spark, data_dir).actions()
     redo = attr.daily_follow_stats(pairs_for(actions, day, day)).select(*DAILY_STATS_COLS)
     root = Outputs(spark, data_dir).path("daily_follow_stats")

@@ -64,6 +64,7 @@ def test_log_schema_is_checked(spark):
 
 def test_restate_replaces_one_day_and_is_idempotent(spark, sf001):
     full = plans_stats.daily_follow_stats(spark, sf001).toPandas()
+    before = _files(plans_stats.Outputs(spark, sf001).path("daily_follow_stats"))
     day = dt.date(2026, 3, 15)
     # A stopped run leaves stale rows in day R: write a partial, wrong day.
     stats_root = plans_stats.Outputs(spark, sf001).path("daily_follow_stats")
@@ -76,3 +77,6 @@ def test_restate_replaces_one_day_and_is_idempotent(spark, sf001):
         a = got.sort_values(key, na_position="first").reset_index(drop=True)
         b = full.sort_values(key, na_position="first").reset_index(drop=True)
         assert a.fillna(-1).equals(b.fillna(-1))
+    after = _files(plans_stats.Outputs(spark, sf001).path("daily_follow_stats"))
+    other = {k: v for k, v in before.items() if "dt=2026-03-15" not in k}
+    assert {k: v for k, v in after.items() if "dt=2026-03-15" not in k} == other
