@@ -350,14 +350,17 @@ def next_day_follow_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and surface: impressed pairs that did not convert that day, and how many of them
     the user followed on the next day, which same-day attribution leaves uncredited.
 
-    Only pairs with both ids known are counted (a null id can never be followed).
+    Only pairs with both ids known are counted (a null id can never be followed). Both sides
+    come from one pair-state aggregation of the log, which also holds follow-only pairs.
     """
-    actions = Inputs(spark, data_dir).actions()
-    imp = attr.attributed_impressions(pairs_for(actions)).where(
-        F.col("user_id").isNotNull() & F.col("creator_id").isNotNull() & F.coalesce(F.col("converted"), F.lit(0)).eqNullSafe(0)
+    state = attr.pair_state(attr.tag_actions(Inputs(spark, data_dir).actions()))
+    known = F.col("user_id").isNotNull() & F.col("creator_id").isNotNull()
+    imp = attr.attributed_impressions(attr.impressed(state)).where(
+        known & F.coalesce(F.col("converted"), F.lit(0)).eqNullSafe(0)
+    )
+    next_day = state.where(known & F.col("last_follow").isNotNull()).select(
+        F.date_sub("dt", 1).alias("dt"), "user_id", "creator_id", F.lit(1).alias("next")
     )
-    follows = attr.follow_events(actions).where(F.col("user_id").isNotNull() & F.col("creator_id").isNotNull())
-    next_day = follows.select(F.date_sub("dt", 1).alias("dt"), "user_id", "creator_id").distinct().withColumn("next", F.lit(1))
     joined = imp.join(next_day, ["dt", "user_id", "creator_id"], "left")
     return joined.groupBy("dt", "surface").agg(
         F.count(F.lit(1)).cast("long").alias("unconverted_pairs"),
