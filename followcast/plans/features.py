@@ -32,7 +32,7 @@ from followcast.plans.stats import (
     build_samples,
 )
 from followcast.sources.actions import MissingDays, days_between, require_days, window_days
-from followcast.sources.factors import keyed_factors
+from followcast.sources.factors import keyed_factors, require_uniform_lengths
 from followcast.sources.sinks import materialize, path_exists, read_days, write_days
 from followcast.sources.text import parse_follower_lines, parse_post_lines
 
@@ -296,6 +296,8 @@ def build_training_set(
         require_days(creators, lo, hi, "creator snapshots")
         if users is not None:
             require_days(users, lo, hi, "user snapshots")
+    if users is not None:
+        require_uniform_lengths((creators, "creator_vector"), (users, "user_vector"))
     rows = fx.join_features(samples, creators, users, by_day=True, keep=[*TRAINING_KEY, "label"])
     cols = TRAINING_COLS if with_users else POPULAR_TRAINING_COLS
     name = "training_set" if with_users else "popular_training_set"

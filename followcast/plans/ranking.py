@@ -30,6 +30,7 @@ from followcast.plans.features import (
 from followcast.plans.model import saved_model
 from followcast.plans.stats import TAGGED_ACTIONS_SQL
 from followcast.sources.factors import explode_candidates as explode
+from followcast.sources.factors import require_uniform_lengths
 from followcast.sources.sinks import materialize, read_tsv, write_tsv
 
 SCORED_COLS = [
@@ -58,9 +59,9 @@ def candidate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_creator_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embedding affinity for every distinct user-creator pair among the recalled candidates."""
     pairs = candidate_tokens(spark, data_dir).select("user_id", "creator_id").distinct()
-    joined = pairs.join(creator_factors(spark, data_dir), "creator_id", "left").join(
-        user_factors(spark, data_dir), "user_id", "left"
-    )
+    creators, users = creator_factors(spark, data_dir), user_factors(spark, data_dir)
+    require_uniform_lengths((creators, "creator_vector"), (users, "user_vector"))
+    joined = pairs.join(creators, "creator_id", "left").join(users, "user_id", "left")
     return joined.select("user_id", "creator_id", affinity("user_vector", "creator_vector").alias("affinity"))
 
 
@@ -74,6 +75,7 @@ def scoring_features_current(spark: SparkSession, data_dir: str, day: dt.date |
     """Model inputs for every candidate token from the snapshots of ``day``, matched by id only."""
     day = as_date(day)
     creators, users = current_features(spark, data_dir, day)
+    require_uniform_lengths((creators, "creator_vector"), (users, "user_vector"))
     rows = candidate_tokens(spark, data_dir)
     return fx.join_features(rows, creators, users, by_day=False, keep=["user_id", "token", "creator_id"])
 
@@ -114,9 +116,9 @@ def rerank_score_audit(spark: SparkSession, data_dir: str, day: dt.date | str =
 def top50_by_affinity(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Baseline lists: each user's ``k`` candidate tokens with the highest embedding affinity."""
     rows = candidate_tokens(spark, data_dir)
-    joined = rows.join(creator_factors(spark, data_dir), "creator_id", "left").join(
-        user_factors(spark, data_dir), "user_id", "left"
-    )
+    creators, users = creator_factors(spark, data_dir), user_factors(spark, data_dir)
+    require_uniform_lengths((creators, "creator_vector"), (users, "user_vector"))
+    joined = rows.join(creators, "creator_id", "left").join(users, "user_id", "left")
     scored = joined.select("user_id", "token", "creator_id", affinity("user_vector", "creator_vector").alias("score"))
     ranked = pack_ranked(top_k_per_user(scored, k))
     path = Outputs(spark, data_dir).path("affinity_ranked_tsv")

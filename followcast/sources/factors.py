@@ -35,3 +35,21 @@ def explode_candidates(candidates: DataFrame, keep_source: bool = True) -> DataF
         "token",
         creator_of_token("token").alias("creator_id"),
     )
+
+
+class VectorLengthMismatch(ValueError):
+    """Factor vectors that are to be multiplied do not all have one length."""
+
+
+def require_uniform_lengths(*tables: tuple[DataFrame, str]) -> None:
+    """Fail unless every non-null vector in the given (table, column) pairs has the same length.
+
+    One small aggregate per table; only its minimum and maximum length reach the driver.
+    """
+    lengths: set[int] = set()
+    for df, col in tables:
+        row = df.where(F.col(col).isNotNull()).agg(F.min(F.size(col)), F.max(F.size(col))).first()
+        if row is not None and row[0] is not None:
+            lengths |= {int(row[0]), int(row[1])}
+    if len(lengths) > 1:
+        raise VectorLengthMismatch(f"factor vectors have lengths {sorted(lengths)}; one length is required")

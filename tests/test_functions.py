@@ -109,3 +109,13 @@ def test_expressions_stay_in_the_jvm(spark):
         log_bucket_one_hot("n", FOLLOWER_BUCKETS),
     )._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_mixed_vector_lengths_fail_the_job(spark):
+    from followcast.sources.factors import VectorLengthMismatch, require_uniform_lengths
+
+    a = spark.createDataFrame([(1, [1.0, 2.0]), (2, None)], "id long, v array<float>")
+    b = spark.createDataFrame([(1, [1.0, 2.0, 3.0])], "id long, v array<float>")
+    require_uniform_lengths((a, "v"), (a, "v"))
+    with pytest.raises(VectorLengthMismatch):
+        require_uniform_lengths((a, "v"), (b, "v"))
