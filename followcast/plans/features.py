@@ -414,10 +414,10 @@ pc AS (
   GROUP BY days.dt, p.creator_id
 ),
 ids AS (
-  SELECT days.dt, f.creator_id FROM days CROSS JOIN followers f
+  SELECT unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY))::DATE AS dt, creator_id FROM followers
   UNION SELECT dt, creator_id FROM pc
   UNION SELECT dt, creator_id FROM lagged
-  UNION SELECT days.dt, v.creator_id FROM days CROSS JOIN cfactors v
+  UNION SELECT unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY))::DATE AS dt, creator_id FROM cfactors
 ),
 snap AS (
   SELECT ids.dt, ids.creator_id, f.follower_count, pc.post_count,
