@@ -29,7 +29,7 @@ from followcast.plans.stats import (
     TAGGED_ACTIONS_SQL,
     build_daily_stats,
     build_follow_rates_from_store,
-    build_samples,
+    build_stats_and_samples,
 )
 from followcast.sources.actions import MissingDays, days_between, require_days, window_days
 from followcast.sources.factors import keyed_factors, require_uniform_lengths
@@ -287,8 +287,13 @@ def build_training_set(
     """Labelled card samples of ``end - days + 1 .. end`` joined to same-day snapshots, encoded
     as model inputs and stored as a table. Fails when a sample day lacks its snapshots."""
     first, last = window_days(end, days)
-    samples = build_samples(spark, data_dir, first, last)
-    creators = build_creator_snapshots(spark, data_dir, first, last)
+    # Stats for the snapshots' lagged rates (first - 7 .. last - 1) and the samples come from
+    # one pass over the log.
+    stats_first, _ = window_days(first - dt.timedelta(days=1), RATE_WINDOW_DAYS)
+    _, samples = build_stats_and_samples(
+        spark, data_dir, (stats_first, last - dt.timedelta(days=1)), (first, last)
+    )
+    creators = build_creator_snapshots(spark, data_dir, first, last, refresh_stats=False)
     users = build_user_snapshots(spark, data_dir, first, last) if with_users else None
     sample_days = [r[0] for r in samples.select("dt").distinct().collect()]
     if sample_days:

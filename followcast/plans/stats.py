@@ -159,6 +159,37 @@ def build_samples(
     ).select(*SAMPLE_COLS)
 
 
+def build_stats_and_samples(
+    spark: SparkSession,
+    data_dir: str,
+    stats_days: tuple[dt.date, dt.date],
+    sample_days: tuple[dt.date, dt.date],
+) -> tuple[DataFrame, DataFrame]:
+    """Daily stats for ``stats_days`` and labelled samples for ``sample_days`` from one pass.
+
+    Both come from the same pair-state aggregation over the union of the two ranges, kept for
+    the two writes, so the log is scanned once. Returns the stored stats and samples.
+    """
+    lo = min(stats_days[0], sample_days[0])
+    hi = max(stats_days[1], sample_days[1])
+    pairs = pairs_for(Inputs(spark, data_dir).actions(), lo, hi).persist()
+    out = Outputs(spark, data_dir)
+    try:
+        stats = attr.daily_follow_stats(pairs.where(F.col("dt").between(F.lit(stats_days[0]), F.lit(stats_days[1]))))
+        write_days(stats.select(*DAILY_STATS_COLS), out.path("daily_follow_stats"), days_between(*stats_days))
+        samples = attr.labelled_samples(pairs.where(F.col("dt").between(F.lit(sample_days[0]), F.lit(sample_days[1]))), CARD)
+        write_days(samples.select(*SAMPLE_COLS), out.path("labelled_samples"), days_between(*sample_days))
+    finally:
+        pairs.unpersist()
+    stored_stats = read_days(spark, out.path("daily_follow_stats"), DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
+    stored_samples = (
+        read_days(spark, out.path("labelled_samples"), SAMPLES_SCHEMA)
+        .where(F.col("dt").between(F.lit(sample_days[0]), F.lit(sample_days[1])))
+        .select(*SAMPLE_COLS)
+    )
+    return stored_stats, stored_samples
+
+
 def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 example per day, user and creator shown on the feed card, for every log day."""
     return build_samples(spark, data_dir)
