@@ -1,4 +1,7 @@
-"""Run one job: ``spark-submit -m followcast <job> <data_dir> [--param value ...]``.
+"""Run one job: ``python -m followcast <job> <data_dir> [--param value ...]``.
+
+With spark-submit, submit this file (``spark-submit followcast/__main__.py <job> <data_dir>``)
+with the package installed on the cluster or shipped by ``--py-files``.
 
 Examples::
 
