@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followcast.sources.actions import read_actions
 from followcast.sources.sinks import dataset_key, warehouse
-from followcast.sources.text import read_lines
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,11 +47,6 @@ class Inputs:
         return self.table("creator_pool")
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a raw text export (follower TSV or post JSON) at ``path``."""
-    return read_lines(spark, path)
-
-
 class Outputs:
     """Output folders of the jobs run over one data folder, under the session's shared store."""
 

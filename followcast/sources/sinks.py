@@ -87,11 +87,6 @@ def read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(root)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage at a durable table.
 

@@ -80,3 +80,17 @@ def test_restate_replaces_one_day_and_is_idempotent(spark, sf001):
     after = _files(plans_stats.Outputs(spark, sf001).path("daily_follow_stats"))
     other = {k: v for k, v in before.items() if "dt=2026-03-15" not in k}
     assert {k: v for k, v in after.items() if "dt=2026-03-15" not in k} == other
+
+
+def test_text_exports_round_trip(spark, sf001):
+    """Follower and post lines written as plain text parse exactly like the stored lines."""
+    from followcast.plans.common import Inputs
+    from followcast.sources.text import parse_follower_lines, parse_post_lines, read_lines
+
+    inputs = Inputs(spark, sf001)
+    for lines, parse in ((inputs.follower_lines(), parse_follower_lines), (inputs.post_lines(), parse_post_lines)):
+        path = _root(spark, f"text_export_{parse.__name__}")
+        lines.write.mode("overwrite").text(path)
+        from_text = sorted(map(tuple, parse(read_lines(spark, path)).collect()), key=str)
+        from_table = sorted(map(tuple, parse(lines).collect()), key=str)
+        assert from_text == from_table and from_text
