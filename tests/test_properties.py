@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from followcast.plans import features
+from followcast.plans.stats import build_stats_and_samples
 from followcast.sources.actions import ACTIONS_SCHEMA, read_actions
 
 TABLES = ("user_actions", "follower_tsv", "post_json", "creator_factors", "user_factors", "candidate_lists", "creator_pool")
@@ -43,3 +44,18 @@ def test_snapshot_of_day_ignores_that_days_actions(spark, sf001):
     want = sorted(map(tuple, features.creator_feature_snapshot(spark, sf001, day).collect()), key=str)
     got = sorted(map(tuple, features.creator_feature_snapshot(spark, changed, day).collect()), key=str)
     assert got == want and want
+
+
+def test_training_and_scoring_features_agree_for_a_day(spark, sf001):
+    from followcast.operators import features as fx
+
+    day = dt.date(2026, 3, 29)
+    creators = features.build_creator_snapshots(spark, sf001, day, day)
+    users = features.build_user_snapshots(spark, sf001, day, day)
+    samples = build_stats_and_samples(spark, sf001, (day - dt.timedelta(days=7), day - dt.timedelta(days=1)), (day, day))[1]
+    keep = ["dt", "user_id", "creator_id"]
+    training = fx.join_features(samples, creators, users, by_day=True, keep=keep)
+    scoring = fx.join_features(samples, creators.drop("dt"), users.drop("dt"), by_day=False, keep=keep)
+    a = sorted(map(tuple, training.collect()), key=str)
+    b = sorted(map(tuple, scoring.collect()), key=str)
+    assert a == b and a
