@@ -188,7 +188,13 @@ def build_user_snapshots(spark: SparkSession, data_dir: str, first: dt.date, las
 
 
 def creator_feature_snapshot(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULTS.today) -> DataFrame:
-    """The creator snapshot of day ``day``: follower count, recent original posts, lagged rates, embedding."""
+    """The creator snapshot of day ``day``: follower count, recent original posts, lagged rates, embedding.
+
+    One row per creator found in any source: the follower dump, original posts (types 13, 17,
+    18, 39) strictly after ``day - 90`` 00:00 UTC and before ``day + 1`` 00:00 UTC, the seven-day
+    rates ending the day before (so a label of ``day`` never feeds its own features), and the
+    creator embedding. Missing sources leave nulls. Stored as partition ``dt = day``.
+    """
     day = as_date(day)
     return build_creator_snapshots(spark, data_dir, day, day)
 
@@ -310,7 +316,13 @@ def build_training_set(
 
 
 def training_set_5d(spark: SparkSession, data_dir: str, end: dt.date | str = DEFAULTS.log_end) -> DataFrame:
-    """Five days of labelled samples with same-day creator and user features, encoded."""
+    """Five days of labelled samples with same-day creator and user features, encoded.
+
+    A sample of day D takes the snapshots of day D only. Missing rates take the priors
+    (1/320, 1/120); follower and post counts become log-bucket one-hots (a missing count sets
+    slot 0, a count of 0 or less sets none); ``affinity`` is the dot product of the two
+    embeddings (0.0 when either is missing). Fails when a sample day lacks its snapshots.
+    """
     return build_training_set(spark, data_dir, as_date(end))
 
 

@@ -102,7 +102,13 @@ def rerank(spark: SparkSession, data_dir: str, day: dt.date, k: int = TOP_K, aud
 
 
 def rerank_candidates_top50(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULTS.today) -> DataFrame:
-    """Score every user's recalled creators with the saved ranker and keep each user's 50 best."""
+    """Score every user's recalled creators with the saved ranker and keep each user's 50 best.
+
+    All of a user's lists are pooled; empty tokens are dropped, repeats, self-candidates and
+    already-followed creators stay. Features come from the snapshots of ``day`` matched by id.
+    The result joins the best tokens with commas, highest score first, ties by creator id then
+    token text, and is written as headerless ``user<TAB>list`` text.
+    """
     _, ranked = rerank(spark, data_dir, as_date(day), audit=False)
     return ranked
 

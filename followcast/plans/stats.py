@@ -99,7 +99,14 @@ def build_daily_stats(
 
 
 def daily_follow_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily reach and attributed follows per creator on both surfaces, for every day of the log."""
+    """Daily reach and attributed follows per creator on both surfaces, for every day of the log.
+
+    ``<surface>_impressions`` counts users who saw the creator on the surface that day (null if
+    none); ``<surface>_follows`` counts those whose last same-day follow of the creator came
+    strictly after their first impression (null if none of them followed that day, 0 if all
+    followed earlier or at the same millisecond). Unreadable creator ids share one null-creator
+    row per day that never converts. Stored partitioned by ``dt``, replacing the days computed.
+    """
     return build_daily_stats(spark, data_dir)
 
 
@@ -191,7 +198,12 @@ def build_stats_and_samples(
 
 
 def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One 0/1 example per day, user and creator shown on the feed card, for every log day."""
+    """One 0/1 example per day, user and creator shown on the feed card, for every log day.
+
+    ``impress_time`` is the first card impression, ``follow_time`` the last same-day follow of
+    the creator (null if none) and ``label`` 1 when the follow is strictly later. Users 0 and
+    below (logged out, unknown devices) and null users are left out; stored by ``dt``.
+    """
     return build_samples(spark, data_dir)
 
 
@@ -222,7 +234,13 @@ def build_follow_rates_from_store(
 
 
 def follow_rates_7d(spark: SparkSession, data_dir: str, end: dt.date | str = DEFAULTS.log_end) -> DataFrame:
-    """Seven-day totals and smoothed follow rates per creator for the window ending ``end``."""
+    """Seven-day totals and smoothed follow rates per creator for the window ending ``end``.
+
+    Totals sum the daily counts of ``end - 6 .. end`` with nulls as 0 (so they count user-days);
+    ``add_rate = (add_follows + 1) / (add_impressions + 320)`` and
+    ``card_rate = (card_follows + 1) / (card_impressions + 120)``. Fails when a day of the window
+    has no stored stats; the rates are stored as the output of day ``end``.
+    """
     return build_follow_rates(spark, data_dir, as_date(end))
 
 
