@@ -34,6 +34,7 @@ JOBS = {
         "explode_candidates", "user_creator_affinity", "scoring_features_current", "rerank_candidates_top50",
         "rerank_score_audit", "top50_by_affinity", "rank_popular_creators", "candidate_list_profile",
         "followed_candidates", "ranked_list_audit", "feature_drift_psi", "candidate_recall_coverage",
+        "recall_source_rank_share",
     ),
     quality: (
         "ingest_actions_day", "action_quarantine_report", "dedupe_actions", "late_arrival_report",

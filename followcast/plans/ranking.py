@@ -408,3 +408,23 @@ FROM fpairs f JOIN users u ON u.user_id = f.user_id
 LEFT JOIN listed l ON l.user_id = f.user_id AND l.recall_source = u.recall_source AND l.creator_id = f.creator_id
 GROUP BY u.recall_source
 """
+
+
+def recall_source_rank_share(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULTS.today) -> DataFrame:
+    """Per recall source: how many final top-50 slots hold a token from that source's list.
+
+    A slot is credited to every source whose list for that user contains the slot's exact token;
+    ``exclusive_slots`` counts slots no other source could have supplied, and ``share`` is
+    ``slots`` over all final slots (shares can add up to more than 1).
+    """
+    ranked = rerank_candidates_top50(spark, data_dir, day)
+    slots = ranked.select("user_id", F.posexplode(F.split("result", ",")).alias("pos", "token"))
+    sources = explode(Inputs(spark, data_dir).candidates()).select("user_id", "recall_source", "token").distinct()
+    credited = slots.join(sources, ["user_id", "token"])
+    per_slot = credited.groupBy("user_id", "pos").agg(F.count(F.lit(1)).alias("_sources"))
+    total = slots.select(F.count(F.lit(1)).cast("double")).scalar()
+    out = credited.join(per_slot, ["user_id", "pos"]).groupBy("recall_source").agg(
+        F.count(F.lit(1)).cast("long").alias("slots"),
+        F.count(F.when(F.col("_sources") == 1, 1)).cast("long").alias("exclusive_slots"),
+    )
+    return out.select("recall_source", "slots", "exclusive_slots", (F.col("slots") / total).alias("share"))

@@ -174,3 +174,26 @@ def test_popular_ranking_laws(spark, sf01_dir):
 def test_missing_window_day_fails(spark, sf01_dir):
     with pytest.raises(Exception, match="no data for"):
         plans_stats.follow_rates_7d(spark, sf01_dir, end="2026-03-04")
+
+
+def test_recall_source_rank_share_matches_brute_force(spark, sf01_dir):
+    got = {r.recall_source: (r.slots, r.exclusive_slots, r.share) for r in plans_ranking.recall_source_rank_share(spark, sf01_dir).collect()}
+    ranked = plans_ranking.rerank_candidates_top50(spark, sf01_dir).toPandas()
+    lists = spark.read.parquet(os.path.join(sf01_dir, "candidate_lists.parquet")).toPandas()
+    have = {}
+    for u, src, tokens in zip(lists.user_id, lists.recall_source, lists.tokens):
+        for t in (tokens or "").split(","):
+            if t:
+                have.setdefault((u, t), set()).add(src)
+    slots, excl, total = {}, {}, 0
+    for u, result in zip(ranked.user_id, ranked.result):
+        for t in result.split(","):
+            total += 1
+            for src in have[(u, t)]:
+                slots[src] = slots.get(src, 0) + 1
+                if len(have[(u, t)]) == 1:
+                    excl[src] = excl.get(src, 0) + 1
+    assert set(got) == set(slots)
+    for src, (n, e, share) in got.items():
+        assert (n, e) == (slots[src], excl.get(src, 0))
+        assert share == pytest.approx(n / total)
