@@ -59,3 +59,19 @@ def test_training_and_scoring_features_agree_for_a_day(spark, sf001):
     a = sorted(map(tuple, training.collect()), key=str)
     b = sorted(map(tuple, scoring.collect()), key=str)
     assert a == b and a
+
+
+def test_dedupe_is_idempotent_and_keeps_attribution(spark, sf001):
+    from followcast.operators import attribution as attr
+    from followcast.plans import quality
+    from followcast.plans.common import Inputs
+
+    raw = Inputs(spark, sf001).actions()
+    once = quality.dedupe_actions(spark, sf001)
+    rows = sorted(map(tuple, once.collect()), key=str)
+    assert rows == sorted(map(tuple, once.dropDuplicates().collect()), key=str)
+
+    def stats(log):
+        return sorted(map(tuple, attr.daily_follow_stats(attr.pair_activity(attr.tag_actions(log))).collect()), key=str)
+
+    assert stats(once) == stats(raw)
