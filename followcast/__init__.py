@@ -21,6 +21,8 @@ Sub-packages:
 ``operators``  DataFrame -> DataFrame building blocks (attribution, rates, features, model)
 ``plans``      end-to-end jobs over a folder of input tables
 ``streaming``  the attribution jobs kept current from a streamed action log
+``jobs``       the runnable jobs by name (``python -m followcast --list``)
+``session``    the session settings the jobs are designed around
 """
 
 __version__ = "0.1.0"
