@@ -94,3 +94,17 @@ def test_text_exports_round_trip(spark, sf001):
         from_text = sorted(map(tuple, parse(read_lines(spark, path)).collect()), key=str)
         from_table = sorted(map(tuple, parse(lines).collect()), key=str)
         assert from_text == from_table and from_text
+
+
+def test_daily_refresh_catches_up_then_only_redoes_yesterday(spark, sf001):
+    from followcast.plans import features as plans_features
+
+    day = dt.date(2026, 3, 27)
+    root = plans_stats.Outputs(spark, sf001).path("daily_follow_stats")
+    first = {r.table: r.rows for r in plans_features.daily_feature_refresh(spark, sf001, day).collect()}
+    window = [f"dt={(day - dt.timedelta(days=k)).isoformat()}" for k in range(1, 8)]
+    before = {k: v for k, v in _files(root).items() if any(w in k for w in window[1:])}
+    second = {r.table: r.rows for r in plans_features.daily_feature_refresh(spark, sf001, day).collect()}
+    after = {k: v for k, v in _files(root).items() if any(w in k for w in window[1:])}
+    assert first == second
+    assert before == after and before
