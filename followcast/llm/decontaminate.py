@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followcast.llm.samples import ids_and_texts
 from followcast.llm.words import ALPHANUMERIC, Words, runs, split_words, text_slices
 from followcast.plans.common import table_path
 from followcast.session import checkpoint_dir
@@ -209,7 +210,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     (sorted as text, each once). Null or wordless texts hit nothing and are hit by nothing; a
     missing item id counts as an empty one. Repeated rows are each marked alike.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = ids_and_texts(docs)
     marked = docs.withColumns(
         {"spans": F.lit(None).cast("array<int>"), "item_ids": F.lit(None).cast("array<string>")}
     )

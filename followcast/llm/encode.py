@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from followcast.llm.samples import ids_and_texts
+
 #: What the tokenizers take for white space, as the inside of a character class.
 _SPACE = r"\t-\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -99,5 +101,5 @@ def encode_texts(docs: DataFrame, definition: str, end_id: int) -> tuple[DataFra
                 ids = [encoder.encode(x.as_py() or "") + end for x in rows.column("text")]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = ids_and_texts(docs)
     return docs.mapInArrow(encode, "doc_id long, ids binary"), dtype

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followcast.llm.components import connected_components
+from followcast.llm.samples import ids_and_texts
 from followcast.llm.words import NON_SPACE, Words, mix, packed, runs, split_words, text_slices
 from followcast.plans.common import table_path
 from followcast.sources.sinks import materialize, warehouse
@@ -137,7 +138,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     group; rows that share an id share a group. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = ids_and_texts(docs)
     root = warehouse(spark, f"neardup-{uuid.uuid4().hex}")
     signed = materialize(_sign(docs, shingle), f"{root}/signed")
 

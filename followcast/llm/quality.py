@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followcast.llm.samples import labelled_sample, part_of
+from followcast.llm.samples import ids_and_texts, labelled_sample, part_of
 from followcast.llm.words import Texts, text_slices
 from followcast.plans.common import table_path
 
@@ -130,7 +130,7 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
                 ids = batch.column("doc_id").slice(texts.row, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(sent.value.forward(texts)[0])], ["doc_id", "score"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = ids_and_texts(docs)
     return docs.mapInArrow(score, "doc_id long, score double")
 
 

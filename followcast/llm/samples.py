@@ -1,4 +1,4 @@
-"""Bounded samples of labelled texts, to fit small classifiers on."""
+"""What operators read of a document table: ids with texts, and bounded samples of labelled texts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (long) and ``text`` (string) alone.
+
+    Columns that have these types already are taken as they are: a cast would rename them, and
+    Spark would no longer see that two joins need the same shuffle.
+    """
+    types = dict(docs.select("doc_id", "text").dtypes)
+    return docs.select(
+        *(c if types[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in (("doc_id", "bigint"), ("text", "string")))
+    )
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents, by hash of their ids.
 

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followcast.llm.samples import ids_and_texts
 from followcast.llm.words import (
     NON_SPACE,
     Texts,
@@ -168,8 +169,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 2 * PERIOD - 1:
         raise ValueError(f"a window needs {2 * PERIOD - 1} words or more")
     size = window - PERIOD + 1
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known = docs.where("doc_id is not null and text is not null")
+    docs = ids_and_texts(docs)
+    known = docs.where("doc_id is not null")
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def anchors(texts: Texts, _: pa.RecordBatch):
@@ -221,9 +222,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     near = _shared(_entries(known, anchors, buckets, True), owner_too=True)
     repeated = _shared(_entries(known.join(near, "doc_id"), windows, buckets, False), owner_too=False)
-    return docs.join(repeated, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, text string, n_words long, n_removed long"
-    )
+    # Both joins take the same rows by the same key, so Spark shuffles the texts once.
+    judged = known.join(repeated, "doc_id", "left")
+    rest = docs.where("doc_id is null").withColumn("found", F.lit(None).cast("array<binary>"))
+    return judged.unionByName(rest).mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

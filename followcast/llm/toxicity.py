@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followcast.llm.samples import labelled_sample, part_of
+from followcast.llm.samples import ids_and_texts, labelled_sample, part_of
 from followcast.plans.common import table_path
 
 #: Labelled documents that the lexicon and the weights are learned from at most.
@@ -239,7 +239,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> Da
 
     Null and empty texts score as texts without any term. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = ids_and_texts(docs)
     exact, misspelled, base = (float(x) for x in weights)
     once = F.lit(1.0)
     logit = exact * F.least("exact", once) + misspelled * F.least("misspelled", once) + base
