@@ -41,7 +41,7 @@ COVER = np.isin(np.arange(PERIOD), [0, 1, 3])
 ENTRIES = 2_000_000
 
 _SENT = "bucket int, hashes binary, checks binary, docs binary, told binary"
-_FOUND = "doc_id long, hashes binary"
+_FOUND = "doc_id long, hash long"
 
 
 def _first_of_each(*keys: np.ndarray) -> np.ndarray:
@@ -69,58 +69,44 @@ def _settle(hashes, checks, docs, told, owner_too: bool):
     return hashes, checks, docs, told | (tell & owner_too), tell, head
 
 
-def _by_doc(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    order = np.argsort(docs, kind="stable")
-    docs, hashes = docs[order], hashes[order]
-    at = np.flatnonzero(_first_of_each(docs)) if len(docs) else np.zeros(0, dtype=np.int64)
-    return docs[at], packed(hashes, np.diff(np.append(at, len(docs))))
-
-
 def _send(parts: list[tuple], buckets: int, owner_too: bool) -> Iterator[pa.RecordBatch]:
     """Entries of a task by bucket of their hash; rows with bucket below 0 hold what it has settled."""
     hashes, checks, docs = (np.concatenate(x) for x in zip(*parts, strict=True))
     hashes, checks, docs, told, tell, head = _settle(hashes, checks, docs, np.zeros(len(docs), bool), owner_too)
     names = ["bucket", "hashes", "checks", "docs", "told"]
-    if tell.any():
-        ids, found = _by_doc(docs[tell], hashes[tell])
-        empty = pa.array([b""] * len(ids), pa.binary())
-        spread = -1 - (mix(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(spread), found, empty, packed(ids, np.ones(len(ids), int)), empty], names
-        )
-    hashes, checks, docs, told = hashes[head], checks[head], docs[head], told[head]
-    # Sorted by hash, so a bucket, the upper part of the hash, is a run.
-    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    at = np.flatnonzero(_first_of_each(bucket))
-    sizes = np.diff(np.append(at, len(bucket)))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(bucket[at].astype(np.int32)), *(packed(x, sizes) for x in (hashes, checks, docs, told))], names
-    )
+    settled = -1 - (mix(docs[tell].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    open_ = ((hashes[head] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    for bucket, which in ((settled, tell), (open_.astype(np.int64), head)):
+        if len(bucket):
+            # By document within a bucket, as runs of equal ids take less room.
+            order = np.lexsort((docs[which], bucket))
+            at = np.flatnonzero(_first_of_each(bucket[order]))
+            sizes = np.diff(np.append(at, len(bucket)))
+            columns = [packed(x[which][order], sizes) for x in (hashes, checks, docs, told)]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[order][at].astype(np.int32)), *columns], names)
 
 
 def _shared(entries: DataFrame, owner_too: bool) -> DataFrame:
     """Hashes per document that other documents have too, as one row (doc_id, found) per document."""
 
     def settle(group: pa.Table) -> pa.Table:
-        if group["bucket"][0].as_py() < 0:
-            ids = unpacked(group["docs"], np.int64)
-            return pa.table({"doc_id": ids, "hashes": group["hashes"]})
-        hashes, checks = unpacked(group["hashes"], np.uint64), unpacked(group["checks"], np.uint64)
-        docs, told = unpacked(group["docs"], np.int64), unpacked(group["told"], np.bool_)
-        hashes, _, docs, _, tell, _ = _settle(hashes, checks, docs, told, owner_too)
-        ids, found = _by_doc(docs[tell], hashes[tell])
-        return pa.table({"doc_id": ids, "hashes": found})
+        hashes, docs = unpacked(group["hashes"], np.uint64), unpacked(group["docs"], np.int64)
+        if group["bucket"][0].as_py() >= 0:
+            checks, told = unpacked(group["checks"], np.uint64), unpacked(group["told"], np.bool_)
+            hashes, _, docs, _, tell, _ = _settle(hashes, checks, docs, told, owner_too)
+            hashes, docs = hashes[tell], docs[tell]
+        return pa.table({"doc_id": docs, "hash": hashes.view(np.int64)})
 
     found = entries.groupBy("bucket").applyInArrow(settle, _FOUND)
-    return found.groupBy("doc_id").agg(F.collect_list("hashes").alias("found"))
+    return found.groupBy("doc_id").agg(F.collect_list("hash").alias("found"))
 
 
 def _listed(texts: Texts, found: pa.Array, row_hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Which of the texts' hashes are in the list that came with their document."""
-    lists = found.slice(texts.row, len(texts)).to_pylist()
-    joined = [b"".join(x or ()) for x in lists]
-    own = np.repeat(np.arange(len(texts)), [len(x) // 8 for x in joined]).astype(np.uint64)
-    marked = np.frombuffer(b"".join(joined), dtype=np.uint64) + mix(own + np.uint64(1))
+    lists = found.slice(texts.row, len(texts))
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    own = np.repeat(np.arange(len(texts)), sizes).astype(np.uint64)
+    marked = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64) + mix(own + np.uint64(1))
     return np.isin(row_hashes + mix(doc.astype(np.uint64) + np.uint64(1)), marked)
 
 
@@ -224,7 +210,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     repeated = _shared(_entries(known.join(near, "doc_id"), windows, buckets, False), owner_too=False)
     # Both joins take the same rows by the same key, so Spark shuffles the texts once.
     judged = known.join(repeated, "doc_id", "left")
-    rest = docs.where("doc_id is null").withColumn("found", F.lit(None).cast("array<binary>"))
+    rest = docs.where("doc_id is null").withColumn("found", F.lit(None).cast("array<bigint>"))
     return judged.unionByName(rest).mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
 
 
