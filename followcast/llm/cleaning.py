@@ -58,7 +58,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack all documents' ids, each ended by id 1, into sequences of at most 2048."""
-    return pack_documents(*encode_texts(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1))
+    tokens, dtype = encode_texts(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return pack_documents(tokens, dtype, docs.count())
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: list[tuple[str, Stage]]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Tokenizers of this kind never join text across the start of white space that follows other
 characters, so a text's ids are those of its pieces cut there, one after another. Pieces repeat a
-lot; each is encoded once per task and then looked up.
+lot; a Python worker encodes each once, many in one go, and then looks it up.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,8 +26,8 @@ _SPACE = r"\t-\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Pieces that a task remembers; then it starts afresh.
-REMEMBERED = 400_000
+#: Pieces that a worker remembers; then it starts afresh.
+REMEMBERED = 800_000
 #: Characters that are cut into pieces at once.
 STRETCH = 1_000_000
 
@@ -70,13 +71,36 @@ class TextEncoder:
         for pieces in _pieces(text):
             if len(self.known) > REMEMBERED:
                 self.known = {}
-            new = [x for x in dict.fromkeys(pieces) if x not in self.known]
-            if new:
-                for x, y in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self.known[x] = np.array(y.ids, dtype=self.dtype).tobytes()
+            self._learn([x for x in dict.fromkeys(pieces) if x not in self.known])
             out.append(b"".join(map(self.known.__getitem__, pieces)))
         return b"".join(out)
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces as one text where each begins with white space and goes on after it."""
+        joined = [x for x in new if x[0].isspace() and not x[-1].isspace()]
+        for x in new if len(joined) < len(new) else ():
+            if not x[0].isspace() or x[-1].isspace():
+                self.known[x] = self._ids(self.tokenizer.encode(x, add_special_tokens=False).ids)
+        if joined:
+            found = self.tokenizer.encode("".join(joined), add_special_tokens=False)
+            ids = np.array(found.ids, dtype=self.dtype)
+            begin = np.fromiter((x[0] for x in found.offsets), dtype=np.int64, count=len(ids))
+            ends = np.cumsum([len(x) for x in joined])
+            last = np.searchsorted(begin, ends).tolist()
+            for x, low, high in zip(joined, [0, *last], last, strict=False):
+                self.known[x] = ids[low:high].tobytes()
+
+    def _ids(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=self.dtype).tobytes()
+
+
+@lru_cache(maxsize=2)
+def _encoder(definition: str, dtype: str) -> TextEncoder:
+    """The encoder of this Python worker, which later tasks go on using."""
+    encoder = TextEncoder(definition)
+    encoder.dtype = dtype
+    return encoder
+
 
 def id_type(vocabulary: int) -> str:
     """The narrowest of the two types that ids travel in."""
@@ -93,8 +117,7 @@ def encode_texts(docs: DataFrame, definition: str, end_id: int) -> tuple[DataFra
     end = np.array([end_id], dtype=dtype).tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(sent.value)
-        encoder.dtype = dtype
+        encoder = _encoder(sent.value, dtype)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)

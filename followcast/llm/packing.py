@@ -43,16 +43,17 @@ class Bins:
         return bin_, had
 
 
-def pack_documents(tokens: DataFrame, dtype: str, length: int = 2048) -> DataFrame:
+def pack_documents(tokens: DataFrame, dtype: str, documents: int, length: int = 2048) -> DataFrame:
     """Place all ids of all documents in sequences of at most ``length`` ids.
 
-    ``tokens`` has ``doc_id`` and ``ids`` (binary values of type ``dtype``). Returns the pieces:
+    ``tokens`` has ``doc_id`` and ``ids`` (binary values of type ``dtype``); ``documents`` is about how
+    many rows it has, from which follows the number of groups. Returns the pieces:
     ``doc_id``, ``start`` (ids of the document before it), ``ids`` (little-endian 32-bit values),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence. Sequence ids are unique, with
     gaps between groups. Equal or repeated rows are packed each for itself; documents without ids
     (none come from :func:`encode_texts`) have no piece. An empty table has no sequences.
     """
-    groups = max(1, -(-tokens.select("doc_id").count() // GROUP))
+    groups = max(1, -(-documents // GROUP))
 
     def pack(group: pa.Table) -> pa.Table:
         number = group["number"][0].as_py() << 32
@@ -89,7 +90,7 @@ def packed_documents(spark: SparkSession, data_dir: str, folder: str | None = No
     """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     tokens, dtype = encode_texts(docs, tokenizer_file("byte_bpe_50k.json", folder), end_id=1)
-    return pack_documents(tokens, dtype).select(
+    return pack_documents(tokens, dtype, docs.count()).select(
         "doc_id",
         "start",
         (F.length("ids") / 4).cast("long").alias("length"),
