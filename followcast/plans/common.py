@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from followcast.sources.actions import read_actions
-from followcast.sources.sinks import dataset_key, warehouse
+from followcast.sources.sinks import DATASET_CONF, dataset_key, files_token, warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,6 +26,10 @@ class Inputs:
         """The action log, schema-checked against the declared log schema."""
         return read_actions(self.spark, table_path(self.data_dir, "user_actions"))
 
+    def actions_token(self) -> str:
+        """Changes when files of the action log change."""
+        return files_token(self.spark, table_path(self.data_dir, "user_actions"))
+
     def follower_lines(self) -> DataFrame:
         """Follower-dump lines as a ``line`` column (the dump is stored one line per row)."""
         return self.table("follower_tsv").select("line")
@@ -52,7 +56,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.root = warehouse(spark, dataset_key(data_dir))
+        self.root = warehouse(spark, dataset_key(data_dir, spark.conf.get(DATASET_CONF, None)))
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])

@@ -28,6 +28,7 @@ from followcast.plans.stats import (
     DAILY_STATS_SCHEMA,
     TAGGED_ACTIONS_SQL,
     build_daily_stats,
+    ensure_daily_stats,
     build_follow_rates_from_store,
     build_stats_and_samples,
 )
@@ -142,17 +143,16 @@ def build_creator_snapshots(
     """Build, store (one ``dt`` partition per day) and return creator snapshots for ``first..last``.
 
     Rates of snapshot D are the seven-day rates ending D - 1, so the daily stats of
-    ``first - 7 .. last - 1`` must all be present; with ``refresh_stats`` they are recomputed
-    first, otherwise the stored ones are used.
+    ``first - 7 .. last - 1`` must all be present; with ``refresh_stats`` missing or
+    outdated ones are built first, otherwise the stored ones are used.
     """
     stats_first, _ = window_days(first - dt.timedelta(days=1), RATE_WINDOW_DAYS)
     stats_last = last - dt.timedelta(days=1)
     if refresh_stats:
-        stored = build_daily_stats(spark, data_dir, stats_first, stats_last)
-    else:
-        stored = stored_daily_stats(spark, data_dir)
-        if stored is None:
-            raise MissingDays(f"daily follow stats: nothing stored for {stats_first}..{stats_last}")
+        ensure_daily_stats(spark, data_dir, stats_first, stats_last)
+    stored = stored_daily_stats(spark, data_dir)
+    if stored is None:
+        raise MissingDays(f"daily follow stats: nothing stored for {stats_first}..{stats_last}")
     require_days(stored, stats_first, stats_last, "daily follow stats")
     lagged = rt.rolling_follow_rates(stored, first - dt.timedelta(days=1), stats_last).select(
         F.date_add("end_day", 1).alias("dt"), "creator_id", *fx.RATE_FEATURES

@@ -93,11 +93,15 @@ def train_popular_ranker(spark: SparkSession, data_dir: str, end: dt.date | str
     return train_ranker(spark, data_dir, as_date(end), popular=True)
 
 
-def saved_model(spark: SparkSession, data_dir: str, popular: bool = False, end: dt.date = DEFAULTS.log_end):
-    """Load the saved ranker, training and saving it first when none has been saved yet."""
+def saved_model(spark: SparkSession, data_dir: str, day: dt.date, popular: bool = False):
+    """Load the saved ranker to rank ``day`` with.
+
+    When none has been saved yet, one is trained on the window that ends the day before, so it
+    has seen nothing of the day it ranks.
+    """
     path = model_path(spark, data_dir, popular)
     if not path_exists(spark, f"{path}/metadata"):
-        train_ranker(spark, data_dir, end, popular)
+        train_ranker(spark, data_dir, day - dt.timedelta(days=1), popular)
     return mdl.load_model(path)
 
 

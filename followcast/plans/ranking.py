@@ -86,7 +86,7 @@ def score_candidates(spark: SparkSession, data_dir: str, day: dt.date, audit_pat
     Ranking reads the stored scores back, so the audit and the ranked lists see the same scores.
     """
     features = scoring_features_current(spark, data_dir, day)
-    model = saved_model(spark, data_dir)
+    model = saved_model(spark, data_dir, day)
     scored = mdl.score(features, model, FOLLOW_RANKER)
     return materialize(scored.select(*SCORED_COLS, "creator_id"), audit_path)
 
@@ -140,7 +140,7 @@ def rank_popular_creators(
     creators, _ = current_features(spark, data_dir, day, with_users=False)
     pool = Inputs(spark, data_dir).creator_pool().select("creator_id")
     rows = fx.join_features(pool, creators, None, by_day=False, keep=["creator_id"])
-    model = saved_model(spark, data_dir, popular=True)
+    model = saved_model(spark, data_dir, day, popular=True)
     scored = mdl.score(rows, model, POPULAR_RANKER)
     best = scored.orderBy(F.desc("score"), F.asc("creator_id")).limit(k)
     path = Outputs(spark, data_dir).path("popular_ranked")

@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 from followcast.config import ADD, CARD, DEFAULTS, PRIORS, RATE_WINDOW_DAYS, SURFACES, as_date
 from followcast.operators import attribution as attr
 from followcast.operators import rates as rt
+from followcast.functions.columns import followed_after
 from followcast.operators.priors import fit_beta_binomial
 from followcast.plans.common import Inputs, Outputs
 from followcast.sources.actions import days_between, require_days, window_days
-from followcast.sources.sinks import read_days, write_day, write_days
+from followcast.sources.sinks import built_days, partition_path, read_days, record_days, write_day, write_days
 
 DAILY_STATS_SCHEMA = T.StructType(
     [
@@ -95,9 +96,18 @@ def build_daily_stats(
     stats = attr.daily_follow_stats(pairs_for(actions, first, last)).select(*DAILY_STATS_COLS)
     root = Outputs(spark, data_dir).path("daily_follow_stats")
     write_days(stats, root, days)
+    record_days(spark, root, Inputs(spark, data_dir).actions_token(), days)
     return read_days(spark, root, DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
 
 
+def ensure_daily_stats(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> None:
+    """Build the days of ``first..last`` that are not stored yet, or were built before the log changed."""
+    root, token = Outputs(spark, data_dir).path("daily_follow_stats"), Inputs(spark, data_dir).actions_token()
+    wanted = set(days_between(first, last)) - built_days(spark, root, token)
+    if wanted:
+        build_daily_stats(spark, data_dir, min(wanted), max(wanted))
+
+
 def daily_follow_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily reach and attributed follows per creator on both surfaces, for every day of the log.
 
@@ -175,12 +185,16 @@ def build_stats_and_samples(
     """Daily stats for ``stats_days`` and labelled samples for ``sample_days`` from one pass.
 
     Both come from the same pair-state aggregation over the union of the two ranges, kept for
-    the two writes, so the log is scanned once. Returns the stored stats and samples.
+    the two writes, so the log is scanned once; if all days are stored and the log has not changed
+    since, it is not scanned at all. Returns the stored stats and samples.
     """
+    out, token = Outputs(spark, data_dir), Inputs(spark, data_dir).actions_token()
+    tables = {"daily_follow_stats": days_between(*stats_days), "labelled_samples": days_between(*sample_days)}
+    if all(set(days) <= built_days(spark, out.path(name), token) for name, days in tables.items()):
+        return _stats_and_samples(spark, out, sample_days)
     lo = min(stats_days[0], sample_days[0])
     hi = max(stats_days[1], sample_days[1])
     pairs = pairs_for(Inputs(spark, data_dir).actions(), lo, hi).persist()
-    out = Outputs(spark, data_dir)
     try:
         stats = attr.daily_follow_stats(pairs.where(F.col("dt").between(F.lit(stats_days[0]), F.lit(stats_days[1]))))
         write_days(stats.select(*DAILY_STATS_COLS), out.path("daily_follow_stats"), days_between(*stats_days))
@@ -188,6 +202,14 @@ def build_stats_and_samples(
         write_days(samples.select(*SAMPLE_COLS), out.path("labelled_samples"), days_between(*sample_days))
     finally:
         pairs.unpersist()
+    for name, days in tables.items():
+        record_days(spark, out.path(name), token, days)
+    return _stats_and_samples(spark, out, sample_days)
+
+
+def _stats_and_samples(
+    spark: SparkSession, out: Outputs, sample_days: tuple[dt.date, dt.date]
+) -> tuple[DataFrame, DataFrame]:
     stored_stats = read_days(spark, out.path("daily_follow_stats"), DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
     stored_samples = (
         read_days(spark, out.path("labelled_samples"), SAMPLES_SCHEMA)
@@ -211,11 +233,19 @@ def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_follow_rates(spark: SparkSession, data_dir: str, end: dt.date, days: int = RATE_WINDOW_DAYS) -> DataFrame:
-    """Seven-day rates ending ``end``: refresh the window's daily stats, then
-    :func:`build_follow_rates_from_store`."""
+    """Seven-day rates ending ``end`` from the stored daily stats, of which missing days are built first.
+
+    Rates that are stored already and whose log has not changed since are only read.
+    """
     first, last = window_days(end, days)
-    build_daily_stats(spark, data_dir, first, last)
-    return build_follow_rates_from_store(spark, data_dir, end, days)
+    ensure_daily_stats(spark, data_dir, first, last)
+    root, token = Outputs(spark, data_dir).path("follow_rates_7d"), Inputs(spark, data_dir).actions_token()
+    token = f"{token}-{days}"
+    if end in built_days(spark, root, token):
+        return spark.read.parquet(partition_path(root, end)).select(*RATE_COLS)
+    rates = build_follow_rates_from_store(spark, data_dir, end, days)
+    record_days(spark, root, token, [end])
+    return rates
 
 
 def build_follow_rates_from_store(
@@ -253,7 +283,8 @@ def rolling_follow_rates(
     """Seven-day rates for every end day ``first_end..last_end``, one partition per end day."""
     first_end, last_end = as_date(first_end), as_date(last_end)
     first, _ = window_days(first_end, RATE_WINDOW_DAYS)
-    stored = build_daily_stats(spark, data_dir, first, last_end)
+    ensure_daily_stats(spark, data_dir, first, last_end)
+    stored = read_days(spark, Outputs(spark, data_dir).path("daily_follow_stats"), DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
     require_days(stored, first, last_end, "daily follow stats")
     rates = rt.rolling_follow_rates(stored, first_end, last_end)
     root = Outputs(spark, data_dir).path("rolling_follow_rates")
@@ -399,22 +430,32 @@ def next_day_follow_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and surface: impressed pairs that did not convert that day, and how many of them
     the user followed on the next day, which same-day attribution leaves uncredited.
 
-    Only pairs with both ids known are counted (a null id can never be followed). Both sides
-    come from one pair-state aggregation of the log, which also holds follow-only pairs.
+    Only pairs with both ids known are counted (a null id can never be followed), and only days
+    whose next day is in the log. A pair's next day is its next row in one pair-state aggregation.
     """
-    state = attr.pair_state(attr.tag_actions(Inputs(spark, data_dir).actions()))
-    known = F.col("user_id").isNotNull() & F.col("creator_id").isNotNull()
-    imp = attr.attributed_impressions(attr.impressed(state)).where(
-        known & F.coalesce(F.col("converted"), F.lit(0)).eqNullSafe(0)
-    )
-    next_day = state.where(known & F.col("last_follow").isNotNull()).select(
-        F.date_sub("dt", 1).alias("dt"), "user_id", "creator_id", F.lit(1).alias("next")
-    )
-    joined = imp.join(next_day, ["dt", "user_id", "creator_id"], "left")
-    return joined.groupBy("dt", "surface").agg(
-        F.count(F.lit(1)).cast("long").alias("unconverted_pairs"),
-        F.count("next").cast("long").alias("followed_next_day"),
+    actions = Inputs(spark, data_dir).actions()
+    days = set(log_days(actions))
+    followed = [F.lit(d) for d in sorted(days) if d + dt.timedelta(days=1) in days]
+    state = attr.pair_state(attr.tag_actions(actions)).where("user_id is not null and creator_id is not null")
+    pair = Window.partitionBy("user_id", "creator_id").orderBy("dt")
+    later = (F.lead("dt").over(pair) == F.date_add("dt", 1)) & F.lead("last_follow").over(pair).isNotNull()
+    rows = state.withColumn("later", F.coalesce(later, F.lit(False))).where(F.col("dt").isin(followed))
+    counts = []
+    for s in SURFACES:
+        first = F.col(f"{s.name}_first")
+        missed = first.isNotNull() & F.coalesce(followed_after(first, F.col("last_follow")), F.lit(0)).eqNullSafe(0)
+        counts += [F.count_if(missed).alias(f"{s.name}_missed"), F.count_if(missed & F.col("later")).alias(f"{s.name}_later")]
+    surfaces = F.array(
+        *[
+            F.struct(
+                F.lit(s.name).alias("surface"),
+                F.col(f"{s.name}_missed").alias("unconverted_pairs"),
+                F.col(f"{s.name}_later").alias("followed_next_day"),
+            )
+            for s in SURFACES
+        ]
     )
+    return rows.groupBy("dt").agg(*counts).select("dt", F.inline(surfaces)).where("unconverted_pairs > 0")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -621,6 +662,7 @@ LEFT JOIN (SELECT DISTINCT dt - INTERVAL 1 DAY AS dt, user_id, creator_id FROM t
            WHERE role = 'follow' AND user_id IS NOT NULL AND creator_id IS NOT NULL) n
   ON n.dt = a.dt AND n.user_id = a.user_id AND n.creator_id = a.creator_id
 WHERE a.user_id IS NOT NULL AND a.creator_id IS NOT NULL AND coalesce(a.converted, 0) = 0
+  AND a.dt + INTERVAL 1 DAY IN (SELECT dt FROM user_actions)
 GROUP BY a.dt, a.surface
 """
 

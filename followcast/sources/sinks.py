@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from followcast.session import checkpoint_dir
 
 WAREHOUSE_CONF = "spark.followcast.warehouse"
+DATASET_CONF = "spark.followcast.dataset"
 
 
 def warehouse(spark: SparkSession, *parts: str) -> str:
@@ -40,11 +42,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def dataset_key(data_dir: str) -> str:
-    """A short stable name for an input folder, to keep outputs of different inputs apart."""
-    base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]
-    return f"{base}-{digest}"
+def dataset_key(data_dir: str, name: str | None = None) -> str:
+    """A short stable name for an input folder, to keep outputs of different inputs apart.
+
+    ``name`` wins when given: inputs in a folder per date can so share one set of outputs. A path
+    with a scheme counts as it is; only a plain local path depends on the working directory.
+    """
+    if name:
+        return name
+    full = data_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", data_dir) else os.path.abspath(data_dir)
+    return f"{os.path.basename(full) or 'data'}-{hashlib.sha1(full.encode()).hexdigest()[:8]}"
+
+
+def files_token(spark: SparkSession, path: str) -> str:
+    """A short value that changes when files under ``path`` are added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))
+    ).first()
+    return hashlib.sha1(repr(tuple(row)).encode()).hexdigest()[:16]
+
+
+def built_days(spark: SparkSession, root: str, token: str) -> set[dt.date]:
+    """Days of the table at ``root`` that were built from input files with this token."""
+    path = f"{root}_built/{token}"
+    return {r[0] for r in spark.read.schema("dt date").parquet(path).collect()} if path_exists(spark, path) else set()
+
+
+def record_days(spark: SparkSession, root: str, token: str, days: list[dt.date]) -> None:
+    """Note that ``days`` are now built from input files with this token."""
+    if days:
+        noted = spark.createDataFrame([(d,) for d in days], "dt date").coalesce(1)
+        noted.write.mode("append").parquet(f"{root}_built/{token}")
 
 
 def partition_path(root: str, day: dt.date, col: str = "dt") -> str:
@@ -66,7 +95,8 @@ def write_days(df: DataFrame, root: str, days: list[dt.date], col: str = "dt") -
 
     Only rows of ``days`` are written. The days that received rows are observed during the
     write itself (a set bounded by ``days``); every other day of ``days`` is then cleared, so a
-    recomputed day that came out empty does not keep stale rows.
+    recomputed day that came out empty does not keep stale rows. Rows are brought together by day
+    before the write, a large day in several tasks, so that a day has few files.
     """
     spark = df.sparkSession
     wanted = sorted(set(days))
@@ -74,6 +104,7 @@ def write_days(df: DataFrame, root: str, days: list[dt.date], col: str = "dt") -
     body = df.where(F.col(col).isin([F.lit(d) for d in wanted])).observe(
         seen, F.collect_set(F.col(col)).alias("days")
     )
+    body = body.hint("rebalance", F.col(col))
     body.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(root)
     written = set(seen.get.get("days") or [])
     schema = T.StructType([f for f in df.schema.fields if f.name != col])
