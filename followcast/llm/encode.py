@@ -1,7 +1,7 @@
 """Token ids of whole texts with a public tokenizer, one call per distinct word.
 
 Tokenizers of this kind never join text across the start of white space that follows other
-characters, so a text's ids are those of its pieces cut there, one after another. Pieces repeat a
+characters, nor from a letter to punctuation, so a text's ids are those of its pieces cut there, one after another. Pieces repeat a
 lot; a Python worker encodes each once, many in one go, and then looks it up.
 """
 
@@ -25,8 +25,13 @@ from followcast.llm.samples import ids_and_texts
 _SPACE = r"\t-\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Pieces that a worker remembers; then it starts afresh.
+#: Letters and digits after which ASCII punctuation always begins a new run.
+_LETTER = "A-Za-z0-9" + "".join(map(chr, [*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
+_PUNCTUATION = r"!-/:-@\[-`{-~"
+_PIECE = re.compile(
+    f"[{_SPACE}]*[{_LETTER}]++(?![^{_SPACE}{_PUNCTUATION}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
+)
+#: Pieces that a worker remembers; then it forgets those not seen since it last had so many.
 REMEMBERED = 800_000
 #: Characters that are cut into pieces at once.
 STRETCH = 1_000_000
@@ -65,13 +70,16 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         out = []
         for pieces in _pieces(text):
             if len(self.known) > REMEMBERED:
-                self.known = {}
-            self._learn([x for x in dict.fromkeys(pieces) if x not in self.known])
+                self.known, self.older = {}, self.known
+            new = [x for x in dict.fromkeys(pieces) if x not in self.known]
+            self.known |= {x: self.older[x] for x in new if x in self.older}
+            self._learn([x for x in new if x not in self.known])
             out.append(b"".join(map(self.known.__getitem__, pieces)))
         return b"".join(out)
 
