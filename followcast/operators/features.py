@@ -7,7 +7,7 @@ gets one row with nulls where a source lacks it.
 
 Instead of chaining full outer joins (a shuffle per source, per day), every source row is sent
 to the snapshot days it belongs to and one aggregation by (dt, creator_id) merges them: one
-shuffle for any number of sources and days. Each source holds at most one row per creator and
+shuffle for any number of sources and days; only the embeddings are joined to the result. Each source holds at most one row per creator and
 day, so taking the only non-null value per column is exact.
 """
 
@@ -89,7 +89,7 @@ def creator_snapshots(
         followers.select(F.explode(days).alias("dt"), "creator_id", "follower_count"),
         post_counts.where(F.col("dt").between(F.lit(first), F.lit(last))).select("dt", "creator_id", "post_count"),
         lagged_rates.where(F.col("dt").between(F.lit(first), F.lit(last))).select("dt", "creator_id", *RATE_FEATURES),
-        factors.select(F.explode(days).alias("dt"), "creator_id", "creator_vector", F.lit(True).alias("has_vector_row")),
+        factors.select(F.explode(days).alias("dt"), "creator_id"),
     ]
     union = parts[0]
     for p in parts[1:]:
@@ -97,10 +97,10 @@ def creator_snapshots(
     union = union.where(F.col("creator_id").isNotNull())
     value_cols = ["follower_count", "post_count", *RATE_FEATURES]
     merged = union.groupBy("dt", "creator_id").agg(
-        *[F.max(c).alias(c) for c in value_cols],
-        F.max_by("creator_vector", F.col("has_vector_row")).alias("creator_vector"),
+        *[F.max(c).alias(c) for c in value_cols]
     )
-    return merged.select(*CREATOR_SNAPSHOT_COLS)
+    # The vectors join afterwards: inside the aggregation they would force it to sort.
+    return merged.join(factors, "creator_id", "left").select(*CREATOR_SNAPSHOT_COLS)
 
 
 def user_snapshots(user_factors: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

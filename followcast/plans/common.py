@@ -28,7 +28,14 @@ class Inputs:
 
     def actions_token(self) -> str:
         """Changes when files of the action log change."""
-        return files_token(self.spark, table_path(self.data_dir, "user_actions"))
+        return self.token("user_actions")
+
+    def token(self, *tables: str) -> str:
+        """Changes when files of any of ``tables`` change."""
+        return "-".join(files_token(self.spark, table_path(self.data_dir, name)) for name in tables)
+
+    def unfollows(self) -> DataFrame:
+        return self.table("unfollow_log")
 
     def follower_lines(self) -> DataFrame:
         """Follower-dump lines as a ``line`` column (the dump is stored one line per row)."""

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from followcast.config import (
     DEFAULTS,
@@ -34,16 +33,13 @@ from followcast.plans.stats import (
 )
 from followcast.sources.actions import MissingDays, days_between, require_days, window_days
 from followcast.sources.factors import keyed_factors, require_uniform_lengths
-from followcast.sources.sinks import materialize, path_exists, read_days, write_days
+from followcast.sources.sinks import built_days, materialize, path_exists, read_days, record_days, write_days
 from followcast.sources.text import parse_follower_lines, parse_post_lines
 
 TRAINING_KEY = ["dt", "user_id", "creator_id"]
 TRAINING_COLS = [*TRAINING_KEY, "label", "add_rate", "card_rate", "follower_buckets", "post_buckets", "affinity"]
 POPULAR_TRAINING_COLS = TRAINING_COLS[:-1]
-
-
-def _with_dt_last(schema: T.StructType, col: str = "dt") -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != col] + [T.StructField(col, T.DateType())])
+TRAINING_INPUTS = ("user_actions", "follower_tsv", "post_json", "creator_factors", "user_factors")
 
 
 # ---------------------------------------------------------------- parsed exports
@@ -144,8 +140,25 @@ def build_creator_snapshots(
 
     Rates of snapshot D are the seven-day rates ending D - 1, so the daily stats of
     ``first - 7 .. last - 1`` must all be present; with ``refresh_stats`` missing or
-    outdated ones are built first, otherwise the stored ones are used.
+    outdated ones are built first, otherwise the stored ones are used. Stored snapshots whose
+    inputs have not changed since are only read.
     """
+    root = Outputs(spark, data_dir).path("creator_features")
+    token = Inputs(spark, data_dir).token("user_actions", "follower_tsv", "post_json", "creator_factors")
+    absent = sorted(set(days_between(first, last)) - built_days(spark, root, token))
+    if absent:
+        write_days(_creator_snapshots(spark, data_dir, absent[0], absent[-1], refresh_stats), root, absent)
+        record_days(spark, root, token, absent)
+    return _stored_between(spark, root, first, last).select(*fx.CREATOR_SNAPSHOT_COLS)
+
+
+def _stored_between(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
+    return spark.read.parquet(root).where(F.col("dt").between(F.lit(first), F.lit(last)))
+
+
+def _creator_snapshots(
+    spark: SparkSession, data_dir: str, first: dt.date, last: dt.date, refresh_stats: bool
+) -> DataFrame:
     stats_first, _ = window_days(first - dt.timedelta(days=1), RATE_WINDOW_DAYS)
     stats_last = last - dt.timedelta(days=1)
     if refresh_stats:
@@ -157,7 +170,7 @@ def build_creator_snapshots(
     lagged = rt.rolling_follow_rates(stored, first - dt.timedelta(days=1), stats_last).select(
         F.date_add("end_day", 1).alias("dt"), "creator_id", *fx.RATE_FEATURES
     )
-    snap = fx.creator_snapshots(
+    return fx.creator_snapshots(
         followers(spark, data_dir).select("creator_id", "follower_count"),
         fx.recent_post_counts(posts(spark, data_dir), first, last),
         lagged,
@@ -165,26 +178,16 @@ def build_creator_snapshots(
         first,
         last,
     )
-    days = days_between(first, last)
-    root = Outputs(spark, data_dir).path("creator_features")
-    write_days(snap, root, days)
-    return (
-        read_days(spark, root, _with_dt_last(snap.schema))
-        .where(F.col("dt").between(F.lit(first), F.lit(last)))
-        .select(*fx.CREATOR_SNAPSHOT_COLS)
-    )
 
 
 def build_user_snapshots(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Build, store and return user snapshots for ``first..last``."""
-    snap = fx.user_snapshots(user_factors(spark, data_dir), first, last)
-    root = Outputs(spark, data_dir).path("user_features")
-    write_days(snap, root, days_between(first, last))
-    return (
-        read_days(spark, root, _with_dt_last(snap.schema))
-        .where(F.col("dt").between(F.lit(first), F.lit(last)))
-        .select("dt", "user_id", "user_vector")
-    )
+    """User snapshots for ``first..last``; days absent or older than the factor export are built first."""
+    root, token = Outputs(spark, data_dir).path("user_features"), Inputs(spark, data_dir).token("user_factors")
+    absent = sorted(set(days_between(first, last)) - built_days(spark, root, token))
+    if absent:
+        write_days(fx.user_snapshots(user_factors(spark, data_dir), absent[0], absent[-1]), root, absent)
+        record_days(spark, root, token, absent)
+    return _stored_between(spark, root, first, last).select("dt", "user_id", "user_vector")
 
 
 def creator_feature_snapshot(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULTS.today) -> DataFrame:
@@ -291,8 +294,15 @@ def build_training_set(
     spark: SparkSession, data_dir: str, end: dt.date, days: int = TRAINING_DAYS, with_users: bool = True
 ) -> DataFrame:
     """Labelled card samples of ``end - days + 1 .. end`` joined to same-day snapshots, encoded
-    as model inputs and stored as a table. Fails when a sample day lacks its snapshots."""
+    as model inputs and stored as a table. Fails when a sample day lacks its snapshots. A stored set
+    whose inputs have not changed since is only read."""
     first, last = window_days(end, days)
+    name, cols = ("training_set", TRAINING_COLS) if with_users else ("popular_training_set", POPULAR_TRAINING_COLS)
+    root = Outputs(spark, data_dir).path(name if days == TRAINING_DAYS else f"{name}_{days}d")
+    path = f"{root}/end={end.isoformat()}"
+    token = Inputs(spark, data_dir).token(*TRAINING_INPUTS)
+    if end in built_days(spark, root, token):
+        return spark.read.parquet(path).select(*cols)
     # Stats for the snapshots' lagged rates (first - 7 .. last - 1) and the samples come from
     # one pass over the log.
     stats_first, _ = window_days(first - dt.timedelta(days=1), RATE_WINDOW_DAYS)
@@ -310,9 +320,9 @@ def build_training_set(
     if users is not None:
         require_uniform_lengths((creators, "creator_vector"), (users, "user_vector"))
     rows = fx.join_features(samples, creators, users, by_day=True, keep=[*TRAINING_KEY, "label"])
-    cols = TRAINING_COLS if with_users else POPULAR_TRAINING_COLS
-    name = "training_set" if with_users else "popular_training_set"
-    return materialize(rows.select(*cols), Outputs(spark, data_dir).path(name, f"end={end.isoformat()}"))
+    stored = materialize(rows.select(*cols), path)
+    record_days(spark, root, token, [end])
+    return stored
 
 
 def training_set_5d(spark: SparkSession, data_dir: str, end: dt.date | str = DEFAULTS.log_end) -> DataFrame:

@@ -80,21 +80,20 @@ def scoring_features_current(spark: SparkSession, data_dir: str, day: dt.date |
     return fx.join_features(rows, creators, users, by_day=False, keep=["user_id", "token", "creator_id"])
 
 
-def score_candidates(spark: SparkSession, data_dir: str, day: dt.date, audit_path: str) -> DataFrame:
-    """Score every candidate token with the saved ranker and store the scored rows at ``audit_path``.
-
-    Ranking reads the stored scores back, so the audit and the ranked lists see the same scores.
-    """
+def score_candidates(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """Score every candidate token with the saved ranker."""
     features = scoring_features_current(spark, data_dir, day)
     model = saved_model(spark, data_dir, day)
-    scored = mdl.score(features, model, FOLLOW_RANKER)
-    return materialize(scored.select(*SCORED_COLS, "creator_id"), audit_path)
+    return mdl.score(features, model, FOLLOW_RANKER).select(*SCORED_COLS, "creator_id")
 
 
 def rerank(spark: SparkSession, data_dir: str, day: dt.date, k: int = TOP_K, audit: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Scored candidates and each user's ranked list. With ``audit`` the scores are stored first and
+    ranked as stored, so the audit and the lists see the same scores."""
     out = Outputs(spark, data_dir)
-    audit_path = out.path("rerank_score_audit") if audit else out.path("scratch", "scored_candidates")
-    scored = score_candidates(spark, data_dir, day, audit_path)
+    scored = score_candidates(spark, data_dir, day)
+    if audit:
+        scored = materialize(scored, out.path("rerank_score_audit"))
     ranked = pack_ranked(top_k_per_user(scored, k))
     ranked_path = out.path("ranked_tsv")
     write_tsv(ranked.select("user_id", "result"), ranked_path)

@@ -66,6 +66,15 @@ def read_actions(spark: SparkSession, path: str, validate: bool = True) -> DataF
     return spark.read.schema(ACTIONS_SCHEMA).parquet(path)
 
 
+def props_from_map(log: DataFrame) -> DataFrame:
+    """A log whose ``props`` is a map of strings, in the declared form with ``props`` as a struct.
+
+    A field takes the value of the key with exactly its name, or null; other keys are dropped.
+    """
+    fields = [F.try_element_at(F.col("props"), F.lit(name)).alias(name) for name in PROPS_FIELDS]
+    return log.withColumn("props", F.struct(*fields)).select(*ACTIONS_SCHEMA.fieldNames())
+
+
 def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     """Every day from ``first`` to ``last``, both included."""
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]

@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 import os
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,8 @@ from followcast.session import checkpoint_dir
 WAREHOUSE_CONF = "spark.followcast.warehouse"
 DATASET_CONF = "spark.followcast.dataset"
 
+_BUILDS = "dt date, token string, noted long"
+
 
 def warehouse(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared store the cluster names for the session.
@@ -64,16 +67,19 @@ def files_token(spark: SparkSession, path: str) -> str:
 
 
 def built_days(spark: SparkSession, root: str, token: str) -> set[dt.date]:
-    """Days of the table at ``root`` that were built from input files with this token."""
-    path = f"{root}_built/{token}"
-    return {r[0] for r in spark.read.schema("dt date").parquet(path).collect()} if path_exists(spark, path) else set()
+    """Days of the table at ``root`` that were last built from input files with this token."""
+    path = f"{root}_builds"
+    if not path_exists(spark, path):
+        return set()
+    last = spark.read.schema(_BUILDS).parquet(path).groupBy("dt").agg(F.max_by("token", "noted").alias("token"))
+    return {r[0] for r in last.where(F.col("token") == token).select("dt").collect()}
 
 
 def record_days(spark: SparkSession, root: str, token: str, days: list[dt.date]) -> None:
     """Note that ``days`` are now built from input files with this token."""
     if days:
-        noted = spark.createDataFrame([(d,) for d in days], "dt date").coalesce(1)
-        noted.write.mode("append").parquet(f"{root}_built/{token}")
+        noted = spark.createDataFrame([(d, token, time.time_ns()) for d in days], _BUILDS).coalesce(1)
+        noted.write.mode("append").parquet(f"{root}_builds")
 
 
 def partition_path(root: str, day: dt.date, col: str = "dt") -> str:

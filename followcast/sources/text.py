@@ -40,38 +40,57 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def parse_follower_lines(lines: DataFrame) -> DataFrame:
-    """Typed rows from follower-dump lines ``creator_id<TAB>followers<TAB>following<TAB>updated_ms``.
+def _marked(malformed):
+    """Whether a line is unusable, its text if so, and a digest that tells different lines apart.
+
+    Repeats are found by the digest, so the text of usable lines never enters a shuffle.
+    """
+    return malformed.alias("malformed"), F.when(malformed, F.col("line")).alias("line"), F.sha2("line", 256).alias("digest")
+
+
+def follower_rows(lines: DataFrame) -> DataFrame:
+    """Each follower-dump line as typed columns, with ``malformed``, ``line`` (of malformed ones) and ``digest``.
 
-    Identical repeated lines count once. A field that is missing or not an integer is null, and
-    lines whose first field is not an integer are dropped. Later fields are ignored and negative
-    counts are kept as given.
+    A field that is missing or not an integer is null; a line whose first field is not an integer is
+    malformed. Later fields are ignored and negative counts are kept as given.
     """
     fields = F.split(F.col("line"), "\t")
-    parsed = lines.select("line").distinct().select(
-        *[int_from_text(F.get(fields, i)).alias(f.name) for i, f in enumerate(FOLLOWER_SCHEMA.fields)]
-    )
-    return parsed.where(F.col("creator_id").isNotNull())
+    typed = [int_from_text(F.get(fields, i)).alias(f.name) for i, f in enumerate(FOLLOWER_SCHEMA.fields)]
+    return lines.select(*typed, *_marked(int_from_text(F.get(fields, 0)).isNull()))
 
 
-def parse_post_lines(lines: DataFrame, keep_malformed: bool = False) -> DataFrame:
-    """Typed post rows from JSON lines; identical repeated lines count once.
+def post_rows(lines: DataFrame) -> DataFrame:
+    """Each post line as typed columns, with ``malformed``, ``line`` (of malformed ones) and ``digest``.
 
-    Output columns: ``post_id, creator_id, post_type, post_time, visible``. A missing key or a
-    JSON null gives null. Lines that are not one valid JSON object are dropped, or, with
-    ``keep_malformed``, kept with a ``malformed`` flag and their text for a quarantine table.
+    A missing key or a JSON null gives null; a line that is not one valid JSON object is malformed.
     """
     rec = F.from_json(F.col("line"), POST_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"})
-    parsed = lines.select("line").distinct().select("line", rec.alias("r"))
-    out = parsed.select(
+    return lines.select("line", rec.alias("r")).select(
         F.col("r.EventId").alias("post_id"),
         F.col("r.UserId").alias("creator_id"),
         F.col("r.Type").alias("post_type"),
         F.col("r.EventTime").alias("post_time"),
         F.col("r.Visible").alias("visible"),
-        (F.col("r").isNull() | F.col("r._malformed").isNotNull()).alias("malformed"),
-        "line",
+        *_marked(F.col("r").isNull() | F.col("r._malformed").isNotNull()),
     )
+
+
+def parse_follower_lines(lines: DataFrame) -> DataFrame:
+    """Typed rows from follower-dump lines ``creator_id<TAB>followers<TAB>following<TAB>updated_ms``.
+
+    Identical repeated lines count once and malformed ones are dropped.
+    """
+    return follower_rows(lines).where(~F.col("malformed")).distinct().drop("malformed", "line", "digest")
+
+
+def parse_post_lines(lines: DataFrame, keep_malformed: bool = False) -> DataFrame:
+    """Typed post rows from JSON lines; identical repeated lines count once.
+
+    Output columns: ``post_id, creator_id, post_type, post_time, visible``. Malformed lines are
+    dropped, or, with ``keep_malformed``, kept with a ``malformed`` flag and their text for a
+    quarantine table.
+    """
+    rows = post_rows(lines)
     if keep_malformed:
-        return out
-    return out.where(~F.col("malformed")).drop("malformed", "line")
+        return rows.distinct().drop("digest")
+    return rows.where(~F.col("malformed")).distinct().drop("malformed", "line", "digest")
