@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from followcast.plans import features, model, quality, ranking, sketches, stats
+from followcast.plans import features, graph, model, nightly, quality, ranking, sketches, stats
 
 # Job functions ``(spark, data_dir, **params) -> DataFrame`` per plan module.
 JOBS = {
@@ -36,6 +36,10 @@ JOBS = {
         "followed_candidates", "ranked_list_audit", "feature_drift_psi", "candidate_recall_coverage",
         "recall_source_rank_share",
     ),
+    graph: (
+        "creator_follow_graph_snapshot", "merge_candidate_lists", "cofollow_similar_creators", "follow_retention_7d",
+    ),
+    nightly: ("ranker_backtest", "daily_recommendations"),
     quality: (
         "ingest_actions_day", "action_quarantine_report", "dedupe_actions", "late_arrival_report",
         "repeat_impression_histogram",

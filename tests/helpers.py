@@ -18,6 +18,7 @@ TABLES = (
     "user_factors",
     "candidate_lists",
     "creator_pool",
+    "unfollow_log",
 )
 
 
