@@ -5,6 +5,7 @@ follow for an earlier day.
 """
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -84,10 +85,13 @@ def test_stream_equals_batch_and_survives_restart(spark):
     spark.createDataFrame(FILES[0], ACTIONS_SCHEMA).coalesce(1).write.parquet(os.path.join(partial_src, "000"))
     first = AttributionStream(spark, os.path.join(partial_src, "*", "*.parquet"), tables, rate_ends=(day(0), day(2)))
     first.run()
+    state = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{tables.pair_state}/**/*.parquet", recursive=True)}
     for i in (1, 2):
         spark.createDataFrame(FILES[i], ACTIONS_SCHEMA).coalesce(1).write.parquet(os.path.join(partial_src, f"{i:03d}"))
     second = AttributionStream(spark, os.path.join(partial_src, "*", "*.parquet"), tables, rate_ends=(day(0), day(2)))
     second.run()
+    # Day 0 has got a late row, and yet nothing stored for it before was written again.
+    assert state and all(os.stat(f).st_mtime_ns == t for f, t in state.items())
     assert _stream_rows(second) == (want_stats, want_samples)
     # Replaying a batch leaves the state unchanged (min/max merges are idempotent).
     batch = spark.createDataFrame(FILES[2], ACTIONS_SCHEMA)
