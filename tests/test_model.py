@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from followcast.config import FOLLOW_RANKER
+from followcast.config import DEFAULTS, FOLLOW_RANKER
 from followcast.operators import model as mdl
 from followcast.operators.ordering import exact_auc, global_row_number
 from followcast.operators.priors import digamma, fit_beta_binomial, lgamma, trigamma
@@ -134,7 +134,34 @@ def test_training_report_laws(spark, sf01_dir):
     rep = plans_model.train_follow_ranker(spark, sf01_dir).first()
     n = rep.train_rows + rep.test_rows
     assert abs(rep.test_rows / n - 0.2) <= 0.02
-    assert rep.auc is None or 0.0 <= rep.auc <= 1.0
+    rows = plans_model.score_training_set(spark, sf01_dir).toPandas()
+    test = rows[rows.split == "test"]
+    assert (rep.train_rows, rep.test_rows) == (len(rows) - len(test), len(test))
+    assert rep.auc == pytest.approx(brute_auc(test.score, test.label), abs=1e-6)
+    assert test.label.sum() < 100 or rep.auc >= 0.6
+
+    per_day = {r.dt: r.auc for r in plans_model.auc_by_day(spark, sf01_dir).collect()}
+    assert set(per_day) == set(test.dt)
+    for day, own in test.groupby("dt"):
+        assert per_day[day] == pytest.approx(brute_auc(own.score, own.label), abs=1e-6)
+
+    tuned = {r.reg_param: r.auc for r in plans_model.tune_reg_param(spark, sf01_dir).collect()}
+    assert tuned[FOLLOW_RANKER.reg_param] == pytest.approx(rep.auc, abs=1e-6)
+
+    deciles = plans_model.calibration_by_score_decile(spark, sf01_dir).toPandas().sort_values("decile")
+    parts = np.ceil(10 * np.arange(1, len(test) + 1) / len(test)).astype(int)
+    ordered = np.sort(test.score)
+    assert list(deciles.decile) == sorted(set(parts))
+    assert list(deciles.rows) == [int((parts == d).sum()) for d in deciles.decile]
+    assert np.allclose(deciles.mean_score, [ordered[parts == d].mean() for d in deciles.decile], atol=1e-6)
+    assert (deciles.follow_rate * deciles.rows).sum() == pytest.approx(test.label.sum())
+
+
+def test_popular_ranker_report(spark, sf01_dir):
+    rep = plans_model.train_popular_ranker(spark, sf01_dir).first()
+    follow = plans_model.split_rows(plans_model.build_training_set(spark, sf01_dir, DEFAULTS.log_end))
+    assert (rep.train_rows, rep.test_rows) == (follow.where("is_train").count(), follow.where("not is_train").count())
+    assert 0.5 < rep.auc <= 1.0
 
 
 def test_reloaded_model_scores_alike_and_coefficients_rescore(spark, sf01_dir):
@@ -163,6 +190,19 @@ def test_rerank_laws(spark, sf01_dir):
     audit = plans_ranking.rerank_score_audit(spark, sf01_dir).toPandas()
     assert len(audit) == len(tokens)
     assert audit.score.between(0, 1).all()
+    audit["creator_id"] = audit.token.str.split(":").str[0].astype("int64")
+    best = audit.sort_values(["user_id", "score", "creator_id", "token"], ascending=[True, False, True, True])
+    want = best.groupby("user_id").token.apply(lambda x: ",".join(x[:50])).to_dict()
+    assert dict(zip(ranked.user_id, ranked.result)) == want
+
+
+def test_ranked_list_audit_matches_brute_force(spark, sf01_dir):
+    lists = {r.user_id: [int(t.split(":")[0]) for t in r.result.split(",")] for r in plans_ranking.rerank_candidates_top50(spark, sf01_dir).collect()}
+    follows = {tuple(r) for r in plans_ranking.follow_pairs(spark, sf01_dir).collect()}
+    got = {tuple(r) for r in plans_ranking.ranked_list_audit(spark, sf01_dir).collect()}
+    assert got == {
+        (u, len(c), c.count(u), sum((u, x) in follows for x in c), len(c) - len(set(c))) for u, c in lists.items()
+    }
 
 
 def test_popular_ranking_laws(spark, sf01_dir):
