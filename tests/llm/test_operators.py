@@ -6,16 +6,18 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from followcast.llm import decontaminate, huffman, neardup
+from followcast.llm import decontaminate, encode, huffman, neardup
 from followcast.llm.components import connected_components
 from followcast.llm.encode import TextEncoder, encode_texts, tokenizer_file
 from followcast.llm.neighbours import nearest_neighbours
 from followcast.llm.packing import Bins, pack_documents
 from followcast.llm.sharding import hilbert_index, shard_documents
 from followcast.llm.substrings import remove_repeated_passages
+from followcast.llm.words import text_slices
 
 # Columns with the names of results, which operators must ignore.
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, found int, hash int"
@@ -106,12 +108,29 @@ def test_finds_benchmark_passages(spark, texts, monkeypatch, block):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encodes_as_the_tokenizer_does(name):
-    encoder, whole = TextEncoder(tokenizer_file(name)), Tokenizer.from_str(tokenizer_file(name))
+    encoder, whole = TextEncoder(tokenizer_file(name), end_id=1), Tokenizer.from_str(tokenizer_file(name))
     whole.encode_special_tokens = True
     rnd = random.Random(2)
-    letters = [*"aB1!' \n\t\r", "\x1c", "\x85", "\xa0", "é", "中", "'s", "<|endoftext|>"]
-    for text in ["".join(rnd.choices(letters, k=rnd.randint(0, 14))) for _ in range(2000)] + ["ab " * 700_000]:
-        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids
+    letters = [*"aB1!' \n\t\r,", "\x1c", "\x85", "\xa0", "\u3000", "\u2019", "é", "中", "'s", "<|endoftext|>", "İ", "\u0338"]
+    texts = ["".join(rnd.choices(letters, k=rnd.randint(0, 14))) for _ in range(5000)] + ["ab " * 700_000]
+    got = [ids for part in text_slices(pa.array(texts)) for ids in encoder.encode(part).to_pylist()]
+    assert len(got) == len(texts)
+    for text, ids in zip(texts, got, strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_encoder_goes_on_after_forgetting(monkeypatch):
+    """Pieces that lose their place, or whose ids are dropped, are encoded again."""
+    monkeypatch.setattr(encode, "PLACES", 3)
+    monkeypatch.setattr(encode, "REMEMBERED", 50)
+    name = tokenizer_file("byte_bpe_50k.json")
+    encoder, whole = TextEncoder(name, end_id=1), Tokenizer.from_str(name)
+    rnd = random.Random(4)
+    for _ in range(30):
+        text = " ".join("".join(rnd.choices("abc", k=2)) for _ in range(40))
+        (part,) = text_slices(pa.array([text]))
+        ids = np.frombuffer(encoder.encode(part)[0].as_py(), encoder.dtype).tolist()
+        assert ids == [*whole.encode(text, add_special_tokens=False).ids, 1]
 
 
 def test_token_files_and_packing_hold_every_id(spark, texts, tmp_path):
