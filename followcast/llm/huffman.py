@@ -137,7 +137,7 @@ def _count(tokens: DataFrame, dtype: str) -> DataFrame:
 def write_tokens(tokens: DataFrame, dtype: str, folder: str) -> None:
     """Write ``doc_id`` and ``ids`` (binary, of type ``dtype``) to a new token folder in ascending doc_id order.
 
-    Documents without an id come first; those that share an id are ordered by their ids.
+    Documents without an id come first; those that share an id are ordered by a hash of their ids.
     """
     spark = tokens.sparkSession
     # As many rows as the vocabulary has ids.
@@ -176,7 +176,9 @@ def write_tokens(tokens: DataFrame, dtype: str, folder: str) -> None:
             yield row(docs, texts)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tokens.repartitionByRange(parts, "doc_id", "ids").sortWithinPartitions("doc_id", "ids")
+    # Spark samples the keys on the driver to find the ranges, so they must be short.
+    key = [F.col("doc_id"), F.xxhash64("ids")]
+    ordered = tokens.repartitionByRange(parts, *key).sortWithinPartitions(*key, "ids")
     ordered.mapInArrow(pack, _FILE).write.parquet(f"{folder}/ids")
 
 
