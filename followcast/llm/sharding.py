@@ -7,16 +7,23 @@ a small range of each column, and a reader that filters on any of them can skip
 
 from __future__ import annotations
 
+import uuid
+from bisect import bisect_right
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from followcast.operators.ordering import global_row_number
 from followcast.plans.common import table_path
+from followcast.sources.sinks import warehouse
 
 #: Bits of each dimension's grid.
 BITS = 8
+#: Bytes of text in a file of a shard, about.
+FILE_BYTES = 256_000_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -71,31 +78,84 @@ def curve_place(df: DataFrame, dimensions: list[str]) -> Column:
     return place(*dimensions)
 
 
-def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """Put every document into one of ``shards`` runs of the curve through size, language and source.
+def _curve_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with its order along the curve through size, language and source as ``_key``.
 
-    ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored. Returns
-    ``doc_id``, ``size`` (UTF-8 bytes of the text, none if null, plus 8), ``text_crc32``, ``shard``
-    and ``slot``, the place in the shard from 0. Shards differ by one row at most, whatever values
-    are frequent. Ties on the curve go by text, so that copies stay together, then by id.
+    Ties on the curve go by text, so that copies stay together, then by id. Repeated rows are told
+    apart by their place in the input, so that a run of them can go on in the next shard.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
-        F.col("doc_id").cast("long"),
+        F.struct("*").alias("_doc"),
         (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
         text_key("lang").alias("lang"),
         text_key("source").alias("source"),
+        F.crc32(text.cast("binary")).alias("crc"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    curve = rows.withColumn("place", curve_place(rows, ["size", "lang", "source"]))
-    ordered = global_row_number(
-        curve.select("doc_id", "size", "text_crc32", "place"), ["place", "text_crc32", "doc_id"], name="number"
-    )
-    total = ordered.count()
-    shard = F.expr(f"cast(((number - 1) * {shards}) div {max(total, 1)} as int)")
-    first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return ordered.withColumn("shard", shard).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("number") - 1 - first).alias("slot")
+    place = curve_place(rows, ["size", "lang", "source"])
+    return rows.select("_doc", "size", F.struct(place.alias("place"), "crc", "id", "row").alias("_key"))
+
+
+def write_shards(docs: DataFrame, path: str, shards: int = 24) -> None:
+    """Write whole documents into ``shards`` folders ``shard=0``, ``shard=1``, ... in curve order.
+
+    The order goes on from file to file by name. ``docs`` needs ``doc_id``, ``text``, ``lang`` and
+    ``source``; all columns are written, and none may be called ``shard``. Shards differ by one row
+    at most, whatever values are frequent. A large shard has several files, each written by one task.
+
+    The small keys are numbered first. Those at which files begin then tell where a document goes,
+    so that the texts are shuffled once.
+    """
+    if "shard" in docs.columns:
+        raise ValueError("documents have a column named shard already")
+    keyed = _curve_keys(docs)
+    numbered = global_row_number(keyed.select("size", "_key.*"), ["place", "crc", "id", "row"], name="number")
+    total, size = numbered.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    each = max(1, -(-size // (shards * FILE_BYTES)))
+    files = shards * each
+    firsts = {-(-k * total // files) + 1 for k in range(1, files)}
+    found = numbered.join(F.broadcast(docs.sparkSession.createDataFrame([(x,) for x in firsts], "number long")), "number")
+    begins = {r.number: (r.place, r.crc, r.id, r.row) for r in found.collect()} if files > 1 else {}
+    # Files beyond the last row begin after every key.
+    bounds = [begins.get(-(-k * total // files) + 1, (float("inf"),)) for k in range(1, files)]
+
+    @F.pandas_udf("int")
+    def file_of(place: pd.Series, crc: pd.Series, doc: pd.Series, row: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(bounds, key) for key in zip(place, crc, doc, row, strict=True)], dtype="int32")
+
+    dealt = keyed.withColumn("_file", file_of("_key.place", "_key.crc", "_key.id", "_key.row"))
+    dealt = dealt.withColumn("shard", F.expr(f"_file div {each}").cast("int")).repartitionById(files, F.col("_file"))
+    dealt.sortWithinPartitions("shard", "_key").select("_doc.*", "shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Documents of ``schema`` from :func:`write_shards`, with ``shard`` and ``slot``, the place in the shard from 0."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("shard", T.IntegerType())])).parquet(path)
+    rows = stored.select("*", F.col("_metadata.file_name").alias("_name"), F.col("_metadata.row_index").alias("_index"))
+    files = rows.groupBy("shard", "_name").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("shard").orderBy("_name").rowsBetween(Window.unboundedPreceding, -1)
+    begins = files.select("_name", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_begin"))
+    placed = rows.join(F.broadcast(begins), "_name").withColumn("slot", F.col("_begin") + F.col("_index"))
+    return placed.select(*stored.columns, "slot")
+
+
+def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
+    """Write documents into shards in the session's shared store and tell where each one is.
+
+    Returns what the written files hold: ``doc_id``, ``size`` (UTF-8 bytes of the text, none if
+    null, plus 8), ``text_crc32``, ``shard`` and ``slot``. See :func:`write_shards`.
+    """
+    path = warehouse(docs.sparkSession, f"shards-{uuid.uuid4().hex}")
+    write_shards(docs, path, shards)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return read_shards(docs.sparkSession, path, docs.schema).select(
+        F.col("doc_id").cast("long"),
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        "shard",
+        "slot",
     )
 
 

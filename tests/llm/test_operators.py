@@ -4,18 +4,20 @@ import itertools
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from followcast.llm import decontaminate, encode, huffman, neardup
+from followcast.llm import decontaminate, encode, huffman, neardup, sharding
 from followcast.llm.components import connected_components
 from followcast.llm.encode import TextEncoder, encode_texts, tokenizer_file
 from followcast.llm.neighbours import nearest_neighbours
 from followcast.llm.packing import Bins, pack_documents
-from followcast.llm.sharding import hilbert_index, shard_documents
+from followcast.llm.sharding import hilbert_index, read_shards, shard_documents, write_shards
 from followcast.llm.substrings import remove_repeated_passages
 from followcast.llm.words import text_slices
 
@@ -182,6 +184,22 @@ def test_shards_follow_the_curve(spark, texts):
         assert (r.size, r.text_crc32) == (len(data) + 8, zlib.crc32(data))
 
 
+@pytest.mark.parametrize("size", [sharding.FILE_BYTES, 5_000])
+def test_shards_hold_whole_documents(spark, texts, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(sharding, "FILE_BYTES", size)
+    docs = frame(spark, texts + ["repeated"] * 40).withColumn("doc_id", F.expr("if(text = 'repeated', 7, doc_id)"))
+    write_shards(docs, f"{tmp_path}/s", shards=7)
+    assert sorted(p.name for p in tmp_path.glob("s/shard=*")) == [f"shard={k}" for k in range(7)]
+    rows = read_shards(spark, f"{tmp_path}/s", docs.schema).collect()
+    assert Counter(tuple(r)[:-2] for r in rows) == Counter(map(tuple, docs.collect()))
+    slots = [sorted(r.slot for r in rows if r.shard == k) for k in range(7)]
+    assert all(s == list(range(len(s))) for s in slots) and max(map(len, slots)) - min(map(len, slots)) <= 1
+    # Copies lie side by side on the curve.
+    ordered = [r.text for r in sorted(rows, key=lambda r: (r.shard, r.slot))]
+    first = ordered.index("repeated")
+    assert ordered[first : first + 40] == ["repeated"] * 40
+
+
 def test_finds_nearest_vectors(spark):
     random_ = np.random.default_rng(3)
     values = random_.normal(size=(900, 6)).round(1).tolist()
