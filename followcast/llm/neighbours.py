@@ -32,10 +32,13 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class Nearest:
-    """The ``k`` nearest vectors found so far for each query, ties to the smaller id."""
+    """The ``k`` nearest ids found so far for each query, ties to the smaller id.
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        self.query_ids, self.queries = query_ids, queries
+    With ``repeats`` an id may be offered with several vectors, of which the nearest counts.
+    """
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, repeats: bool = False):
+        self.query_ids, self.queries, self.repeats = query_ids, queries, repeats
         self.score = np.full((len(queries), k), np.inf)
         self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
 
@@ -45,6 +48,11 @@ class Nearest:
         ids = np.where(np.isinf(scores), np.iinfo(np.int64).max, ids)
         ids = np.concatenate([self.ids[who], ids], axis=1)
         scores = np.concatenate([self.score[who], scores], axis=1)
+        if self.repeats:
+            order = np.lexsort((scores, ids), axis=-1)
+            ids, scores = np.take_along_axis(ids, order, axis=1), np.take_along_axis(scores, order, axis=1)
+            again = ids[:, 1:] == ids[:, :-1]
+            scores[:, 1:][again], ids[:, 1:][again] = np.inf, np.iinfo(np.int64).max
         best = np.lexsort((ids, scores), axis=-1)[:, : self.ids.shape[1]]
         self.ids[who] = np.take_along_axis(ids, best, axis=1)
         self.score[who] = np.take_along_axis(scores, best, axis=1)
@@ -71,11 +79,13 @@ def _search(ids: np.ndarray, vectors: np.ndarray, found: Nearest, who: np.ndarra
 
 
 def _only_reachable(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-    """Leave out copies of a vector that have more than ``k`` others with smaller ids: no result can hold them."""
+    """Leave out repeated rows, and copies of a vector that more than ``k`` smaller ids have: no result can hold them."""
     _, same = np.unique(vectors, axis=0, return_inverse=True)
     order = np.lexsort((ids, same))
     first = np.concatenate([[True], same[order][1:] != same[order][:-1]])
-    place = np.arange(len(ids)) - np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
+    new = first | np.concatenate([[True], ids[order][1:] != ids[order][:-1]])
+    order, first = order[new], first[new]
+    place = np.arange(len(order)) - np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))
     return order[place <= k]
 
 
@@ -124,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, fact
         if len(shard) and len(asked):
             ids, values = arrays(shard)
             keep = _only_reachable(ids, values, k)
-            found = Nearest(*arrays(asked), k)
+            found = Nearest(*arrays(asked), k, repeats=len(np.unique(ids[keep])) < len(keep))
             _search(ids[keep], values[keep], found, np.arange(len(asked)), factor)
             row, place = np.nonzero(np.isfinite(found.score))
             out = {"query_id": found.query_ids[row], "vec_id": found.ids[row, place], "score": found.score[row, place]}

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from followcast.llm import decontaminate, encode, huffman, neardup, sharding
+from followcast.llm import decontaminate, encode, huffman, neardup, neighbours, sharding
 from followcast.llm.components import connected_components
 from followcast.llm.encode import TextEncoder, encode_texts, tokenizer_file
 from followcast.llm.neighbours import nearest_neighbours
@@ -214,6 +214,23 @@ def test_finds_nearest_vectors(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
 
 
+@pytest.mark.parametrize("shard", [neighbours.SHARD, 300])
+def test_repeated_rows_leave_room_for_other_neighbours(spark, monkeypatch, shard):
+    monkeypatch.setattr(neighbours, "SHARD", shard)
+    points = np.random.default_rng(6).normal(size=(600, 4)).round(1)
+    points[50:90] = points[0]
+    # Every row stands there three times, and some ids have a second vector.
+    rows = [(k, p) for k, p in enumerate(points.tolist())] * 3 + [(k, points[k - 1].tolist()) for k in range(301, 600, 2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), k=10).collect()
+    for query in range(0, 600, 50):
+        apart = {}
+        for k, p in rows:
+            apart[k] = min(apart.get(k, np.inf), np.sqrt(((np.array(p) - points[query]) ** 2).sum()))
+        best = sorted((x, k) for k, x in apart.items() if k != query)[:10]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [k for _, k in best]
+
+
 def test_components(spark):
     rnd = random.Random(4)
     edges = [(rnd.randrange(200), rnd.randrange(200)) for _ in range(110)] + [(k, k + 1) for k in range(300, 330)]
