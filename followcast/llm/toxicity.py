@@ -6,13 +6,14 @@ automaton run over the trie finds a whole term within an edit or two. The automa
 made as words need them, so a word costs one table lookup per letter.
 
 Terms inside quotation marks count less, as reports of abuse are not abuse. One open insult is
-enough, so the two sums, exact and misspelled, count up to one; a logistic regression turns them
-into a probability.
+enough, and many quoted ones are still a report, so of exact and of misspelled terms the strongest
+counts, not their sum; a logistic regression turns the two into a probability.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -32,8 +33,8 @@ SHORTEST, LONGEST = 4, 12
 #: Toxic texts that a term needs, as a number and a share, and how many times more of them than of
 #: other texts hold it.
 SUPPORT, SHARE, RATIO = 5, 0.01, 20
-#: What a term counts in quotation marks, and how far those may be in characters.
-QUOTED, WINDOW = 0.25, 80
+#: What a term counts in quotation marks, and how far apart those may be in characters.
+QUOTED, WINDOW = 0.25, 160
 REMEMBERED = 400_000
 #: Weights of exact and misspelled terms and the base, before any text is seen.
 USUAL = np.array([6.0, 5.0, -3.0])
@@ -42,6 +43,22 @@ _WORD = re.compile(r"[^\W_]+")
 _QUOTE = re.compile("[\"\N{LEFT DOUBLE QUOTATION MARK}\N{RIGHT DOUBLE QUOTATION MARK}\N{DOUBLE LOW-9 QUOTATION MARK}«»]")
 
 
+def _quotations(text: str) -> tuple[list[int], list[int]]:
+    """Where quotations begin and end. A mark that can only begin or only end one does not pair wrongly."""
+    begins, ends, begin = [], [], None
+    for mark in _QUOTE.finditer(text):
+        at = mark.start()
+        after_space = at == 0 or text[at - 1].isspace()
+        before_word = text[at + 1 : at + 2].isalnum()
+        if begin is not None and at - begin <= WINDOW and not (after_space and before_word):
+            begins.append(begin)
+            ends.append(at)
+            begin = None
+        else:
+            begin = at if after_space or before_word else None
+    return begins, ends
+
+
 class Lexicon:
     """Terms in a trie, matched as beginnings of words or, slightly misspelled, as whole words."""
 
@@ -117,16 +134,17 @@ class Lexicon:
         return out
 
     def strengths(self, text: str) -> tuple[float, float]:
-        """Sums over exact and over misspelled terms, each counted less inside quotation marks."""
+        """The strongest exact and the strongest misspelled term: 1, or less if all are inside quotation marks."""
         text = text.lower()
         hits = {word: kind for word in set(_WORD.findall(text)) if (kind := self.kind(word))}
-        sums = [0.0, 0.0]
+        begins, ends = _quotations(text) if hits else ([], [])
+        most = [0.0, 0.0]
         for found in _WORD.finditer(text) if hits else ():
-            if kind := hits.get(found[0]):
-                before = _QUOTE.findall(text, max(0, found.start() - WINDOW), found.start())
-                after = _QUOTE.search(text, found.end(), found.end() + WINDOW)
-                sums[kind - 1] += QUOTED if len(before) % 2 and after else 1.0
-        return sums[0], sums[1]
+            if (kind := hits.get(found[0])) and most[kind - 1] < 1:
+                last = bisect(begins, found.start()) - 1
+                quoted = last >= 0 and found.start() < ends[last]
+                most[kind - 1] = max(most[kind - 1], QUOTED if quoted else 1.0)
+        return most[0], most[1]
 
 
 def _beginnings(text: str) -> set[str]:
@@ -182,7 +200,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
 
 
 def _strengths(docs: DataFrame, lexicon: Lexicon, column: str) -> DataFrame:
-    """``column``, and the sums over exact and misspelled terms of each text; null counts as empty."""
+    """``column``, and the strongest exact and misspelled term of each text; null counts as empty."""
     sent = docs.sparkSession.sparkContext.broadcast((sorted(lexicon.stems), _whole_terms(lexicon)))
 
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +249,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[Lexicon, np.ndarra
     if not lexicon.stems:
         return lexicon, USUAL
     values = np.array(sorted(tuple(r) for r in seen), dtype=np.float64)
-    return lexicon, _logistic(np.minimum(values[:, 1:], 1), values[:, 0])
+    return lexicon, _logistic(values[:, 1:], values[:, 0])
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> DataFrame:
@@ -241,8 +259,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> Da
     """
     docs = ids_and_texts(docs)
     exact, misspelled, base = (float(x) for x in weights)
-    once = F.lit(1.0)
-    logit = exact * F.least("exact", once) + misspelled * F.least("misspelled", once) + base
+    logit = exact * F.col("exact") + misspelled * F.col("misspelled") + base
     return _strengths(docs, lexicon, "doc_id").select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
 
 

@@ -58,6 +58,16 @@ def test_misspelled_and_quoted_terms():
     assert lexicon.strengths('They said "idiot" to me.') == (toxicity.QUOTED, 0.0)
 
 
+def test_reports_with_many_quoted_terms_are_not_toxic(spark):
+    # Mild insults and reports of them, made up for the test.
+    lexicon = toxicity.Lexicon(["idiot", "numbskull"], ["idiot", "numbskull"])
+    report = 'One wrote "you idiot" and another "what a numbskull" before the chat was closed. ' * 40
+    assert lexicon.strengths(report) == (toxicity.QUOTED, 0.0)
+    docs = spark.createDataFrame([(1, report), (2, report + "You idiot!")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, lexicon, toxicity.USUAL).collect()}
+    assert scores[1] < 0.5 < scores[2]
+
+
 def test_stages_keep_clean_documents(spark, sf001):
     stages = [("toxicity", without_toxic), ("near_duplicates", without_near_duplicates)]
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
