@@ -1,7 +1,7 @@
 """Toxicity from a learned lexicon, with misspellings and quotations told apart.
 
-The lexicon is learned from labelled texts: beginnings of words that are common in toxic texts and
-rare in others. It is kept as a trie. A word counts if it begins with a term, or if a Levenshtein
+The lexicon is learned from labelled texts: beginnings of words, and whole short words, that stand in
+toxic texts far more often than in others, and too often for chance. It is kept as a trie. A word counts if it begins with a term, or if a Levenshtein
 automaton run over the trie finds a whole term within an edit or two. The automaton's states are
 made as words need them, so a word costs one table lookup per letter.
 
@@ -27,12 +27,13 @@ from followcast.plans.common import table_path
 
 #: Labelled documents that the lexicon and the weights are learned from at most.
 SAMPLE_ROWS = 20_000
-#: Beginnings of toxic texts' words that are tried as terms at most, the most frequent first.
-TRIED = 50_000
+#: Letters of a beginning; shorter words are terms as a whole.
 SHORTEST, LONGEST = 4, 12
-#: Toxic texts that a term needs, as a number and a share, and how many times more of them than of
-#: other texts hold it.
-SUPPORT, SHARE, RATIO = 5, 0.01, 20
+#: Toxic texts that a term needs, how many times more of them than of other texts hold it, and the
+#: chance, as -ln, that a word without a leaning is spread so: one in 9 million, as so many are tried.
+SUPPORT, RATIO, SURE = 5, 20, 16
+#: Beginnings that a task counts before it passes the counts on.
+COUNTED = 500_000
 #: What a term counts in quotation marks, and how far apart those may be in characters.
 QUOTED, WINDOW = 0.25, 160
 REMEMBERED = 400_000
@@ -63,7 +64,7 @@ class Lexicon:
     """Terms in a trie, matched as beginnings of words or, slightly misspelled, as whole words."""
 
     def __init__(self, stems: list[str], words: list[str]):
-        self.stems = frozenset(stems)
+        self.stems, self.words = frozenset(stems), frozenset(words)
         self.sizes = sorted({len(x) for x in stems})
         self.children: list[dict[str, int]] = [{}]
         #: Edits that the term ending at a node allows; none where no term ends.
@@ -117,12 +118,12 @@ class Lexicon:
         return found
 
     def kind(self, word: str) -> int:
-        """1 for a word that begins with a term, 2 for a misspelled term, else 0."""
+        """1 for a word that is a term or begins with one, 2 for a misspelled term, else 0."""
         if word in self.known:
             return self.known[word]
         if len(self.known) > REMEMBERED or len(self.next) > REMEMBERED // 4:
             self._reset()
-        out = int(any(word[:size] in self.stems for size in self.sizes))
+        out = int(word in self.words or any(word[:size] in self.stems for size in self.sizes))
         if not out and len(word) <= 2 * LONGEST:
             state = self.start
             for letter in word:
@@ -148,25 +149,34 @@ class Lexicon:
 
 
 def _beginnings(text: str) -> set[str]:
-    words = {x[: LONGEST + 1] for x in _WORD.findall(text.lower()) if len(x) >= SHORTEST}
+    """Beginnings of a text's words, and its whole words with ``$`` at the end."""
+    words = {x[: LONGEST + 1] for x in _WORD.findall(text.lower())}
     whole = {x + "$" for x in words if len(x) <= LONGEST}
     return whole | {x[:size] for x in words for size in range(SHORTEST, min(len(x), LONGEST) + 1)}
 
 
-def _texts_with(texts: DataFrame, wanted: frozenset | None) -> DataFrame:
-    """In how many texts each beginning of a word stands (``$`` ends a whole word)."""
+def _texts_with(sample: DataFrame) -> DataFrame:
+    """In how many toxic and other texts each beginning of a word stands."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
+        totals: tuple[Counter, Counter] = (Counter(), Counter())
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for label, total in enumerate(totals):
+                columns = [pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([label] * len(total), pa.int32())], ["term", "n", "label"])
+                total.clear()
+
         for batch in batches:
-            for text in batch.column("text"):
-                found = _beginnings(text.as_py())
-                total.update(found if wanted is None else found & wanted)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["term", "n"]
-        )
+            for text, label in zip(batch.column("text"), batch.column("label").to_pylist(), strict=True):
+                totals[label].update(_beginnings(text.as_py()))
+                if len(totals[label]) > COUNTED:
+                    yield from counted()
+        yield from counted()
 
-    return texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    found = sample.select("text", "label").mapInArrow(count, "term string, n long, label int")
+    of = lambda label: F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
+    return found.groupBy("term").agg(of(1).alias("toxic"), of(0).alias("other"))
 
 
 def _one_of_copies(sample: DataFrame) -> DataFrame:
@@ -183,10 +193,13 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     sizes = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return Lexicon([], [])
-    common = _texts_with(sample.where("label = 1"), None).where(F.col("n") >= max(SUPPORT, SHARE * sizes[1]))
-    toxic = {r["term"]: r["n"] for r in common.orderBy(F.desc("n"), "term").limit(TRIED).collect()}
-    other = {r["term"]: r["n"] for r in _texts_with(sample.where("label = 0"), frozenset(toxic)).collect()}
-    marked = {x: n for x, n in toxic.items() if n / sizes[1] >= RATIO * (other.get(x, 0) + 0.5) / sizes[0]}
+    toxic, other, both = F.col("toxic"), F.col("other"), F.col("toxic") + F.col("other")
+    often = toxic / sizes[1] >= RATIO * (other + 0.5) / sizes[0]
+    # Chernoff's bound on the chance that of all texts with a word so many are toxic.
+    share = sizes[1] / (sizes[0] + sizes[1])
+    leaning = toxic * F.log(toxic / both / share) + F.when(other > 0, other * F.log(other / both / (1 - share))).otherwise(0)
+    found = _texts_with(sample).where((toxic >= SUPPORT) & often & (leaning >= SURE))
+    marked = {r["term"]: r["toxic"] for r in found.collect()}
     words = [x[:-1] for x in marked if x.endswith("$")]
     # The longest beginning that most words of a kind share, and of those one where some contain others.
     longer: Counter = Counter()
@@ -195,13 +208,13 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
             longer[x[:-1]] = max(longer[x[:-1]], n)
     ends = {x for x, n in marked.items() if not x.endswith("$") and longer[x] < 0.9 * n}
     stems = [x for x in ends if not any(x[:size] in ends for size in range(SHORTEST, len(x)))]
-    whole = [x for x in words if x in stems]
+    whole = [x for x in words if x in stems or len(x) < SHORTEST]
     return Lexicon(sorted(stems), sorted(whole))
 
 
 def _strengths(docs: DataFrame, lexicon: Lexicon, column: str) -> DataFrame:
     """``column``, and the strongest exact and misspelled term of each text; null counts as empty."""
-    sent = docs.sparkSession.sparkContext.broadcast((sorted(lexicon.stems), _whole_terms(lexicon)))
+    sent = docs.sparkSession.sparkContext.broadcast((sorted(lexicon.stems), sorted(lexicon.words)))
 
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(*sent.value)
@@ -214,16 +227,6 @@ def _strengths(docs: DataFrame, lexicon: Lexicon, column: str) -> DataFrame:
     return docs.select(column, "text").mapInArrow(look, f"{column} long, exact double, misspelled double")
 
 
-def _whole_terms(lexicon: Lexicon) -> list[str]:
-    out, todo = [], [(0, "")]
-    while todo:
-        node, word = todo.pop()
-        if lexicon.allowed[node] >= 0:
-            out.append(word)
-        todo += [(child, word + letter) for letter, child in lexicon.children[node].items()]
-    return sorted(out)
-
-
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last is the base.
 
@@ -246,7 +249,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[Lexicon, np.ndarra
     sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS)
     lexicon = learn_lexicon(sample)
     seen = _strengths(sample.withColumn("label", F.col("label").cast("long")), lexicon, "label").collect()
-    if not lexicon.stems:
+    if not lexicon.stems and not lexicon.words:
         return lexicon, USUAL
     values = np.array(sorted(tuple(r) for r in seen), dtype=np.float64)
     return lexicon, _logistic(values[:, 1:], values[:, 0])

@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy on the test tables, and on odd rows."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -68,6 +69,17 @@ def test_reports_with_many_quoted_terms_are_not_toxic(spark):
     assert scores[1] < 0.5 < scores[2]
 
 
+def test_learns_rare_and_short_terms(spark):
+    # Invented words; each of 121 terms stands in less than a hundredth of the toxic texts.
+    rnd = random.Random(3)
+    word = lambda: "".join(rnd.choices("abcdefgh", k=7))
+    usual, terms = [word() for _ in range(2000)], ["zog", *("z" + word() for _ in range(120))]
+    rows = [(k, " ".join([terms[k % 121]] * (k < 3000) + rnd.choices(usual, k=12)), int(k < 3000)) for k in range(9000)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert all(lexicon.kind(x) == 1 for x in terms) and lexicon.kind("zogging") == 0
+    assert not any(lexicon.kind(x) == 1 for x in usual)
+
+
 def test_stages_keep_clean_documents(spark, sf001):
     stages = [("toxicity", without_toxic), ("near_duplicates", without_near_duplicates)]
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
