@@ -48,20 +48,33 @@ def _after_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return found
 
 
-def _pieces(texts: Texts) -> Words:
-    """All of the texts, cut where no token can go on."""
+def _rows_with(texts: Texts, strings: list[bytes]) -> np.ndarray:
+    """Rows that hold any of the strings."""
+    data, at = texts.data.tobytes(), []
+    for string in strings:
+        found = data.find(string)
+        while found >= 0:
+            at.append(found)
+            found = data.find(string, found + 1)
+    return np.unique(np.searchsorted(texts.offsets, np.array(at, dtype=np.int64), side="right") - 1)
+
+
+def _pieces(texts: Texts, whole: np.ndarray) -> Words:
+    """All of the texts, cut where no token can go on; the rows in ``whole`` are not cut."""
     data, space = texts.data, ~NON_SPACE[texts.data]
     cut = np.zeros(len(data), dtype=bool)
     cut[1:] = _PUNCTUATION[data[1:]] & _ALNUM[data[:-1]]
     begins = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     cut[begins[~_after_space(data, begins)]] = True
+    for row in whole:
+        cut[texts.offsets[row] : texts.offsets[row + 1]] = False
     cut[texts.offsets[texts.offsets < len(data)]] = True
     start = np.flatnonzero(cut)
     first = np.searchsorted(start, texts.offsets)
     return Words(np.repeat(np.arange(len(texts)), np.diff(first)), first, start, np.append(start[1:], len(data)), data)
 
 
-def _spans(values: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+def spans(values: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
     """``size`` values from each position ``at`` on, one span after another."""
     before = np.cumsum(size) - size
     return values[np.repeat(at - before, size) + np.arange(size.sum())]
@@ -70,14 +83,18 @@ def _spans(values: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes texts as :meth:`Tokenizer.encode` would without special tokens, and ends each with ``end_id``.
 
-    Strings of special tokens in a text count as ordinary text. Pieces are told apart by 64-bit
-    hashes of their bytes. A new piece takes the place of an older one whose hash begins alike.
+    The string of a special token in a text becomes that token, as the library has it by default, or
+    counts as ordinary text with ``special_as_text``. Pieces are told apart by 64-bit hashes of their
+    bytes. A new piece takes the place of an older one whose hash begins alike.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        #: Strings that are found before a text is split, so texts with them are not cut.
+        self.special = [x.content.encode() for x in added if not (special_as_text and x.special)]
         self.dtype = id_type(max(self.tokenizer.get_vocab_size(), end_id + 1))
         self.end_id = end_id
         #: Bytes of text behind each id, where ids cover all of a text unchanged.
@@ -97,7 +114,7 @@ class TextEncoder:
         """Each text's ids as one binary value of fixed-width little-endian numbers."""
         if len(self.ids) > REMEMBERED:
             self._forget()
-        pieces = _pieces(texts)
+        pieces = _pieces(texts, _rows_with(texts, self.special))
         hashes = pieces.hashes()
         found = self.known[hashes >> np.uint64(64 - PLACES)]
         new = np.flatnonzero(found["hash"] != hashes)
@@ -112,7 +129,7 @@ class TextEncoder:
         at = np.insert(found["at"].astype(np.int64), pieces.first[1:], 0)
         size = np.insert(found["size"].astype(np.int64), pieces.first[1:], 1)
         ends = np.cumsum(size)[pieces.first[1:] + np.arange(len(texts))]
-        return packed(_spans(self.ids, at, size), np.diff(ends, prepend=0))
+        return packed(spans(self.ids, at, size), np.diff(ends, prepend=0))
 
     def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode pieces, and return where their ids are held and how many they are."""
@@ -122,7 +139,7 @@ class TextEncoder:
         follow = ~NON_SPACE[data[start]] & ~_after_space(data, end)
         which = np.flatnonzero(follow)
         if len(which):
-            joined = _spans(data, start[which], (end - start)[which])
+            joined = spans(data, start[which], (end - start)[which])
             ids, last = self._encode_joined(joined, np.cumsum((end - start)[which]))
             size[which] = np.diff(last, prepend=0)
             at[which] = held + last - size[which]
@@ -150,9 +167,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str, end_id: int) -> TextEncoder:
+def worker_encoder(definition: str, end_id: int, special_as_text: bool = False) -> TextEncoder:
     """The encoder of this Python worker, which later tasks go on using."""
-    return TextEncoder(definition, end_id)
+    return TextEncoder(definition, end_id, special_as_text)
 
 
 def id_type(vocabulary: int) -> str:
@@ -160,16 +177,19 @@ def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
-def encode_texts(docs: DataFrame, definition: str, end_id: int) -> tuple[DataFrame, str]:
+def encode_texts(
+    docs: DataFrame, definition: str, end_id: int, special_as_text: bool = False
+) -> tuple[DataFrame, str]:
     """``doc_id`` and ``ids`` of each row's whole text and ``end_id`` after it, and the type of the ids.
 
-    ``ids`` is binary: one fixed-width little-endian value per id. A null text counts as empty.
+    ``ids`` is binary: one fixed-width little-endian value per id. A null text counts as empty. The
+    string of a special token in a text becomes that token unless ``special_as_text``.
     """
     sent = docs.sparkSession.sparkContext.broadcast(definition)
     dtype = id_type(max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(sent.value, end_id)
+        encoder = worker_encoder(sent.value, end_id, special_as_text)
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 ids = batch.column("doc_id").slice(texts.row, len(texts))

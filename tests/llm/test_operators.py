@@ -108,10 +108,13 @@ def test_finds_benchmark_passages(spark, texts, monkeypatch, block):
         assert got[doc].item_ids == sorted(ids) and got[doc].n_words == len(words)
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encodes_as_the_tokenizer_does(name):
-    encoder, whole = TextEncoder(tokenizer_file(name), end_id=1), Tokenizer.from_str(tokenizer_file(name))
-    whole.encode_special_tokens = True
+def test_encodes_as_the_tokenizer_does(name, special_as_text):
+    encoder = TextEncoder(tokenizer_file(name), 1, *([True] if special_as_text else []))
+    whole = Tokenizer.from_str(tokenizer_file(name))
+    if special_as_text:
+        whole.encode_special_tokens = True
     rnd = random.Random(2)
     letters = [*"aB1!' \n\t\r,", "\x1c", "\x85", "\xa0", "\u3000", "\u2019", "é", "中", "'s", "<|endoftext|>", "İ", "\u0338"]
     texts = ["".join(rnd.choices(letters, k=rnd.randint(0, 14))) for _ in range(5000)] + ["ab " * 700_000]
