@@ -55,12 +55,15 @@ def _steps(names: str) -> Iterator[tuple[str, int, int, int]]:
             before |= 1 << k
 
 
-def audit_filters(rows: DataFrame, filters: dict[str, Column], marks: dict[str, Column], part: str) -> DataFrame:
+def audit_filters(
+    rows: DataFrame, filters: dict[str, Column], marks: dict[str, Column], part: str, count: Column | None = None
+) -> DataFrame:
     """One row per value of ``part``, order of the filters and step, with what the step does.
 
     ``filters`` maps one-letter names to conditions that hold for rows a filter removes; a null
     condition removes nothing. ``marks`` maps names to conditions of rows whose loss is counted
-    apart. All orders are listed, so six filters are the most that make a readable report.
+    apart. Each row stands for ``count`` of them, by default one. All orders are listed, so six filters
+    are the most that make a readable report.
 
     Columns: ``part``, ``filter_order``, ``step``, ``kept`` after the step, ``removed`` in it,
     ``redundant`` (fails the filter but was removed earlier), ``unique_fails`` (fails this filter
@@ -69,8 +72,10 @@ def audit_filters(rows: DataFrame, filters: dict[str, Column], marks: dict[str,
     """
     spark, names = rows.sparkSession, "".join(filters)
     fails = sum((F.when(c, 1 << k).otherwise(0) for k, c in enumerate(filters.values())), F.lit(0))
-    counted = rows.select(F.col(part).alias("part"), fails.alias("fails"), *(c.alias(m) for m, c in marks.items()))
-    sets = counted.groupBy("part", "fails").agg(F.count("*").alias("n"), *(F.count_if(m).alias(m) for m in marks))
+    n = F.lit(1) if count is None else count
+    lost = [F.when(c, n).otherwise(0).alias(m) for m, c in marks.items()]
+    counted = rows.select(F.col(part).alias("part"), fails.alias("fails"), n.alias("n"), *lost)
+    sets = counted.groupBy("part", "fails").agg(*(F.sum(c).alias(c) for c in ("n", *marks)))
 
     edges = F.array(*(F.struct(*(F.lit(x).alias(n) for n, x in vars(e).items())) for e in lattice_edges(len(names))))
     passed, failed = F.col("fails").bitwiseAND(F.col("before")) == 0, F.col("fails").bitwiseAND(F.col("filter")) != 0
@@ -94,11 +99,24 @@ def audit_filters(rows: DataFrame, filters: dict[str, Column], marks: dict[str,
     )
 
 
-def _repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``repeated``: whether a row with a smaller id has the same ``digest``."""
-    first = docs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    docs = docs.join(first.where("copies > 1").drop("copies"), "digest", "left")
-    return docs.withColumn("repeated", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)))
+def _with_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` counted as ``rows`` without ids, with ``repeated``: whether a smaller id has the same ``digest``.
+
+    Copies of a text are counted before they meet, so that one with very many is no large group.
+    """
+    kind = [c for c in docs.columns if c != "doc_id"]
+    known = F.col("doc_id").isNotNull()
+    same = docs.groupBy(*docs.columns).agg(F.count("*").alias("rows")).groupBy(*kind, known.alias("known")).agg(
+        F.sum("rows").alias("rows"), F.min("doc_id").alias("first"), F.min_by("rows", "doc_id").alias("first_rows")
+    )
+    least = F.min("first").over(Window.partitionBy("digest"))
+    # Only the smallest id is no repeat, and rows without an id, which have no smaller one.
+    new = F.when(~F.col("known"), F.col("rows")).when(F.col("first") == least, F.col("first_rows")).otherwise(0)
+    split = F.array(
+        F.struct(F.lit(False).alias("repeated"), F.col("new").alias("rows")),
+        F.struct(F.lit(True).alias("repeated"), (F.col("rows") - F.col("new")).alias("rows")),
+    )
+    return same.withColumn("new", new).select(*kind, F.inline(split)).where("rows > 0")
 
 
 def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,27 +131,20 @@ def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "labels"))
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    # Texts stay in the scan: only their measures are shuffled.
-    measured = docs.select(
+    size, distinct = F.size(words).cast("long"), F.size(F.array_distinct(words)).cast("long")
+    # Texts stay in the scan: only what is found in them is shuffled.
+    found = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce("source", F.lit("")).alias("source"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
-        F.size(words).alias("words"),
-        F.size(F.array_distinct(words)).alias("distinct"),
-        F.regexp_count(text, F.lit("[A-Z]")).alias("capitals"),
-        F.length(text).alias("characters"),
+        (size < 50).alias("short"),
+        (100 * distinct < 65 * size).alias("repetitive"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 5 * F.length(text).cast("long")).alias("shouted"),
         text.rlike("[#$%&*|]").alias("marked"),
     )
     labelled = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
     )
-    filters = {
-        "A": F.col("words") < 50,
-        "B": 100 * F.col("distinct").cast("long") < 65 * F.col("words").cast("long"),
-        "C": 100 * F.col("capitals").cast("long") > 5 * F.col("characters").cast("long"),
-        "D": F.col("marked"),
-        "E": F.col("repeated"),
-    }
-    rows = _repeats(measured).join(labelled, "doc_id", "left")
-    marks = {"good": F.coalesce("good", F.lit(False)), "toxic": F.coalesce("toxic", F.lit(False))}
-    return audit_filters(rows, filters, marks, "source")
+    rows = _with_repeats(found.join(labelled, "doc_id", "left").fillna(False, ["good", "toxic"]))
+    filters = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "shouted", "marked", "repeated")), strict=True))
+    return audit_filters(rows, filters, {m: F.col(m) for m in ("good", "toxic")}, "source", F.col("rows"))
