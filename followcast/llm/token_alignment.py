@@ -2,7 +2,7 @@
 
 Both tokenizers encode a whole text. Where both have a token that begins with a space at the same byte,
 what stands before is tokenised independently, so the text falls into windows there, mostly one word
-each. Windows repeat a lot: a worker aligns each pair of id tuples once and looks the others up.
+each. Windows repeat a lot: a worker aligns each pair of id tuples once and looks the others up by it.
 Within a window, byte offsets where tokens of both sides end cut the ids into groups.
 
 A pair of ids is linked where it shares a group. Pairs are counted by documents over the corpus, and
@@ -18,11 +18,12 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,8 +34,15 @@ from followcast.llm.words import Texts, mix, packed, text_slices, unpacked
 from followcast.plans.common import table_path
 from followcast.sources.sinks import materialize, warehouse
 
-#: Windows a worker remembers at most, and pairs whose counts are sent to all tasks.
-REMEMBERED, FREQUENT = 1_000_000, 1_000_000
+#: Bits of a window's hash that choose its place in a worker's memory, and bytes of text held there at most.
+PLACES, REMEMBERED = 20, 48_000_000
+#: Pairs whose counts are sent to all tasks.
+FREQUENT = 1_000_000
+#: Bytes of text that are aligned at a time; a longer text stands alone.
+SLICE_BYTES = 1 << 20
+_LOW = (1 << 32) - 1
+#: A window's hash, number of groups, and where its pairs and its text lie.
+_WINDOW = [("hash", np.uint64), *((name, np.int64) for name in ("groups", "pair", "pairs", "at", "size"))]
 _ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, links binary"
 )
@@ -73,31 +81,32 @@ def _pieces(model: SentencePieceProcessor) -> Vocabulary:
 
 
 class Aligner:
-    """Aligns a byte-level tokenizer (A) with a sentencepiece model (B) on the same texts."""
+    """Aligns a byte-level tokenizer (A) with a sentencepiece model (B) on the same texts.
+
+    Windows are told apart by 64-bit hashes of their id tuples. A new one takes the place of an older one
+    whose hash begins alike.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.encoder = worker_encoder(byte_level, 0, special_as_text=True)
         self.model = SentencePieceProcessor(model_proto=pieces)
         self.a, self.b = _byte_level(self.encoder.tokenizer.get_vocab()), _pieces(self.model)
+        self.decimal = Vocabulary([b"%d," % k for k in range(max(len(self.a.size), len(self.b.size)))])
         self._forget()
 
     def _forget(self) -> None:
-        #: For each pair of id tuples, its number in the lists below.
-        self.known: dict[tuple[bytes, bytes], int] = {}
-        self.text: list[str] = []
-        self.groups: list[int] = []
-        self.pairs: list[np.ndarray] = []
-        self.links: list[np.ndarray] = []
+        self.known = np.zeros(1 << PLACES, dtype=_WINDOW)
+        self.pairs, self.links = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.text = np.zeros(0, dtype=np.uint8)
 
     def align(self, texts: Texts, plain: list[str]) -> pa.RecordBatch:
         """One row per text; ``texts`` have a space before what ``plain`` holds."""
-        if len(self.known) > REMEMBERED:
+        if len(self.text) > REMEMBERED:
             self._forget()
         size, ids_a = np.diff(texts.offsets), self.encoder.encode(texts)
-        n_a = np.diff(np.frombuffer(ids_a.buffers()[1], np.int32)[ids_a.offset :][: len(texts) + 1])
-        n_a = n_a.astype(np.int64) // np.dtype(self.encoder.dtype).itemsize
-        ids_a = np.delete(unpacked(ids_a, self.encoder.dtype), np.cumsum(n_a) - 1).astype(np.int64)
-        n_a -= 1
+        n_a = pc.binary_length(ids_a).to_numpy(zero_copy_only=False) // np.dtype(self.encoder.dtype).itemsize
+        # The encoder ends each text with an id of its own.
+        ids_a, n_a = np.delete(unpacked(ids_a, self.encoder.dtype), np.cumsum(n_a) - 1).astype(np.int64), n_a - 1
         found = self.model.encode(plain, num_threads=1)
         n_b = np.array([len(x) for x in found], dtype=np.int64)
         ids_b = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=n_b.sum())
@@ -115,70 +124,96 @@ class Aligner:
     def _rows(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
         at_a, at_b = (np.cumsum(s) - s for s in (self.a.size[a], self.b.size[b]))
         anchors = np.intersect1d(at_a[self.a.spaced[a]], at_b[self.b.spaced[b]], assume_unique=True)
-        which, window = self._windows(a, b, np.searchsorted(at_a, anchors), np.searchsorted(at_b, anchors))
+        found = self._windows(a, np.searchsorted(at_a, anchors), b, np.searchsorted(at_b, anchors))
         # Every text begins with a space, hence with a window.
-        first = np.searchsorted(anchors, np.cumsum(size) - size)
-        count = np.diff(np.append(first, len(anchors)))
+        first = np.searchsorted(anchors, np.append(0, np.cumsum(size)))
+        count = np.diff(first)
 
-        held = np.array([len(self.pairs[k]) for k in which], dtype=np.int64)
-        none = np.zeros(0, dtype=np.int64)
-        pairs, links = (np.concatenate([x[k] for k in which] or [none]) for x in (self.pairs, self.links))
-        values, pairs = np.unique(pairs, return_inverse=True)
-        begin = np.cumsum(held) - held
-        pairs, links = (spans(x, begin[window], held[window]) for x in (pairs, links))
-        per_row = _sums(held[window], count)
+        pairs, links = (spans(x, found["pair"], found["pairs"]) for x in (self.pairs, self.links))
+        per_row = _sums(found["pairs"], count)
         # A text's occurrences of a pair lie side by side once sorted by text and pair.
-        key = np.repeat(np.arange(len(size)), per_row) * max(1, len(values)) + pairs
+        values, pairs = np.unique(pairs, return_inverse=True)
+        key = np.repeat(np.arange(len(size)) * max(1, len(values)), per_row) + pairs
         order = np.argsort(key, kind="stable")
-        key, links = key[order], links[order]
+        key, sorted_links = key[order], links[order]
         start = np.flatnonzero(np.diff(key, prepend=-1))
         distinct = np.bincount(key[start] // max(1, len(values)), minlength=len(size))
-        text = [self.text[k] for k in which]
-        digests, low = [], 0
-        for high in np.cumsum(count).tolist():
-            joined = ";".join([text[k] for k in window[low:high].tolist()])
-            digests.append(hashlib.sha256(joined.encode()).hexdigest() if joined else "")
-            low = high
-        groups = np.array([self.groups[k] for k in which], dtype=np.int64)
-        total = np.add.reduceat(links, start) if len(start) else links
+        total = np.add.reduceat(sorted_links, start) if len(start) else links
         return pa.RecordBatch.from_pydict(
             {
                 "n_a": n_a,
                 "n_b": n_b,
-                "n_groups": _sums(groups[window], count),
+                "n_groups": _sums(found["groups"], count),
                 "n_links": _sums(links, per_row),
-                "groups_sha256": pa.array(digests, pa.string()),
+                "groups_sha256": pa.array([self._digest(found[i:j]) for i, j in pairwise(first.tolist())], pa.string()),
                 "pairs": packed(values[key[start] % max(1, len(values))], distinct),
                 "links": packed(total, distinct),
             }
         )
 
-    def _windows(self, a: np.ndarray, b: np.ndarray, from_a: np.ndarray, from_b: np.ndarray) -> tuple[list[int], np.ndarray]:
-        """Numbers of the distinct windows that begin at these ids, and for each window which of them it is."""
-        sides = [(a, from_a, np.append(from_a[1:], len(a))), (b, from_b, np.append(from_b[1:], len(b)))]
+    def _digest(self, windows: np.ndarray) -> str:
+        if not len(windows):
+            return ""
+        digest = hashlib.sha256()
+        for k in range(0, len(windows), 100_000):
+            part = windows[k : k + 100_000]
+            text = spans(self.text, part["at"], part["size"])
+            # The last group has nothing after it.
+            digest.update(text if k + 100_000 < len(windows) else text[:-1])
+        return digest.hexdigest()
+
+    def _windows(self, a: np.ndarray, from_a: np.ndarray, b: np.ndarray, from_b: np.ndarray) -> np.ndarray:
+        """What is known of the windows that begin at these ids; new ones are aligned, each once."""
+        sides = [(a, from_a, np.diff(from_a, append=len(a))), (b, from_b, np.diff(from_b, append=len(b)))]
         hashes = np.zeros(len(from_a), dtype=np.uint64)
-        for ids, low, high in sides:
-            place = np.arange(len(ids)) - np.repeat(low, high - low)
+        for ids, low, size in sides:
+            place = np.arange(len(ids)) - np.repeat(low, size)
             mixed = mix(ids.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32)))
             hashes = mix(hashes + (np.add.reduceat(mixed, low) if len(low) else hashes))
-        _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
-        cut = [(ids, low[one].tolist(), high[one].tolist()) for ids, low, high in sides]
-        return [self._window(*(ids[low[k] : high[k]] for ids, low, high in cut)) for k in range(len(one))], which
-
-    def _window(self, a: np.ndarray, b: np.ndarray) -> int:
-        key = (a.tobytes(), b.tobytes())
-        if key not in self.known:
-            self.known[key] = len(self.text)
-            ends_a, ends_b = np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b])
-            shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
-            cut_a, cut_b = np.searchsorted(ends_a, shared) + 1, np.searchsorted(ends_b, shared) + 1
-            groups = list(zip(np.split(a, cut_a[:-1]), np.split(b, cut_b[:-1]), strict=True))
-            self.text.append(";".join(f"{','.join(map(str, x.tolist()))}|{','.join(map(str, y.tolist()))}" for x, y in groups))
-            self.groups.append(len(groups))
-            pairs, links = zip(*(_linked(x, y) for x, y in groups), strict=True)
-            self.pairs.append(np.concatenate(pairs))
-            self.links.append(np.concatenate(links))
-        return self.known[key]
+        found = self.known[hashes >> np.uint64(64 - PLACES)]
+        new = np.flatnonzero(found["hash"] != hashes)
+        if len(new):
+            values, one, same = np.unique(hashes[new], return_index=True, return_inverse=True)
+            one = new[one]
+            learned = self._learn(*chain.from_iterable((spans(ids, low[one], size[one]), size[one]) for ids, low, size in sides))
+            learned["hash"] = values
+            found[new] = learned[same]
+            self.known[values >> np.uint64(64 - PLACES)] = learned
+        return found
+
+    def _learn(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+        """Align windows of ``n_a`` and ``n_b`` ids each, and keep their pairs and their text."""
+        ends_a, ends_b = np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b])
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        out = np.zeros(len(n_a), dtype=_WINDOW)
+        out["groups"] = np.diff(np.searchsorted(shared, ends_a[np.cumsum(n_a) - 1]) + 1, prepend=0)
+
+        # Each distinct A id of a group with each distinct B id of it, and how many occurrences that links.
+        (key_a, times_a), (key_b, times_b) = (
+            np.unique((group << 32) + ids, return_counts=True) for group, ids in ((group_a, a), (group_b, b))
+        )
+        of_a, many_a, many_b = key_a >> 32, np.bincount(key_a >> 32), np.bincount(key_b >> 32)
+        left = np.repeat(np.arange(len(key_a)), many_b[of_a])
+        right = spans(np.arange(len(key_b)), (np.cumsum(many_b) - many_b)[of_a], many_b[of_a])
+        out["pairs"] = _sums(many_a * many_b, out["groups"])
+        out["pair"] = len(self.pairs) + np.cumsum(out["pairs"]) - out["pairs"]
+        self.pairs = np.append(self.pairs, ((key_a[left] & _LOW) << 32) + (key_b[right] & _LOW))
+        self.links = np.append(self.links, times_a[left] * times_b[right])
+
+        # The text lists a group's A ids, then its B ids.
+        ids, end = np.zeros(len(a) + len(b), dtype=np.int64), np.full(len(a) + len(b), ord(","), dtype=np.uint8)
+        place_a = np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]
+        place_b = np.arange(len(b)) + np.cumsum(in_a)[group_b]
+        ids[place_a], ids[place_b] = a, b
+        end[place_a[np.cumsum(in_a) - 1]], end[place_b[np.cumsum(in_b) - 1]] = ord("|"), ord(";")
+        text = self.decimal.text(ids).copy()
+        text[np.cumsum(self.decimal.size[ids]) - 1] = end
+        out["size"] = _sums(self.decimal.size[ids], n_a + n_b)
+        out["at"] = len(self.text) + np.cumsum(out["size"]) - out["size"]
+        self.text = np.append(self.text, text)
+        return out
 
 
 def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -188,14 +223,6 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - counts]
 
 
-def _linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of a group's ids as one number each, and how many occurrences they link."""
-    if len(a) == len(b) == 1:
-        return (a << 32) + b, np.ones(1, dtype=np.int64)
-    (a, n_a), (b, n_b) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
-    return ((a[:, None] << 32) + b).ravel(), np.outer(n_a, n_b).ravel()
-
-
 @lru_cache(maxsize=1)
 def _aligner(byte_level: str, pieces: bytes) -> Aligner:
     """The aligner of this Python worker, which later tasks go on using."""
@@ -259,7 +286,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFra
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*sent.value)
         for batch in batches:
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), SLICE_BYTES):
                 ids, own = (batch.column(c).slice(texts.row, len(texts)) for c in ("doc_id", "text"))
                 found = aligner.align(texts, [(x or " ")[1:] for x in own.to_pylist()])
                 yield pa.RecordBatch.from_arrays([ids, *found.columns], ["doc_id", *found.schema.names])

@@ -79,6 +79,7 @@ def count_tokens(
     texts = ids_and_texts(docs).select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.unhex(F.sha2(content, 256)).alias("digest"), content.alias("text")
     )
+    key = F.coalesce("doc_id", F.lit(-1))
     sent, pieces = spark.sparkContext.broadcast(definition), tokenizer.endswith(".model")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +89,11 @@ def count_tokens(
             numbers = pa.array(np.concatenate(numbers) if numbers else [], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), numbers], ["digest", "n_tokens"])
 
-    missing = texts.select("digest", "text").join(known, "digest", "left_anti").dropDuplicates(["digest"])
+    # One row stands for each missing content. It is found by id as well as digest, so that very many
+    # copies of a text don't meet in one task; where all contents are known, no text is moved.
+    chosen = texts.groupBy("digest").agg(F.min(key).alias("key")).join(known, "digest", "left_anti")
+    missing = texts.select("digest", key.alias("key"), "text").join(chosen, ["digest", "key"], "left_semi")
+    missing = missing.dropDuplicates(["digest", "key"]).select("digest", "text")
     missing.mapInArrow(count, _COUNTS).write.mode("append").parquet(table)
     stored = spark.read.schema(_COUNTS).parquet(table).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return texts.drop("text").join(stored, "digest").select("doc_id", "n_bytes", "n_tokens")
