@@ -104,7 +104,7 @@ class Aligner:
         if len(self.text) > REMEMBERED:
             self._forget()
         size, ids_a = np.diff(texts.offsets), self.encoder.encode(texts)
-        n_a = pc.binary_length(ids_a).to_numpy(zero_copy_only=False) // np.dtype(self.encoder.dtype).itemsize
+        n_a = pc.binary_length(ids_a).cast(pa.int64()).to_numpy() // np.dtype(self.encoder.dtype).itemsize
         # The encoder ends each text with an id of its own.
         ids_a, n_a = np.delete(unpacked(ids_a, self.encoder.dtype), np.cumsum(n_a) - 1).astype(np.int64), n_a - 1
         found = self.model.encode(plain, num_threads=1)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,7 +25,7 @@ from followcast.llm.encode import worker_encoder
 from followcast.llm.samples import ids_and_texts
 from followcast.llm.words import text_slices
 from followcast.plans.common import table_path
-from followcast.sources.sinks import path_exists, warehouse
+from followcast.sources.sinks import materialize, path_exists, warehouse
 
 _COUNTS = "digest binary, n_tokens long"
 #: Changes when the way of counting does, so that older counts are not used.
@@ -46,9 +47,9 @@ def _counter(definition: bytes, pieces: bool) -> Callable[[pa.Array], Iterator[n
 
     def count(column: pa.Array) -> Iterator[np.ndarray]:
         for texts in text_slices(column):
-            size = pc.binary_length(encoder.encode(texts)).to_numpy(zero_copy_only=False)
+            size = pc.binary_length(encoder.encode(texts)).cast(pa.int64()).to_numpy()
             # The encoder ends each text with an id of its own.
-            yield size.astype(np.int64) // np.dtype(encoder.dtype).itemsize - 1
+            yield size // np.dtype(encoder.dtype).itemsize - 1
 
     return count
 
@@ -92,6 +93,7 @@ def count_tokens(
     # One row stands for each missing content. It is found by id as well as digest, so that very many
     # copies of a text don't meet in one task; where all contents are known, no text is moved.
     chosen = texts.groupBy("digest").agg(F.min(key).alias("key")).join(known, "digest", "left_anti")
+    chosen = materialize(chosen, f"{cache}/missing-{uuid.uuid4().hex}")
     missing = texts.select("digest", key.alias("key"), "text").join(chosen, ["digest", "key"], "left_semi")
     missing = missing.dropDuplicates(["digest", "key"]).select("digest", "text")
     missing.mapInArrow(count, _COUNTS).write.mode("append").parquet(table)

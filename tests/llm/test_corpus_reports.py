@@ -38,14 +38,14 @@ def model_path():
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
-def test_counts_each_content_once(spark, texts, tmp_path, monkeypatch, name):
+def test_counts_each_content_once(spark, texts, tmp_path, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     if name.endswith(".json"):
         size = lambda t, model=Tokenizer.from_file(path): len(model.encode(t, add_special_tokens=False).ids)
     else:
         size = lambda t, model=SentencePieceProcessor(model_file=path): len(model.encode(t))
     docs = frame(spark, [*enumerate_rows(texts), (None, "no id", None, None), (3, "same id", None, None)])
-    stored = lambda: sum(f.endswith(".parquet") and spark.read.parquet(f"{d}/{f}").count() for d, _, fs in os.walk(tmp_path) for f in fs)
+    stored = lambda: sum(spark.read.parquet(str(p)).count() for p in tmp_path.glob("*") if not p.name.startswith("missing"))
     for half in (docs.where("doc_id % 2 = 0"), docs, docs):
         got = token_counts.count_tokens(half, path, str(tmp_path)).collect()
         want = half.select("doc_id", "text").collect()
@@ -64,7 +64,7 @@ def test_counts_may_treat_contents_as_equal(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     got = token_counts.count_tokens(docs, path, str(tmp_path), normalised=F.lower).collect()
     assert {(r.n_bytes, r.n_tokens) for r in got} == {(7, 2)}
-    (table,) = tmp_path.glob("*")
+    (table,) = (p for p in tmp_path.glob("*") if not p.name.startswith("missing"))
     assert spark.read.parquet(str(table)).count() == 1
 
 
