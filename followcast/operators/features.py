@@ -103,6 +103,17 @@ def creator_snapshots(
     return merged.join(factors, "creator_id", "left").select(*CREATOR_SNAPSHOT_COLS)
 
 
+def with_rates(snapshots: DataFrame, lagged_rates: DataFrame) -> DataFrame:
+    """Stored creator snapshots with the given rates instead of theirs.
+
+    A creator that was there for its rates alone goes if it has none now, and new ones come in.
+    """
+    other = F.coalesce("follower_count", "post_count").isNotNull() | F.col("creator_vector").isNotNull()
+    kept = snapshots.where(other | F.col("card_rate").isNull()).drop(*RATE_FEATURES)
+    days = snapshots.select("dt").distinct()
+    return kept.join(lagged_rates.join(days, "dt", "left_semi"), ["dt", "creator_id"], "full").select(*CREATOR_SNAPSHOT_COLS)
+
+
 def user_snapshots(user_factors: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """User snapshots ``dt, user_id, user_vector`` for every day ``first..last``."""
     return user_factors.select(F.explode(_days(first, last)).alias("dt"), "user_id", "user_vector")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from followcast.sources.actions import read_actions
-from followcast.sources.sinks import DATASET_CONF, dataset_key, files_token, warehouse
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from followcast.config import FOLLOW_ACTION, IMPRESS_ACTION
+from followcast.sources.actions import PROPS_FIELDS, day_contents, day_files, read_actions
+from followcast.sources.sinks import DATASET_CONF, built_days, dataset_key, note_days, warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,13 +30,35 @@ class Inputs:
         """The action log, schema-checked against the declared log schema."""
         return read_actions(self.spark, table_path(self.data_dir, "user_actions"))
 
-    def actions_token(self) -> str:
-        """Changes when files of the action log change."""
-        return self.token("user_actions")
-
-    def token(self, *tables: str) -> str:
-        """Changes when files of any of ``tables`` change."""
-        return "-".join(files_token(self.spark, table_path(self.data_dir, name)) for name in tables)
+    def action_days(self, first: dt.date | None = None, last: dt.date | None = None) -> dict[dt.date, str]:
+        """What each log day of ``first..last`` holds, as a text that changes with its impressions and follows."""
+        read = [F.col("props")[name] for name in PROPS_FIELDS if name != "ref"]
+        rows = F.col("action").isin(IMPRESS_ACTION, FOLLOW_ACTION)
+        return self._days("user_actions", self.actions(), rows, ["user_id", "action", "log_time", *read], first, last)
+
+    def unfollow_days(self, last: dt.date) -> dict[dt.date, str]:
+        """What each day of the unfollow log up to ``last`` holds, as a text that changes with it."""
+        return self._days("unfollow_log", self.unfollows(), F.lit(True), ["user_id", "creator_id", "log_time"], None, last)
+
+    def _days(
+        self, name: str, log: DataFrame, rows: Column, columns: list, first: dt.date | None, last: dt.date | None
+    ) -> dict[dt.date, str]:
+        """Day contents, kept beside the outputs: only days whose files have changed are read again."""
+        if first is not None:
+            log = log.where(F.col("dt") >= F.lit(first))
+        if last is not None:
+            log = log.where(F.col("dt") <= F.lit(last))
+        root = Outputs(self.spark, self.data_dir).path("log_days", name)
+        # One row per day.
+        files = {r.dt: r.files for r in day_files(log).collect() if r.dt is not None}
+        known = {d: b.token.split("/") for d, b in built_days(self.spark, root).items()}
+        new = [d for d in files if known.get(d, [None])[0] != files[d]]
+        if new:
+            found = day_contents(log.where(F.col("dt").isin([F.lit(d) for d in new]) & rows), columns)
+            content = {r.dt: r.content for r in found.collect()}
+            known |= {d: [files[d], content.get(d, "none")] for d in new}
+            note_days(self.spark, root, {d: "/".join(known[d]) for d in new})
+        return {d: known[d][1] for d in files}
 
     def unfollows(self) -> DataFrame:
         return self.table("unfollow_log")

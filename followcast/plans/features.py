@@ -23,23 +23,23 @@ from followcast.operators import features as fx
 from followcast.operators import rates as rt
 from followcast.plans.common import Inputs, Outputs
 from followcast.plans.stats import (
-    DAILY_STATS_COLS,
-    DAILY_STATS_SCHEMA,
     TAGGED_ACTIONS_SQL,
     build_daily_stats,
-    ensure_daily_stats,
-    build_follow_rates_from_store,
+    build_follow_rates,
     build_stats_and_samples,
+    ensure_daily_stats,
+    on_days,
+    rates_token,
+    stored_daily_stats,
 )
-from followcast.sources.actions import MissingDays, days_between, require_days, window_days
+from followcast.sources.actions import days_between, require_days, window_days
 from followcast.sources.factors import keyed_factors, require_uniform_lengths
-from followcast.sources.sinks import built_days, materialize, path_exists, read_days, record_days, write_days
+from followcast.sources.sinks import built_days, digest, materialize, note_days, rebuild_days
 from followcast.sources.text import parse_follower_lines, parse_post_lines
 
 TRAINING_KEY = ["dt", "user_id", "creator_id"]
 TRAINING_COLS = [*TRAINING_KEY, "label", "add_rate", "card_rate", "follower_buckets", "post_buckets", "affinity"]
 POPULAR_TRAINING_COLS = TRAINING_COLS[:-1]
-TRAINING_INPUTS = ("user_actions", "follower_tsv", "post_json", "creator_factors", "user_factors")
 
 
 # ---------------------------------------------------------------- parsed exports
@@ -125,30 +125,35 @@ def factor_vector_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- snapshots
 
 
-def stored_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The stored daily follow stats, or None before any day has been written."""
-    root = Outputs(spark, data_dir).path("daily_follow_stats")
-    if not path_exists(spark, root):
-        return None
-    return read_days(spark, root, DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
-
-
 def build_creator_snapshots(
-    spark: SparkSession, data_dir: str, first: dt.date, last: dt.date, refresh_stats: bool = True
+    spark: SparkSession, data_dir: str, first: dt.date, last: dt.date, renew: bool = False
 ) -> DataFrame:
-    """Build, store (one ``dt`` partition per day) and return creator snapshots for ``first..last``.
+    """Creator snapshots for ``first..last``, stored one ``dt`` partition per day.
+
+    Absent days are built from the exports as they are now. A stored snapshot keeps what its exports said:
+    later ones don't change it, unless ``renew`` asks for it. Only when daily stats behind its rates have
+    been built anew, such as for a restated log day, are its rates taken from these.
 
     Rates of snapshot D are the seven-day rates ending D - 1, so the daily stats of
-    ``first - 7 .. last - 1`` must all be present; with ``refresh_stats`` missing or
-    outdated ones are built first, otherwise the stored ones are used. Stored snapshots whose
-    inputs have not changed since are only read.
+    ``first - 7 .. last - 1`` are needed; missing ones are built first.
     """
-    root = Outputs(spark, data_dir).path("creator_features")
-    token = Inputs(spark, data_dir).token("user_actions", "follower_tsv", "post_json", "creator_factors")
-    absent = sorted(set(days_between(first, last)) - built_days(spark, root, token))
+    root, days, eve = Outputs(spark, data_dir).path("creator_features"), days_between(first, last), dt.timedelta(days=1)
+    ensure_daily_stats(spark, data_dir, window_days(first - eve, RATE_WINDOW_DAYS)[0], last - eve)
+    built = built_days(spark, root)
+    tokens = {d: rates_token(spark, data_dir, d - eve) for d in days}
+    absent = {d: tokens[d] for d in days if renew or d not in built}
+    restated = {d: t for d, t in tokens.items() if d not in absent and t is not None and t != built[d].token}
     if absent:
-        write_days(_creator_snapshots(spark, data_dir, absent[0], absent[-1], refresh_stats), root, absent)
-        record_days(spark, root, token, absent)
+        posts_then = fx.recent_post_counts(posts(spark, data_dir), min(absent), max(absent))
+        followers_now = followers(spark, data_dir).select("creator_id", "follower_count")
+        rates = lagged_rates(spark, data_dir, min(absent), max(absent))
+        made = fx.creator_snapshots(followers_now, posts_then, rates, creator_factors(spark, data_dir), min(absent), max(absent))
+        rebuild_days(on_days(made, absent), root, absent)
+    if restated:
+        # Their partitions are replaced while they are read, hence the copy.
+        kept = materialize(on_days(spark.read.parquet(root), restated), Outputs(spark, data_dir).path("scratch", "kept_features"))
+        made = fx.with_rates(kept, lagged_rates(spark, data_dir, min(restated), max(restated)))
+        rebuild_days(on_days(made, restated), root, restated)
     return _stored_between(spark, root, first, last).select(*fx.CREATOR_SNAPSHOT_COLS)
 
 
@@ -156,50 +161,41 @@ def _stored_between(spark: SparkSession, root: str, first: dt.date, last: dt.dat
     return spark.read.parquet(root).where(F.col("dt").between(F.lit(first), F.lit(last)))
 
 
-def _creator_snapshots(
-    spark: SparkSession, data_dir: str, first: dt.date, last: dt.date, refresh_stats: bool
-) -> DataFrame:
-    stats_first, _ = window_days(first - dt.timedelta(days=1), RATE_WINDOW_DAYS)
-    stats_last = last - dt.timedelta(days=1)
-    if refresh_stats:
-        ensure_daily_stats(spark, data_dir, stats_first, stats_last)
-    stored = stored_daily_stats(spark, data_dir)
-    if stored is None:
-        raise MissingDays(f"daily follow stats: nothing stored for {stats_first}..{stats_last}")
-    require_days(stored, stats_first, stats_last, "daily follow stats")
-    lagged = rt.rolling_follow_rates(stored, first - dt.timedelta(days=1), stats_last).select(
-        F.date_add("end_day", 1).alias("dt"), "creator_id", *fx.RATE_FEATURES
-    )
-    return fx.creator_snapshots(
-        followers(spark, data_dir).select("creator_id", "follower_count"),
-        fx.recent_post_counts(posts(spark, data_dir), first, last),
-        lagged,
-        creator_factors(spark, data_dir),
-        first,
-        last,
-    )
+def lagged_rates(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The rate features of snapshots ``first..last``: seven-day rates that end the day before."""
+    ends = first - dt.timedelta(days=1), last - dt.timedelta(days=1)
+    stats_first, _ = window_days(ends[0], RATE_WINDOW_DAYS)
+    stored = ensure_daily_stats(spark, data_dir, stats_first, ends[1])
+    require_days(stored, stats_first, ends[1], "daily follow stats")
+    return rt.rolling_follow_rates(stored, *ends).select(F.date_add("end_day", 1).alias("dt"), "creator_id", *fx.RATE_FEATURES)
 
 
-def build_user_snapshots(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
-    """User snapshots for ``first..last``; days absent or older than the factor export are built first."""
-    root, token = Outputs(spark, data_dir).path("user_features"), Inputs(spark, data_dir).token("user_factors")
-    absent = sorted(set(days_between(first, last)) - built_days(spark, root, token))
+def build_user_snapshots(
+    spark: SparkSession, data_dir: str, first: dt.date, last: dt.date, renew: bool = False
+) -> DataFrame:
+    """User snapshots for ``first..last``; absent days, or all with ``renew``, are built first."""
+    root = Outputs(spark, data_dir).path("user_features")
+    built = {} if renew else built_days(spark, root)
+    absent = {d: "export" for d in days_between(first, last) if d not in built}
     if absent:
-        write_days(fx.user_snapshots(user_factors(spark, data_dir), absent[0], absent[-1]), root, absent)
-        record_days(spark, root, token, absent)
+        made = fx.user_snapshots(user_factors(spark, data_dir), min(absent), max(absent))
+        rebuild_days(on_days(made, absent), root, absent)
     return _stored_between(spark, root, first, last).select("dt", "user_id", "user_vector")
 
 
-def creator_feature_snapshot(spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULTS.today) -> DataFrame:
+def creator_feature_snapshot(
+    spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULTS.today, renew: bool = False
+) -> DataFrame:
     """The creator snapshot of day ``day``: follower count, recent original posts, lagged rates, embedding.
 
     One row per creator found in any source: the follower dump, original posts (types 13, 17,
     18, 39) strictly after ``day - 90`` 00:00 UTC and before ``day + 1`` 00:00 UTC, the seven-day
     rates ending the day before (so a label of ``day`` never feeds its own features), and the
-    creator embedding. Missing sources leave nulls. Stored as partition ``dt = day``.
+    creator embedding. Missing sources leave nulls. Stored as partition ``dt = day``; a stored snapshot
+    stays as it is unless ``renew`` asks for today's exports.
     """
     day = as_date(day)
-    return build_creator_snapshots(spark, data_dir, day, day)
+    return build_creator_snapshots(spark, data_dir, day, day, renew)
 
 
 def creator_snapshots_backfill(
@@ -224,23 +220,17 @@ def daily_feature_refresh(spark: SparkSession, data_dir: str, day: dt.date | str
     1. Follow stats of yesterday (``day - 1``), plus any day of the seven-day window that is
        missing from the stored table (a first run or a skipped day catches up).
     2. The seven-day rates ending yesterday, stored as that day's rate output.
-    3. Today's creator snapshot (rates lagged one day) and user snapshot.
+    3. Today's creator snapshot (rates lagged one day) and user snapshot, from today's exports.
 
-    Returns one row per table and day written, with its row count.
+    Earlier snapshots stay as they are. Returns one row per table and day written, with its row count.
     """
     day = as_date(day)
     yesterday = day - dt.timedelta(days=1)
-    first, _ = window_days(yesterday, RATE_WINDOW_DAYS)
-    stored = stored_daily_stats(spark, data_dir)
-    present = set()
-    if stored is not None:
-        present = {r[0] for r in stored.where(F.col("dt").between(F.lit(first), F.lit(yesterday))).select("dt").distinct().collect()}
-    todo = [d for d in days_between(first, yesterday) if d not in present or d == yesterday]
-    build_daily_stats(spark, data_dir, min(todo), max(todo))
-    rates = build_follow_rates_from_store(spark, data_dir, yesterday)
-    creators = build_creator_snapshots(spark, data_dir, day, day, refresh_stats=False)
-    users = build_user_snapshots(spark, data_dir, day, day)
-    stats = stored_daily_stats(spark, data_dir).where(F.col("dt") == F.lit(yesterday))
+    build_daily_stats(spark, data_dir, {yesterday: Inputs(spark, data_dir).action_days(yesterday, yesterday).get(yesterday, "")})
+    rates = build_follow_rates(spark, data_dir, yesterday)
+    creators = build_creator_snapshots(spark, data_dir, day, day, renew=True)
+    users = build_user_snapshots(spark, data_dir, day, day, renew=True)
+    stats = on_days(stored_daily_stats(spark, data_dir), [yesterday])
     parts = [
         stats.select(F.lit("daily_follow_stats").alias("table"), F.col("dt")),
         rates.select(F.lit("follow_rates_7d").alias("table"), F.lit(yesterday).alias("dt")),
@@ -295,22 +285,25 @@ def build_training_set(
 ) -> DataFrame:
     """Labelled card samples of ``end - days + 1 .. end`` joined to same-day snapshots, encoded
     as model inputs and stored as a table. Fails when a sample day lacks its snapshots. A stored set
-    whose inputs have not changed since is only read."""
+    whose samples and snapshots have not been built anew since is only read."""
     first, last = window_days(end, days)
     name, cols = ("training_set", TRAINING_COLS) if with_users else ("popular_training_set", POPULAR_TRAINING_COLS)
-    root = Outputs(spark, data_dir).path(name if days == TRAINING_DAYS else f"{name}_{days}d")
+    out = Outputs(spark, data_dir)
+    root = out.path(name if days == TRAINING_DAYS else f"{name}_{days}d")
     path = f"{root}/end={end.isoformat()}"
-    token = Inputs(spark, data_dir).token(*TRAINING_INPUTS)
-    if end in built_days(spark, root, token):
-        return spark.read.parquet(path).select(*cols)
     # Stats for the snapshots' lagged rates (first - 7 .. last - 1) and the samples come from
     # one pass over the log.
     stats_first, _ = window_days(first - dt.timedelta(days=1), RATE_WINDOW_DAYS)
     _, samples = build_stats_and_samples(
         spark, data_dir, (stats_first, last - dt.timedelta(days=1)), (first, last)
     )
-    creators = build_creator_snapshots(spark, data_dir, first, last, refresh_stats=False)
+    creators = build_creator_snapshots(spark, data_dir, first, last)
     users = build_user_snapshots(spark, data_dir, first, last) if with_users else None
+    used = [built_days(spark, out.path(t)) for t in ("labelled_samples", "creator_features", *(["user_features"] if with_users else []))]
+    token = digest(*(table[d].build for table in used for d in days_between(first, last)))
+    stored = built_days(spark, root).get(end)
+    if stored is not None and stored.token == token:
+        return spark.read.parquet(path).select(*cols)
     sample_days = [r[0] for r in samples.select("dt").distinct().collect()]
     if sample_days:
         lo, hi = min(sample_days), max(sample_days)
@@ -320,8 +313,9 @@ def build_training_set(
     if users is not None:
         require_uniform_lengths((creators, "creator_vector"), (users, "user_vector"))
     rows = fx.join_features(samples, creators, users, by_day=True, keep=[*TRAINING_KEY, "label"])
+    note_days(spark, root, {end: None})
     stored = materialize(rows.select(*cols), path)
-    record_days(spark, root, token, [end])
+    note_days(spark, root, {end: token})
     return stored
 
 

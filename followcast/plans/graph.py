@@ -19,7 +19,7 @@ from followcast.operators import attribution as attr
 from followcast.plans.common import Inputs, Outputs
 from followcast.plans.ranking import TOKENS_SQL, candidate_tokens
 from followcast.plans.stats import TAGGED_ACTIONS_SQL
-from followcast.sources.sinks import built_days, partition_path, record_days, write_day
+from followcast.sources.sinks import built_days, digest, note_days, partition_path, write_day
 
 #: A follow undone within this time after it was made counts as lost.
 RETENTION_MILLIS = 7 * MILLIS_PER_DAY
@@ -55,12 +55,15 @@ def follow_edges(follows: DataFrame, unfollows: DataFrame) -> DataFrame:
 def stored_follow_graph(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
     """The stored edges of ``day``, built first when absent or older than the logs."""
     inputs = Inputs(spark, data_dir)
-    root, token = Outputs(spark, data_dir).path("creator_follow_graph"), inputs.token("user_actions", "unfollow_log")
-    if day not in built_days(spark, root, token):
+    root = Outputs(spark, data_dir).path("creator_follow_graph")
+    token = digest(sorted(inputs.action_days(last=day).items()), sorted(inputs.unfollow_days(day).items()))
+    built = built_days(spark, root).get(day)
+    if built is None or built.token != token:
         until = F.col("dt") <= F.lit(day)
         edges = follow_edges(attr.follow_events(inputs.actions().where(until)), inputs.unfollows().where(until))
+        note_days(spark, root, {day: None})
         write_day(edges, root, day)
-        record_days(spark, root, token, [day])
+        note_days(spark, root, {day: token})
     return spark.read.schema(EDGE_SCHEMA).parquet(partition_path(root, day))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,17 @@ from followcast.functions.columns import followed_after
 from followcast.operators.priors import fit_beta_binomial
 from followcast.plans.common import Inputs, Outputs
 from followcast.sources.actions import days_between, require_days, window_days
-from followcast.sources.sinks import built_days, partition_path, read_days, record_days, write_day, write_days
+from followcast.sources.sinks import (
+    built_days,
+    digest,
+    materialize,
+    note_days,
+    partition_path,
+    read_days,
+    rebuild_days,
+    write_day,
+    write_days,
+)
 
 DAILY_STATS_SCHEMA = T.StructType(
     [
@@ -36,14 +47,22 @@ def log_days(actions: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in actions.select("dt").distinct().collect())
 
 
-def _in_days(actions: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
-    if first is None:
-        return actions
-    return actions.where(F.col("dt").between(F.lit(first), F.lit(last)))
+def on_days(rows: DataFrame, days: Iterable[dt.date] | None) -> DataFrame:
+    """The rows of ``days``, or all of them."""
+    return rows if days is None else rows.where(F.col("dt").isin([F.lit(d) for d in sorted(days)]))
+
+
+def pairs_for(actions: DataFrame, days: Iterable[dt.date] | None = None) -> DataFrame:
+    return attr.pair_activity(attr.tag_actions(on_days(actions, days)))
 
 
-def pairs_for(actions: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-    return attr.pair_activity(attr.tag_actions(_in_days(actions, first, last)))
+def outdated_days(spark: SparkSession, root: str, contents: dict[dt.date, str], days: Iterable[dt.date]) -> dict[dt.date, str]:
+    """Which of ``days`` the table at ``root`` lacks, or holds from another state of the log than ``contents``.
+
+    Days that the log no longer has stay as they are stored.
+    """
+    built = built_days(spark, root)
+    return {d: contents.get(d, "") for d in days if d not in built or contents.get(d, built[d].token) != built[d].token}
 
 
 # ---------------------------------------------------------------- typed views of the log
@@ -87,25 +106,33 @@ def attributed_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_daily_stats(
-    spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None
+    spark: SparkSession, data_dir: str, contents: dict[dt.date, str] | None = None
 ) -> DataFrame:
-    """Compute daily follow stats for ``first..last`` (every log day when omitted), store them
+    """Compute daily follow stats for the days of ``contents`` (every log day when omitted), store them
     partitioned by ``dt`` replacing only those days, and return the stored table."""
-    actions = Inputs(spark, data_dir).actions()
-    days = log_days(actions) if first is None else days_between(first, last)
-    stats = attr.daily_follow_stats(pairs_for(actions, first, last)).select(*DAILY_STATS_COLS)
+    inputs = Inputs(spark, data_dir)
+    contents = inputs.action_days() if contents is None else contents
+    stats = attr.daily_follow_stats(pairs_for(inputs.actions(), contents)).select(*DAILY_STATS_COLS)
+    rebuild_days(stats, Outputs(spark, data_dir).path("daily_follow_stats"), contents)
+    return stored_daily_stats(spark, data_dir)
+
+
+def stored_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     root = Outputs(spark, data_dir).path("daily_follow_stats")
-    write_days(stats, root, days)
-    record_days(spark, root, Inputs(spark, data_dir).actions_token(), days)
     return read_days(spark, root, DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
 
 
-def ensure_daily_stats(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> None:
-    """Build the days of ``first..last`` that are not stored yet, or were built before the log changed."""
-    root, token = Outputs(spark, data_dir).path("daily_follow_stats"), Inputs(spark, data_dir).actions_token()
-    wanted = set(days_between(first, last)) - built_days(spark, root, token)
-    if wanted:
-        build_daily_stats(spark, data_dir, min(wanted), max(wanted))
+def ensure_daily_stats(
+    spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """The stored table, once the days of ``first..last`` (every log day when omitted) are in it.
+
+    Only days that are absent, or whose log has changed, are built.
+    """
+    contents = Inputs(spark, data_dir).action_days(first, last)
+    days = contents if first is None else days_between(first, last)
+    todo = outdated_days(spark, Outputs(spark, data_dir).path("daily_follow_stats"), contents, days)
+    return build_daily_stats(spark, data_dir, todo) if todo else stored_daily_stats(spark, data_dir)
 
 
 def daily_follow_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,26 +154,29 @@ def restate_daily_stats_day(
 
     Day ``day`` is recomputed from the log and its partition folder of the stored daily stats
     is overwritten whole, so partial or stale rows of a stopped run disappear; other days'
-    files are not touched and a repeat run changes nothing. Returns the whole stored table.
+    files are not touched and a repeat run changes nothing. Rates, snapshots and training sets that
+    use the day are renewed when they are next asked for. Returns the whole stored table.
     """
     day = as_date(day)
-    actions = Inputs(spark, data_dir).actions()
-    redo = attr.daily_follow_stats(pairs_for(actions, day, day)).select(*DAILY_STATS_COLS)
-    root = Outputs(spark, data_dir).path("daily_follow_stats")
-    write_day(redo, root, day)
-    return read_days(spark, root, DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
+    return build_daily_stats(spark, data_dir, {day: Inputs(spark, data_dir).action_days(day, day).get(day, "")})
+
+
+ALG_STATS_COLS = [*DAILY_STATS_COLS, "alg"]
+
+
+def build_alg_stats(spark: SparkSession, data_dir: str, contents: dict[dt.date, str]) -> DataFrame:
+    """Compute and store daily stats per recall tag for the days of ``contents``; returns the stored table."""
+    actions, root = Inputs(spark, data_dir).actions(), Outputs(spark, data_dir).path("daily_follow_stats_by_alg")
+    if contents:
+        stats = attr.daily_follow_stats_by_alg(attr.tag_actions(on_days(actions, contents))).select(*ALG_STATS_COLS)
+        rebuild_days(stats, root, contents)
+    *fields, day = DAILY_STATS_SCHEMA.fields
+    return read_days(spark, root, T.StructType([*fields, T.StructField("alg", T.StringType()), day])).select(*ALG_STATS_COLS)
 
 
 def daily_follow_stats_by_alg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily follow stats per creator, surface and recall tag of the impression, stored by dt."""
-    actions = Inputs(spark, data_dir).actions()
-    days = log_days(actions)
-    cols = DAILY_STATS_COLS + ["alg"]
-    stats = attr.daily_follow_stats_by_alg(attr.tag_actions(actions)).select(*cols)
-    root = Outputs(spark, data_dir).path("daily_follow_stats_by_alg")
-    write_days(stats, root, days)
-    schema = T.StructType([f for f in DAILY_STATS_SCHEMA.fields if f.name != "dt"] + [T.StructField("alg", T.StringType()), T.StructField("dt", T.DateType())])
-    return read_days(spark, root, schema).select(*cols)
+    return build_alg_stats(spark, data_dir, Inputs(spark, data_dir).action_days())
 
 
 SAMPLES_SCHEMA = T.StructType(
@@ -162,20 +192,6 @@ SAMPLES_SCHEMA = T.StructType(
 SAMPLE_COLS = ["dt", "user_id", "creator_id", "impress_time", "follow_time", "label"]
 
 
-def build_samples(
-    spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None
-) -> DataFrame:
-    """Labelled card samples for ``first..last`` (every log day when omitted), stored by dt."""
-    actions = Inputs(spark, data_dir).actions()
-    days = log_days(actions) if first is None else days_between(first, last)
-    samples = attr.labelled_samples(pairs_for(actions, first, last), CARD).select(*SAMPLE_COLS)
-    root = Outputs(spark, data_dir).path("labelled_samples")
-    write_days(samples, root, days)
-    return read_days(spark, root, SAMPLES_SCHEMA).where(
-        F.col("dt").isin([F.lit(d) for d in days])
-    ).select(*SAMPLE_COLS)
-
-
 def build_stats_and_samples(
     spark: SparkSession,
     data_dir: str,
@@ -184,39 +200,28 @@ def build_stats_and_samples(
 ) -> tuple[DataFrame, DataFrame]:
     """Daily stats for ``stats_days`` and labelled samples for ``sample_days`` from one pass.
 
-    Both come from the same pair-state aggregation over the union of the two ranges, kept for
-    the two writes, so the log is scanned once; if all days are stored and the log has not changed
-    since, it is not scanned at all. Returns the stored stats and samples.
+    Days that are stored already, and whose log has not changed since, are only read. The others of
+    both tables come from one pair-state aggregation over their log days, which is stored for the two
+    writes. Returns the stored stats and samples.
     """
-    out, token = Outputs(spark, data_dir), Inputs(spark, data_dir).actions_token()
-    tables = {"daily_follow_stats": days_between(*stats_days), "labelled_samples": days_between(*sample_days)}
-    if all(set(days) <= built_days(spark, out.path(name), token) for name, days in tables.items()):
-        return _stats_and_samples(spark, out, sample_days)
-    lo = min(stats_days[0], sample_days[0])
-    hi = max(stats_days[1], sample_days[1])
-    pairs = pairs_for(Inputs(spark, data_dir).actions(), lo, hi).persist()
-    try:
-        stats = attr.daily_follow_stats(pairs.where(F.col("dt").between(F.lit(stats_days[0]), F.lit(stats_days[1]))))
-        write_days(stats.select(*DAILY_STATS_COLS), out.path("daily_follow_stats"), days_between(*stats_days))
-        samples = attr.labelled_samples(pairs.where(F.col("dt").between(F.lit(sample_days[0]), F.lit(sample_days[1]))), CARD)
-        write_days(samples.select(*SAMPLE_COLS), out.path("labelled_samples"), days_between(*sample_days))
-    finally:
-        pairs.unpersist()
-    for name, days in tables.items():
-        record_days(spark, out.path(name), token, days)
-    return _stats_and_samples(spark, out, sample_days)
-
-
-def _stats_and_samples(
-    spark: SparkSession, out: Outputs, sample_days: tuple[dt.date, dt.date]
-) -> tuple[DataFrame, DataFrame]:
-    stored_stats = read_days(spark, out.path("daily_follow_stats"), DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
-    stored_samples = (
-        read_days(spark, out.path("labelled_samples"), SAMPLES_SCHEMA)
-        .where(F.col("dt").between(F.lit(sample_days[0]), F.lit(sample_days[1])))
-        .select(*SAMPLE_COLS)
+    out, inputs = Outputs(spark, data_dir), Inputs(spark, data_dir)
+    contents = inputs.action_days(min(stats_days[0], sample_days[0]), max(stats_days[1], sample_days[1]))
+    stats, samples = (
+        outdated_days(spark, out.path(name), contents, days_between(*days))
+        for name, days in (("daily_follow_stats", stats_days), ("labelled_samples", sample_days))
     )
-    return stored_stats, stored_samples
+    if stats or samples:
+        pairs = materialize(pairs_for(inputs.actions(), stats.keys() | samples.keys()), out.path("scratch", "pairs"))
+        counted = attr.daily_follow_stats(on_days(pairs, stats)).select(*DAILY_STATS_COLS)
+        rebuild_days(counted, out.path("daily_follow_stats"), stats)
+        labelled = attr.labelled_samples(on_days(pairs, samples), CARD).select(*SAMPLE_COLS)
+        rebuild_days(labelled, out.path("labelled_samples"), samples)
+    return stored_daily_stats(spark, data_dir), stored_samples(spark, data_dir, days_between(*sample_days))
+
+
+def stored_samples(spark: SparkSession, data_dir: str, days: Iterable[dt.date]) -> DataFrame:
+    root = Outputs(spark, data_dir).path("labelled_samples")
+    return on_days(read_days(spark, root, SAMPLES_SCHEMA), days).select(*SAMPLE_COLS)
 
 
 def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,41 +231,39 @@ def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     the creator (null if none) and ``label`` 1 when the follow is strictly later. Users 0 and
     below (logged out, unknown devices) and null users are left out; stored by ``dt``.
     """
-    return build_samples(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    contents = inputs.action_days()
+    samples = attr.labelled_samples(pairs_for(inputs.actions(), contents), CARD).select(*SAMPLE_COLS)
+    rebuild_days(samples, Outputs(spark, data_dir).path("labelled_samples"), contents)
+    return stored_samples(spark, data_dir, contents)
 
 
 # ---------------------------------------------------------------- seven-day rates
 
 
+def rates_token(spark: SparkSession, data_dir: str, end: dt.date, days: int = RATE_WINDOW_DAYS) -> str | None:
+    """Changes when stored stats of the window ending ``end`` are built anew; null when a day is missing."""
+    built = built_days(spark, Outputs(spark, data_dir).path("daily_follow_stats"))
+    window = [built.get(d) for d in days_between(*window_days(end, days))]
+    return None if None in window else digest(*(b.build for b in window))
+
+
 def build_follow_rates(spark: SparkSession, data_dir: str, end: dt.date, days: int = RATE_WINDOW_DAYS) -> DataFrame:
     """Seven-day rates ending ``end`` from the stored daily stats, of which missing days are built first.
 
-    Rates that are stored already and whose log has not changed since are only read.
+    Rates that are stored already, and whose daily stats are the same since, are only read. Fails
+    when the log has no row of a day in the window.
     """
     first, last = window_days(end, days)
-    ensure_daily_stats(spark, data_dir, first, last)
-    root, token = Outputs(spark, data_dir).path("follow_rates_7d"), Inputs(spark, data_dir).actions_token()
-    token = f"{token}-{days}"
-    if end in built_days(spark, root, token):
-        return spark.read.parquet(partition_path(root, end)).select(*RATE_COLS)
-    rates = build_follow_rates_from_store(spark, data_dir, end, days)
-    record_days(spark, root, token, [end])
-    return rates
-
-
-def build_follow_rates_from_store(
-    spark: SparkSession, data_dir: str, end: dt.date, days: int = RATE_WINDOW_DAYS
-) -> DataFrame:
-    """Seven-day rates ending ``end`` from the stored daily stats: fail when a day of the
-    window is missing, and store the rates as the output of day ``end``."""
-    first, last = window_days(end, days)
-    root = Outputs(spark, data_dir).path("daily_follow_stats")
-    stored = read_days(spark, root, DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
-    require_days(stored, first, last, "daily follow stats")
-    rates = rt.follow_rates(stored, end, days).select(*RATE_COLS)
-    out = Outputs(spark, data_dir).path("follow_rates_7d")
-    write_day(rates, out, end)
-    return spark.read.schema(rates.schema).parquet(f"{out}/dt={end.isoformat()}").select(*RATE_COLS)
+    stored = ensure_daily_stats(spark, data_dir, first, last)
+    root, token = Outputs(spark, data_dir).path("follow_rates_7d"), rates_token(spark, data_dir, end, days)
+    built = built_days(spark, root).get(end)
+    if built is None or built.token != token:
+        require_days(stored, first, last, "daily follow stats")
+        note_days(spark, root, {end: None})
+        write_day(rt.follow_rates(stored, end, days).select(*RATE_COLS), root, end)
+        note_days(spark, root, {end: token})
+    return spark.read.parquet(partition_path(root, end)).select(*RATE_COLS)
 
 
 def follow_rates_7d(spark: SparkSession, data_dir: str, end: dt.date | str = DEFAULTS.log_end) -> DataFrame:
@@ -283,8 +286,7 @@ def rolling_follow_rates(
     """Seven-day rates for every end day ``first_end..last_end``, one partition per end day."""
     first_end, last_end = as_date(first_end), as_date(last_end)
     first, _ = window_days(first_end, RATE_WINDOW_DAYS)
-    ensure_daily_stats(spark, data_dir, first, last_end)
-    stored = read_days(spark, Outputs(spark, data_dir).path("daily_follow_stats"), DAILY_STATS_SCHEMA).select(*DAILY_STATS_COLS)
+    stored = ensure_daily_stats(spark, data_dir, first, last_end)
     require_days(stored, first, last_end, "daily follow stats")
     rates = rt.rolling_follow_rates(stored, first_end, last_end)
     root = Outputs(spark, data_dir).path("rolling_follow_rates")
@@ -319,7 +321,7 @@ def creator_leaderboard_7d(
 
 def surface_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and surface: users reached, attributed follows, creators shown and raw conversion."""
-    stats = build_daily_stats(spark, data_dir)
+    stats = ensure_daily_stats(spark, data_dir)
     per_surface = F.array(
         *[
             F.struct(
@@ -344,7 +346,8 @@ def surface_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alg_conversion_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach, attributed follows and smoothed rate per recall tag and surface over the whole log."""
-    stats = daily_follow_stats_by_alg(spark, data_dir)
+    contents, root = Inputs(spark, data_dir).action_days(), Outputs(spark, data_dir).path("daily_follow_stats_by_alg")
+    stats = build_alg_stats(spark, data_dir, outdated_days(spark, root, contents, contents))
     per_surface = F.array(
         *[
             F.struct(
@@ -372,7 +375,7 @@ def alg_conversion_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creator_impression_skew(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The creators with the largest share of all impressions (user-days, both surfaces)."""
-    stats = build_daily_stats(spark, data_dir).where(F.col("creator_id").isNotNull())
+    stats = ensure_daily_stats(spark, data_dir).where(F.col("creator_id").isNotNull())
     reach = stats.groupBy("creator_id").agg(
         F.sum(F.coalesce(F.col("add_impressions"), F.lit(0)) + F.coalesce(F.col("card_impressions"), F.lit(0)))
         .cast("long")

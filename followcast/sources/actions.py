@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,24 @@ def props_from_map(log: DataFrame) -> DataFrame:
     return log.withColumn("props", F.struct(*fields)).select(*ACTIONS_SCHEMA.fieldNames())
 
 
+def day_files(log: DataFrame) -> DataFrame:
+    """Per ``dt``, a number that changes when a file with rows of that day is added, removed or rewritten.
+
+    Reads the ``dt`` column alone, and nothing where ``dt`` is in the folder names.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return log.select("dt", file.alias("file")).distinct().groupBy("dt").agg(_sum_of_hashes(F.col("file")).alias("files"))
+
+
+def day_contents(log: DataFrame, columns: list[Column]) -> DataFrame:
+    """Per ``dt``, a text that changes with the values of ``columns`` in its rows, whatever their order."""
+    return log.groupBy("dt").agg(F.concat_ws("-", F.count("*"), _sum_of_hashes(F.xxhash64(*columns))).alias("content"))
+
+
+def _sum_of_hashes(hashes: Column) -> Column:
+    return F.sum(hashes.cast("decimal(20,0)")).cast("string")
+
+
 def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     """Every day from ``first`` to ``last``, both included."""
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]

@@ -12,8 +12,8 @@ import datetime as dt
 import hashlib
 import os
 import re
-import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from followcast.session import checkpoint_dir
 WAREHOUSE_CONF = "spark.followcast.warehouse"
 DATASET_CONF = "spark.followcast.dataset"
 
-_BUILDS = "dt date, token string, noted long"
+_NOTES = "token string, build string, dt date"
 
 
 def warehouse(spark: SparkSession, *parts: str) -> str:
@@ -57,29 +57,43 @@ def dataset_key(data_dir: str, name: str | None = None) -> str:
     return f"{os.path.basename(full) or 'data'}-{hashlib.sha1(full.encode()).hexdigest()[:8]}"
 
 
-def files_token(spark: SparkSession, path: str) -> str:
-    """A short value that changes when files under ``path`` are added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    row = files.agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))
-    ).first()
-    return hashlib.sha1(repr(tuple(row)).encode()).hexdigest()[:16]
+class Built(NamedTuple):
+    """What a stored day was built from, and a name for that build, which no other build has."""
 
+    token: str
+    build: str
 
-def built_days(spark: SparkSession, root: str, token: str) -> set[dt.date]:
-    """Days of the table at ``root`` that were last built from input files with this token."""
-    path = f"{root}_builds"
+
+def built_days(spark: SparkSession, root: str) -> dict[dt.date, Built]:
+    """The days of the table at ``root`` that were built to the end."""
+    path = f"{root}_notes"
     if not path_exists(spark, path):
-        return set()
-    last = spark.read.schema(_BUILDS).parquet(path).groupBy("dt").agg(F.max_by("token", "noted").alias("token"))
-    return {r[0] for r in last.where(F.col("token") == token).select("dt").collect()}
+        return {}
+    notes = spark.read.schema(_NOTES).parquet(path).where("token is not null").collect()
+    return {r.dt: Built(r.token, r.build) for r in notes}
+
+
+def note_days(spark: SparkSession, root: str, tokens: dict[dt.date, str | None]) -> None:
+    """Note what days of the table at ``root`` were built from; null withdraws a day's note."""
+    build = uuid.uuid4().hex
+    notes = spark.createDataFrame([(token, build, day) for day, token in tokens.items()], _NOTES).coalesce(1)
+    notes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{root}_notes")
+
+
+def rebuild_days(df: DataFrame, root: str, tokens: dict[dt.date, str]) -> None:
+    """Replace the days of ``tokens`` with ``df``, and note for each what it was built from.
+
+    Their notes are withdrawn first, so days that a stopped run leaves half written are built again.
+    """
+    if tokens:
+        note_days(df.sparkSession, root, dict.fromkeys(tokens))
+        write_days(df, root, list(tokens))
+        note_days(df.sparkSession, root, tokens)
 
 
-def record_days(spark: SparkSession, root: str, token: str, days: list[dt.date]) -> None:
-    """Note that ``days`` are now built from input files with this token."""
-    if days:
-        noted = spark.createDataFrame([(d, token, time.time_ns()) for d in days], _BUILDS).coalesce(1)
-        noted.write.mode("append").parquet(f"{root}_builds")
+def digest(*parts: object) -> str:
+    """A short text that differs when any of ``parts`` does."""
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
 
 
 def partition_path(root: str, day: dt.date, col: str = "dt") -> str:

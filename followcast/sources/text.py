@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from followcast.functions.columns import int_from_text
+from followcast.functions.columns import INTEGER_TEXT, int_from_text
 
 FOLLOWER_SCHEMA = T.StructType(
     [
@@ -22,17 +22,12 @@ FOLLOWER_SCHEMA = T.StructType(
     ]
 )
 
-# JSON keys of a post record and their types; other keys (Content, Tags) are ignored.
+# JSON keys of a post record, read as text so that a value of another type spoils its own field only;
+# other keys (Content, Tags) are ignored.
 POST_JSON_SCHEMA = T.StructType(
-    [
-        T.StructField("EventId", T.LongType()),
-        T.StructField("UserId", T.LongType()),
-        T.StructField("Type", T.LongType()),
-        T.StructField("EventTime", T.LongType()),
-        T.StructField("Visible", T.BooleanType()),
-        T.StructField("_malformed", T.StringType()),
-    ]
+    [T.StructField(name, T.StringType()) for name in ("EventId", "UserId", "Type", "EventTime", "Visible")]
 )
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,36 +46,43 @@ def _marked(malformed):
 def follower_rows(lines: DataFrame) -> DataFrame:
     """Each follower-dump line as typed columns, with ``malformed``, ``line`` (of malformed ones) and ``digest``.
 
-    A field that is missing or not an integer is null; a line whose first field is not an integer is
-    malformed. Later fields are ignored and negative counts are kept as given.
+    A field that is missing, not an integer or beyond 64 bits is null; a line whose first field is not an
+    integer is malformed. Later fields are ignored and negative counts are kept as given.
     """
     fields = F.split(F.col("line"), "\t")
     typed = [int_from_text(F.get(fields, i)).alias(f.name) for i, f in enumerate(FOLLOWER_SCHEMA.fields)]
-    return lines.select(*typed, *_marked(int_from_text(F.get(fields, 0)).isNull()))
+    return lines.select(*typed, *_marked(~F.get(fields, 0).rlike(INTEGER_TEXT)))
 
 
 def post_rows(lines: DataFrame) -> DataFrame:
     """Each post line as typed columns, with ``malformed``, ``line`` (of malformed ones) and ``digest``.
 
-    A missing key or a JSON null gives null; a line that is not one valid JSON object is malformed.
+    A missing key, a JSON null and a value of another type give null; a line that is not one valid JSON
+    object is malformed.
     """
-    rec = F.from_json(F.col("line"), POST_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"})
-    return lines.select("line", rec.alias("r")).select(
-        F.col("r.EventId").alias("post_id"),
-        F.col("r.UserId").alias("creator_id"),
-        F.col("r.Type").alias("post_type"),
-        F.col("r.EventTime").alias("post_time"),
-        F.col("r.Visible").alias("visible"),
-        *_marked(F.col("r").isNull() | F.col("r._malformed").isNotNull()),
+    # A parser stops where the first value ends. As an element before a known last one, the line must
+    # be a value from end to end.
+    listed = F.concat(F.lit("["), F.col("line"), F.lit(',{"EventId":"end"}]'))
+    found = F.from_json(listed, T.ArrayType(POST_JSON_SCHEMA), _STRICT_JSON)
+    rows = lines.select("line", found.alias("found")).select("line", "found", F.get("found", F.lit(0)).alias("r"))
+    whole = (F.size("found") == 2) & F.get("found", F.lit(1))["EventId"].eqNullSafe("end") & F.col("r").isNotNull()
+    visible = F.when(F.col("r.Visible").isin("true", "false"), F.col("r.Visible") == "true")
+    return rows.select(
+        int_from_text("r.EventId").alias("post_id"),
+        int_from_text("r.UserId").alias("creator_id"),
+        int_from_text("r.Type").alias("post_type"),
+        int_from_text("r.EventTime").alias("post_time"),
+        visible.alias("visible"),
+        *_marked(~F.coalesce(whole, F.lit(False))),
     )
 
 
 def parse_follower_lines(lines: DataFrame) -> DataFrame:
     """Typed rows from follower-dump lines ``creator_id<TAB>followers<TAB>following<TAB>updated_ms``.
 
-    Identical repeated lines count once and malformed ones are dropped.
+    Identical repeated lines count once; malformed ones and ids beyond 64 bits are dropped.
     """
-    return follower_rows(lines).where(~F.col("malformed")).distinct().drop("malformed", "line", "digest")
+    return follower_rows(lines).where(~F.col("malformed") & F.col("creator_id").isNotNull()).distinct().drop("malformed", "line", "digest")
 
 
 def parse_post_lines(lines: DataFrame, keep_malformed: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from followcast.plans import imports
 from followcast.plans.common import Inputs
 from followcast.sources.actions import PROPS_FIELDS
+from followcast.sources.text import parse_post_lines
 
 
 def test_every_line_of_the_exports_is_accounted_for(spark, tmp_path):
@@ -22,6 +23,26 @@ def test_every_line_of_the_exports_is_accounted_for(spark, tmp_path):
     assert rejected == {("user_9\t1", 1), ("", 2)}
 
 
+def test_exactly_the_lines_that_are_json_objects_give_posts(spark):
+    # Lines made up for the test: valid ones with odd fields, then broken ones.
+    valid = {
+        '{"EventId":1}': (1, None, None, None, None),
+        '{"EventId":2,"UserId":"abc"}': (2, None, None, None, None),
+        '{"EventId":3,"Type":13.5,"Visible":"yes"}': (3, None, None, None, None),
+        ' {"EventId":4,"Tags":[{"x":"}]"}],"Visible":true} ': (4, None, None, None, True),
+        '{"EventId":5,"UserId":99999999999999999999,"Type":13}': (5, None, 13, None, None),
+        "{}": (None, None, None, None, None),
+    }
+    broken = [
+        '{"EventId":9} garbage', '{"EventId":9}{"EventId":9}', '{"EventId":9},{"EventId":9}', "{'EventId':9}", '[{"EventId":9}]',
+        '{"EventId":9}],[{"EventId":9}', '{"EventId":9', '{"EventId":NaN}', "null", "9", '"x"', "",
+    ]
+    lines = spark.createDataFrame([(x,) for x in [*valid, *broken]], "line string")
+    assert sorted(map(tuple, parse_post_lines(lines).collect()), key=str) == sorted(valid.values(), key=str)
+    rejected = parse_post_lines(lines, keep_malformed=True).where("malformed").collect()
+    assert {r.line for r in rejected} == set(broken)
+
+
 def test_log_with_map_props_is_imported_unchanged(spark, odd, tmp_path):
     log = Inputs(spark, odd).actions()
     entries = F.array(*[F.struct(F.lit(n), F.col("props")[n].alias("value")) for n in PROPS_FIELDS])

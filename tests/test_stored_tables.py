@@ -1,21 +1,44 @@
 """Jobs read stored tables where they can, name outputs stably, and don't learn from later days."""
 
 import datetime as dt
+import glob
 import os
 import shutil
+import uuid
 
 import pytest
 
 from followcast.config import DEFAULTS
 from followcast.operators.priors import fit_beta_binomial
-from followcast.plans import model, stats
+from followcast.plans import features, model, stats
 from followcast.plans.common import Outputs
+from followcast.sources import sinks
 from followcast.sources.sinks import dataset_key, write_days
 
 
 @pytest.fixture()
 def data(sf001, tmp_path):
-    return shutil.copytree(sf001, tmp_path / "data").as_posix()
+    (tmp_path / "data").mkdir()
+    for table in os.listdir(sf001):
+        shutil.copyfile(f"{sf001}/{table}", f"{tmp_path}/data/{table}")
+    return f"{tmp_path}/data"
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def _replace(spark, path, rows):
+    """Write ``rows``, which may come from ``path``, in its place."""
+    rows.write.parquet(f"{path}.new")
+    os.replace(path, f"{path}.{uuid.uuid4().hex}")
+    os.replace(f"{path}.new", path)
+
+
+def _days(spark, data, table):
+    """When each stored day was written last."""
+    found = glob.glob(f"{Outputs(spark, data).path(table)}/dt=*/*.parquet".removeprefix("file:"))
+    return {f.split("dt=")[1][:10]: os.stat(f).st_mtime_ns for f in found}
 
 
 def test_second_report_reads_what_the_first_stored(spark, data, monkeypatch):
@@ -36,13 +59,90 @@ def test_second_report_reads_what_the_first_stored(spark, data, monkeypatch):
 def test_changed_log_is_not_answered_from_old_tables(spark, data):
     before = stats.follow_rates_7d(spark, data).count()
     log = f"{data}/user_actions.parquet"
-    half = spark.read.parquet(log).where("user_id % 2 = 0")
-    half.write.parquet(f"{log}.new")
-    os.replace(log, f"{log}.old")
-    os.replace(f"{log}.new", log)
+    _replace(spark, log, spark.read.parquet(log).where("user_id % 2 = 0"))
     assert 0 < stats.follow_rates_7d(spark, data).count() < before
 
 
+@pytest.mark.parametrize("arrives", ["as a file", "in a rewritten log"])
+def test_new_log_day_builds_that_day_only(spark, data, arrives):
+    log, last = f"{data}/user_actions.parquet", DEFAULTS.log_end
+    whole = spark.read.parquet(log)
+    whole.write.parquet(f"{data}/whole")
+    whole = spark.read.parquet(f"{data}/whole")
+    _replace(spark, log, whole.where("dt < '2026-03-29'"))
+    features.training_set_5d(spark, data, last - dt.timedelta(days=1))
+    tables = ("daily_follow_stats", "labelled_samples", "creator_features", "user_features")
+    before = {t: _days(spark, data, t) for t in tables}
+    if arrives == "as a file":
+        whole.where("dt = '2026-03-29'").write.mode("append").parquet(log)
+    else:
+        _replace(spark, log, whole)
+    rates = _rows(stats.follow_rates_7d(spark, data, last))
+    training = _rows(features.training_set_5d(spark, data, last))
+    for table in tables:
+        after = _days(spark, data, table)
+        assert before[table] and {d: t for d, t in after.items() if d in before[table]} == before[table]
+        assert table == "daily_follow_stats" or "2026-03-29" in after
+    # The same as from nothing.
+    spark.conf.set("spark.followcast.dataset", f"fresh-{uuid.uuid4().hex}")
+    try:
+        assert rates == _rows(stats.follow_rates_7d(spark, data, last))
+        assert training == _rows(features.training_set_5d(spark, data, last))
+    finally:
+        spark.conf.unset("spark.followcast.dataset")
+
+
+def test_later_exports_leave_snapshots_as_they_were(spark, data):
+    day = dt.date(2026, 3, 28)
+    then = _rows(features.creator_feature_snapshot(spark, data, day))
+    dump = f"{data}/follower_tsv.parquet"
+    more = spark.read.parquet(dump).selectExpr("regexp_replace(line, '^([0-9]+)\\t[0-9]+', '$1\t777') AS line")
+    _replace(spark, dump, more)
+    assert _rows(features.creator_feature_snapshot(spark, data, day)) == then
+    features.training_set_5d(spark, data, day)
+    assert _rows(features.creator_feature_snapshot(spark, data, day)) == then
+    assert features.creator_feature_snapshot(spark, data, day, renew=True).where("follower_count = 777").count()
+
+
+def test_restated_day_renews_what_was_made_from_it(spark, data):
+    end, log = dt.date(2026, 3, 20), f"{data}/user_actions.parquet"
+    old = _rows(stats.follow_rates_7d(spark, data, end)), _rows(features.creator_feature_snapshot(spark, data, end + dt.timedelta(days=1)))
+    _replace(spark, log, spark.read.parquet(log).where("dt <> '2026-03-15' or user_id % 3 = 0"))
+    os.remove(f"{data}/follower_tsv.parquet")
+    stats.restate_daily_stats_day(spark, data, dt.date(2026, 3, 15))
+    rates = stats.follow_rates_7d(spark, data, end)
+    snapshot = features.creator_feature_snapshot(spark, data, end + dt.timedelta(days=1))
+    assert _rows(rates) != old[0] and _rows(snapshot) != old[1]
+    # The follower counts are those of the night, though the export is gone.
+    assert snapshot.where("follower_count is not null").count() == sum("follower_count=None" not in r for r in old[1])
+    compared = rates.where("creator_id is not null").join(snapshot.withColumnRenamed("card_rate", "kept"), "creator_id", "left")
+    assert compared.where("not kept <=> card_rate").count() == 0
+
+
+def test_day_of_a_stopped_run_is_built_again(spark, data, monkeypatch):
+    whole = _rows(stats.follow_rates_7d(spark, data))
+    day = dt.date(2026, 3, 27)
+
+    def stop_halfway(df, root, days, col="dt"):
+        write_days(df.where("creator_id % 2 = 0"), root, days, col)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "write_days", stop_halfway)
+        with pytest.raises(KeyboardInterrupt):
+            stats.restate_daily_stats_day(spark, data, day)
+    assert _rows(stats.follow_rates_7d(spark, data)) == whole
+
+
+def test_reports_write_no_stored_day(spark, data):
+    stats.daily_follow_stats(spark, data)
+    stats.daily_follow_stats_by_alg(spark, data)
+    before = [_days(spark, data, t) for t in ("daily_follow_stats", "daily_follow_stats_by_alg")]
+    for report in (stats.surface_funnel_daily, stats.creator_impression_skew, stats.alg_conversion_comparison):
+        assert report(spark, data).count()
+    assert before == [_days(spark, data, t) for t in ("daily_follow_stats", "daily_follow_stats_by_alg")]
+
+
 def test_dataset_name_does_not_depend_on_the_working_directory(tmp_path, monkeypatch):
     here = dataset_key("s3://bucket/logs/2026-03-29/")
     monkeypatch.chdir(tmp_path)
