@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from followcast.plans import features, graph, model, nightly, quality, ranking, sketches, stats
+from followcast.plans import behaviour, features, graph, history, model, nightly, quality, ranking, sketches, stats
 
 # Job functions ``(spark, data_dir, **params) -> DataFrame`` per plan module.
 JOBS = {
@@ -39,6 +39,8 @@ JOBS = {
     graph: (
         "creator_follow_graph_snapshot", "merge_candidate_lists", "cofollow_similar_creators", "follow_retention_7d",
     ),
+    history: ("creator_feature_history", "follow_features_as_of"),
+    behaviour: ("user_sessions", "follow_survival_curve"),
     nightly: ("ranker_backtest", "daily_recommendations"),
     quality: (
         "ingest_actions_day", "action_quarantine_report", "dedupe_actions", "late_arrival_report",

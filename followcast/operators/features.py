@@ -82,11 +82,11 @@ def creator_snapshots(
     Inputs: ``followers(creator_id, follower_count)``, ``post_counts(dt, creator_id,
     post_count)``, ``lagged_rates(dt, creator_id, <rate features>)`` already keyed by snapshot
     day, and ``factors(creator_id, creator_vector)``. Day-independent sources are offered to
-    every snapshot day.
+    every snapshot day; followers may have a ``dt`` if they differ by day.
     """
     days = _days(first, last)
     parts = [
-        followers.select(F.explode(days).alias("dt"), "creator_id", "follower_count"),
+        followers if "dt" in followers.columns else followers.select(F.explode(days).alias("dt"), "creator_id", "follower_count"),
         post_counts.where(F.col("dt").between(F.lit(first), F.lit(last))).select("dt", "creator_id", "post_count"),
         lagged_rates.where(F.col("dt").between(F.lit(first), F.lit(last))).select("dt", "creator_id", *RATE_FEATURES),
         factors.select(F.explode(days).alias("dt"), "creator_id"),
