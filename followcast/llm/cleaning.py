@@ -24,6 +24,9 @@ from followcast.operators.ordering import global_row_number
 from followcast.plans.common import table_path
 from followcast.sources.sinks import materialize, warehouse
 
+#: Words in a row that make a benchmark passage.
+PASSAGE_WORDS = 8
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -70,20 +73,32 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
     """Cut passages that an earlier document has; a document of which nothing is left goes."""
 
     def rest(rows: DataFrame) -> DataFrame:
+        name = max([*rows.columns, "cut"], key=len) + "_"
         cut = remove_repeated_passages(rows).where("n_removed > 0")
-        cut = cut.select("doc_id", F.col("text").alias("rest"), (F.col("n_words") > F.col("n_removed")).alias("any"))
-        kept = rows.join(cut, "doc_id", "left").where(F.coalesce("any", F.lit(True)))
-        text = F.coalesce("rest", "text")
-        chars = F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest")).cast("long")
-        return kept.withColumns({"text": text, "n_chars": chars}).select(rows.columns)
+        cut = cut.select("doc_id", F.struct("text", (F.col("n_words") > F.col("n_removed")).alias("left")).alias(name))
+        rest = F.col(name)["text"]
+        kept = rows.join(cut, "doc_id", "left").where(F.coalesce(F.col(name)["left"], F.lit(True)))
+        chars = F.when(rest.isNull(), F.col("n_chars")).otherwise(F.length(rest)).cast("long")
+        return kept.withColumns({"text": F.coalesce(rest, "text"), "n_chars": chars}).select(rows.columns)
 
     return _by_row(docs, rest)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of ``benchmark``."""
+    """Drop documents with PASSAGE_WORDS or more words in a row from ``benchmark``, or half of their words.
+
+    An item of a few words, such as "Yes.", thus costs no document that merely uses them.
+    """
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return _by_row(docs, lambda rows: _without(rows, find_benchmark_passages(rows, benchmark).where(F.size("item_ids") > 0)))
+
+    def clean(rows: DataFrame) -> DataFrame:
+        found = find_benchmark_passages(rows, benchmark).where(F.size("spans") > 0)
+        # Spans list where each run of such words begins and ends.
+        runs = F.transform(F.sequence(F.lit(1), F.size("spans"), F.lit(2)), lambda k: F.get("spans", k) - F.get("spans", k - 1))
+        hit = F.aggregate(runs, F.lit(0).cast("long"), lambda a, b: a + b)
+        return _without(rows, found.where((F.array_max(runs) >= PASSAGE_WORDS) | (2 * hit >= F.col("n_words"))))
+
+    return _by_row(docs, clean)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

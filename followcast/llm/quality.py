@@ -7,16 +7,18 @@ and a logistic layer turns those into one probability.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followcast.llm.samples import ids_and_texts, labelled_sample, part_of
 from followcast.llm.words import Texts, text_slices
 from followcast.plans.common import table_path
+from followcast.sources.sinks import materialize, warehouse
 
 CHUNK, STEP, WIDTH, FILTERS = 16, 8, 8, 32
 #: Labelled documents and bytes of text that the network is fitted on at most.
@@ -104,19 +106,20 @@ class ByteNetwork:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
     """Fit the network on at most SAMPLE_ROWS labelled documents, whole, and about SAMPLE_BYTES of text.
 
+    Both limits follow a hash of the ids, so that no part of the table is preferred.
+
     Without labelled documents it keeps its random start.
     """
-    texts, known, size = [], [], 0
-    for row in labelled_sample(docs, labels, "quality", SAMPLE_ROWS).toLocalIterator():
-        texts.append(row["text"])
-        known.append((row["doc_id"], row["label"]))
-        size += len(row["text"])
-        if size > SAMPLE_BYTES:
-            break
-    order = sorted(range(len(texts)), key=lambda k: (known[k], texts[k]))
+    spark = docs.sparkSession
+    found = labelled_sample(docs, labels, "quality", SAMPLE_ROWS).withColumn("size", F.octet_length("text").cast("long"))
+    # One parallel read of the documents; the rest is about these few rows.
+    sample = materialize(found, warehouse(spark, f"quality-{uuid.uuid4().hex}"))
+    before = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "label", "text")) - F.col("size")
+    rows = sample.withColumn("before", before).where(F.col("before") < SAMPLE_BYTES).collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["label"], r["text"]))
     network = ByteNetwork()
-    if texts:
-        network.fit(pa.array([texts[k] for k in order], pa.string()), np.array([known[k][1] for k in order], np.float64))
+    if rows:
+        network.fit(pa.array([r["text"] for r in rows], pa.string()), np.array([r["label"] for r in rows], np.float64))
     return network
 
 

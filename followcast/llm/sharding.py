@@ -55,24 +55,30 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return out
 
 
-def text_key(column: str) -> Column:
-    """The first seven bytes of a text as a number that sorts like it."""
-    head = F.substring(F.col(column).cast("string").cast("binary"), 1, 7)
-    return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("long")
+def text_bounds(df: DataFrame, column: str, steps: list[float]) -> np.ndarray:
+    """Whole values of a text column at which its rows reach each of ``steps``, in order."""
+    values = df.select(column).where(F.col(column).isNotNull())
+    ranks = global_row_number(values.distinct(), [column], name="_rank")
+    cuts = values.join(ranks, column).agg(F.percentile_approx("_rank", steps)).first()[0]
+    # No more than there are steps.
+    return np.array(sorted(r[0] for r in ranks.where(F.col("_rank").isin(cuts or [])).select(column).collect()), dtype=object)
 
 
 def curve_place(df: DataFrame, dimensions: list[str]) -> Column:
-    """A row's place on the curve through some numeric columns of ``df``; nulls count as the least value."""
+    """A row's place on the curve through some columns of ``df``, numbers or texts; nulls count as the least value."""
     steps = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    found = df.agg(*[F.percentile_approx(c, steps).alias(c) for c in dimensions]).first()
-    bounds = [np.array(found[c] or [], dtype=np.float64) for c in dimensions]
+    texts = [c for c, kind in df.select(*dimensions).dtypes if kind == "string"]
+    found = df.agg(*[F.percentile_approx(c, steps).alias(c) for c in dimensions if c not in texts]).first()
+    bounds = [text_bounds(df, c, steps) if c in texts else np.array(found[c] or [], dtype=np.float64) for c in dimensions]
 
     @F.pandas_udf("long")
     def place(*columns: pd.Series) -> pd.Series:
-        cells = [
-            np.searchsorted(b, c.astype("float64").fillna(-np.inf).to_numpy(), side="right")
-            for b, c in zip(bounds, columns, strict=True)
-        ]
+        cells = []
+        for bound, column in zip(bounds, columns, strict=True):
+            codes, values = pd.factorize(column)
+            # The code of a null is -1, which takes the last cell.
+            places = np.searchsorted(bound, np.asarray(values, dtype=bound.dtype), side="right")
+            cells.append(np.append(places, 0)[codes])
         return pd.Series(hilbert_index(np.stack(cells, axis=1), BITS))
 
     return place(*dimensions)
@@ -88,8 +94,8 @@ def _curve_keys(docs: DataFrame) -> DataFrame:
     rows = docs.select(
         F.struct("*").alias("_doc"),
         (F.octet_length(text) + 8).cast("long").alias("size"),
-        text_key("lang").alias("lang"),
-        text_key("source").alias("source"),
+        F.col("lang").cast("string").alias("lang"),
+        F.col("source").cast("string").alias("source"),
         F.crc32(text.cast("binary")).alias("crc"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
         F.monotonically_increasing_id().alias("row"),

@@ -34,8 +34,8 @@ SHORTEST, LONGEST = 4, 12
 SUPPORT, RATIO, SURE = 5, 20, 16
 #: Beginnings that a task counts before it passes the counts on.
 COUNTED = 500_000
-#: What a term counts in quotation marks, and how far apart those may be in characters.
-QUOTED, WINDOW = 0.25, 160
+#: What a term counts in quotation marks.
+QUOTED = 0.25
 REMEMBERED = 400_000
 #: Weights of exact and misspelled terms and the base, before any text is seen.
 USUAL = np.array([6.0, 5.0, -3.0])
@@ -45,13 +45,16 @@ _QUOTE = re.compile("[\"\N{LEFT DOUBLE QUOTATION MARK}\N{RIGHT DOUBLE QUOTATION
 
 
 def _quotations(text: str) -> tuple[list[int], list[int]]:
-    """Where quotations begin and end. A mark that can only begin or only end one does not pair wrongly."""
+    """Where quotations begin and end, each within a paragraph.
+
+    A mark that can only begin or only end one does not pair wrongly.
+    """
     begins, ends, begin = [], [], None
     for mark in _QUOTE.finditer(text):
         at = mark.start()
         after_space = at == 0 or text[at - 1].isspace()
         before_word = text[at + 1 : at + 2].isalnum()
-        if begin is not None and at - begin <= WINDOW and not (after_space and before_word):
+        if begin is not None and not (after_space and before_word) and text.find("\n\n", begin, at) < 0:
             begins.append(begin)
             ends.append(at)
             begin = None

@@ -59,6 +59,14 @@ def test_misspelled_and_quoted_terms():
     assert lexicon.strengths('They said "idiot" to me.') == (toxicity.QUOTED, 0.0)
 
 
+def test_long_quotations_are_quotations():
+    # Mild insults, made up for the test.
+    lexicon = toxicity.Lexicon(["idiot"], ["idiot"])
+    speech = "and so it went on for a while " * 20
+    assert lexicon.strengths(f'They read out "{speech} you idiot {speech}" to us.') == (toxicity.QUOTED, 0.0)
+    assert lexicon.strengths(f'An inch is 1" long.\n\nYou idiot!\n\nSo it "is".') == (1.0, 0.0)
+
+
 def test_reports_with_many_quoted_terms_are_not_toxic(spark):
     # Mild insults and reports of them, made up for the test.
     lexicon = toxicity.Lexicon(["idiot", "numbskull"], ["idiot", "numbskull"])

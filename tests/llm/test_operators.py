@@ -187,6 +187,12 @@ def test_shards_follow_the_curve(spark, texts):
         assert (r.size, r.text_crc32) == (len(data) + 8, zlib.crc32(data))
 
 
+def test_shards_tell_sources_with_a_common_beginning_apart(spark):
+    docs = [(k, "same", "en", f"https://example.org/source_{k % 8}") for k in range(800)]
+    rows = shard_documents(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string"), shards=8).collect()
+    assert all(len({r.doc_id % 8 for r in rows if r.shard == k}) == 1 for k in range(8))
+
+
 @pytest.mark.parametrize("size", [sharding.FILE_BYTES, 5_000])
 def test_shards_hold_whole_documents(spark, texts, tmp_path, monkeypatch, size):
     monkeypatch.setattr(sharding, "FILE_BYTES", size)
