@@ -1,5 +1,6 @@
-"""Attribution kept current while the action log arrives as a stream."""
+"""Attribution and alerts kept current while the action log arrives as a stream."""
 
 from followcast.streaming.attribution import AttributionStream, StreamTables
+from followcast.streaming.unanswered import UnansweredImpressions
 
-__all__ = ["AttributionStream", "StreamTables"]
+__all__ = ["AttributionStream", "StreamTables", "UnansweredImpressions"]

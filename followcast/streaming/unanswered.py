@@ -87,8 +87,8 @@ class UnansweredImpressions:
         judged = judged_impressions(events, self.window)
         due = F.col("log_time") + self.window < clock
         self._alerts(judged.where(due)).write.mode("overwrite").parquet(f"{self.root}/alerts/batch={batch_id}")
-        # An impression may still come that a follow since the clock answers.
-        waits = (F.col("role") == "follow") & (F.col("log_time") >= clock) | (F.col("role") != "follow") & ~due
+        # Since the clock, anything may still come; before it, only a follow that answers an open impression.
+        waits = (F.col("log_time") >= clock) | ((F.col("role") != "follow") & ~F.col("answered") & ~due)
         judged.where(waits).drop("answered").write.mode("overwrite").parquet(f"{self.root}/open/batch={batch_id}")
         self.spark.createDataFrame([(clock, last_dt)], "clock long, last_dt date").coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/clock/batch={batch_id}"
@@ -102,7 +102,7 @@ class UnansweredImpressions:
         last = self._clock()
         if last is None:
             return self.spark.createDataFrame([], _ALERTS)
-        given = self.spark.read.schema(_ALERTS).parquet(f"{self.root}/alerts")
+        given = self.spark.read.schema(_ALERTS).parquet(f"{self.root}/alerts").drop("batch")
         if not day_over:
             return given
         end = midnight_millis(last.last_dt + dt.timedelta(days=1))

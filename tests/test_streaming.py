@@ -7,6 +7,7 @@ follow for an earlier day.
 import datetime as dt
 import glob
 import os
+import random
 import tempfile
 
 from pyspark.sql import Row
@@ -14,7 +15,7 @@ from pyspark.sql import Row
 from followcast.config import CARD
 from followcast.operators import attribution as attr
 from followcast.sources.actions import ACTIONS_SCHEMA
-from followcast.streaming import AttributionStream, StreamTables
+from followcast.streaming import AttributionStream, StreamTables, UnansweredImpressions
 
 D = dt.date(2026, 3, 2)
 
@@ -93,6 +94,9 @@ def test_stream_equals_batch_and_survives_restart(spark):
     # Day 0 has got a late row, and yet nothing stored for it before was written again.
     assert state and all(os.stat(f).st_mtime_ns == t for f, t in state.items())
     assert _stream_rows(second) == (want_stats, want_samples)
+    # Each day stands once in the published tables, the one with a late row too.
+    published = spark.read.parquet(tables.samples)
+    assert sorted(map(tuple, published.select(*second.samples().columns).collect()), key=str) == want_samples
     # Replaying a batch leaves the state unchanged (min/max merges are idempotent).
     batch = spark.createDataFrame(FILES[2], ACTIONS_SCHEMA)
     second.process_batch(batch, 2)
@@ -101,3 +105,37 @@ def test_stream_equals_batch_and_survives_restart(spark):
     hourly = {(r.hour, r.surface): (r.impressions, r.users) for r in second.hourly().collect()}
     # 180,000,000 ms is 02:00 UTC on 1970-01-03; the replayed batch did not double its count.
     assert hourly[(dt.datetime(1970, 1, 3, 2, 0), "card")] == (2, 1)
+
+
+def test_alerts_are_given_once_and_stay(spark, tmp_path):
+    rnd, minute = random.Random(4), 60_000
+    at = sorted(rnd.randrange(22 * 60, 27 * 60) * minute for _ in range(240))
+    rows = []
+    for t in at:
+        user, creator, log_day = rnd.randint(0, 3), rnd.choice(["10", "20", "x"]), day(0 if t < 1440 * minute else 1)
+        t += (D - dt.date(1970, 1, 1)).days * 1440 * minute
+        made = rnd.choice([card, add, follow])(user, creator, t, log_day)
+        rows += [made] * rnd.choice([1, 1, 2])
+    # Written a day late.
+    rows.append(follow(1, "10", rows[0][2] + 1, day(1)))
+    live = {(r[0], next(x for x in (r[3].id, r[3].resourceid, r[3].targetid) if x), r[2], r[1], r[3].resource) for r in rows[:-1]}
+    follows = {(u, c, t) for u, c, t, action, _ in live if action == "follow"}
+    end = (D - dt.date(1970, 1, 1)).days * 1440 * minute + 2 * 1440 * minute
+    want = {
+        ("card" if card_ else "add", u, int(c), t, t + 30 * minute)
+        for u, c, t, action, card_ in live
+        if action == "impress" and u > 0 and c != "x" and t + 30 * minute < end
+        and not any((u, c, t + k * minute) in follows for k in range(1, 31))
+    }
+    cuts = [0] + [k for k in range(40, len(rows) - 1, 40) if rows[k][2] > rows[k - 1][2]] + [len(rows)]
+    given = set()
+    for k, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        spark.createDataFrame(rows[low:high], ACTIONS_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/log/{k:03d}")
+        # Every file meets a new stream, which resumes from the checkpoint.
+        stream = UnansweredImpressions(spark, f"{tmp_path}/log/*/*.parquet", f"{tmp_path}/alerts")
+        stream.run()
+        alerts = {tuple(r) for r in stream.alerts().collect()}
+        assert given <= alerts <= want
+        given = alerts
+    assert 0 < len(given) < len(want)
+    assert sorted(map(tuple, stream.alerts(day_over=True).collect())) == sorted(want)
