@@ -206,8 +206,8 @@ def labelled_samples(pairs: DataFrame, surface: Surface) -> DataFrame:
     )
 
 
-def daily_follow_stats_by_alg(tagged: DataFrame, surfaces: tuple[Surface, ...] = SURFACES) -> DataFrame:
-    """Daily follow stats split by the recall tag (``alg``) of the impression.
+def pair_activity_by_alg(tagged: DataFrame, surfaces: tuple[Surface, ...] = SURFACES) -> DataFrame:
+    """:func:`pair_activity` split by the recall tag (``alg``) of the impression.
 
     The first impression is taken per (dt, user, creator, alg); the last follow is the pair's
     latest same-day follow under any tag. Impressions with a null user or creator never convert
@@ -223,7 +223,12 @@ def daily_follow_stats_by_alg(tagged: DataFrame, surfaces: tuple[Surface, ...] =
     keyed = F.col("user_id").isNotNull() & F.col("creator_id").isNotNull()
     joined = impressions.where(keyed).join(follows, PAIR_KEY, "left")
     unkeyed = impressions.where(~keyed).withColumn("last_follow", F.lit(None).cast("long"))
-    pairs = joined.unionByName(unkeyed)
+    return joined.unionByName(unkeyed)
+
+
+def daily_follow_stats_by_alg(tagged: DataFrame, surfaces: tuple[Surface, ...] = SURFACES) -> DataFrame:
+    """Daily follow stats split by the recall tag (``alg``) of the impression."""
+    pairs = pair_activity_by_alg(tagged, surfaces)
     aggs = []
     for s in surfaces:
         first = F.col(f"{s.name}_first")
