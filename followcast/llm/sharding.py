@@ -104,18 +104,24 @@ def _curve_keys(docs: DataFrame) -> DataFrame:
     return rows.select("_doc", "size", F.struct(place.alias("place"), "crc", "id", "row").alias("_key"))
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores added while a column is called so."""
+    while name.lower() in {x.lower() for x in taken}:
+        name += "_"
+    return name
+
+
 def write_shards(docs: DataFrame, path: str, shards: int = 24) -> None:
     """Write whole documents into ``shards`` folders ``shard=0``, ``shard=1``, ... in curve order.
 
     The order goes on from file to file by name. ``docs`` needs ``doc_id``, ``text``, ``lang`` and
-    ``source``; all columns are written, and none may be called ``shard``. Shards differ by one row
-    at most, whatever values are frequent. A large shard has several files, each written by one task.
+    ``source``; all columns are written. Where one is called ``shard``, the folders are called by
+    :func:`free_name`. Shards differ by one row at most, whatever values are frequent. A large shard has several files, each written by one task.
 
     The small keys are numbered first. Those at which files begin then tell where a document goes,
     so that the texts are shuffled once.
     """
-    if "shard" in docs.columns:
-        raise ValueError("documents have a column named shard already")
+    folder = free_name("shard", docs.columns)
     keyed = _curve_keys(docs)
     numbered = global_row_number(keyed.select("size", "_key.*"), ["place", "crc", "id", "row"], name="number")
     total, size = numbered.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
@@ -133,18 +139,24 @@ def write_shards(docs: DataFrame, path: str, shards: int = 24) -> None:
 
     dealt = keyed.withColumn("_file", file_of("_key.place", "_key.crc", "_key.id", "_key.row"))
     dealt = dealt.withColumn("shard", F.expr(f"_file div {each}").cast("int")).repartitionById(files, F.col("_file"))
-    dealt.sortWithinPartitions("shard", "_key").select("_doc.*", "shard").write.partitionBy("shard").parquet(path)
+    placed = dealt.sortWithinPartitions("shard", "_key").select("_doc.*", F.col("shard").alias(folder))
+    placed.write.partitionBy(folder).parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Documents of ``schema`` from :func:`write_shards`, with ``shard`` and ``slot``, the place in the shard from 0."""
-    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("shard", T.IntegerType())])).parquet(path)
-    rows = stored.select("*", F.col("_metadata.file_name").alias("_name"), F.col("_metadata.row_index").alias("_index"))
-    files = rows.groupBy("shard", "_name").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy("shard").orderBy("_name").rowsBetween(Window.unboundedPreceding, -1)
-    begins = files.select("_name", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_begin"))
-    placed = rows.join(F.broadcast(begins), "_name").withColumn("slot", F.col("_begin") + F.col("_index"))
-    return placed.select(*stored.columns, "slot")
+    """Documents of ``schema`` from :func:`write_shards`, with ``shard`` and ``slot``, the place in the shard from 0.
+
+    Where documents have columns called so, the two are named by :func:`free_name`.
+    """
+    shard, slot, name, index, count, begin = (free_name(x, schema.names) for x in ("shard", "slot", "_name", "_index", "_rows", "_begin"))
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(shard, T.IntegerType())])).parquet(path)
+    file = stored.metadataColumn("_metadata")
+    rows = stored.select("*", file["file_name"].alias(name), file["row_index"].alias(index))
+    files = rows.groupBy(shard, name).agg(F.count(F.lit(1)).alias(count))
+    earlier = Window.partitionBy(shard).orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
+    begins = files.select(name, F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(begin))
+    placed = rows.join(F.broadcast(begins), name).withColumn(slot, F.col(begin) + F.col(index))
+    return placed.select(*stored.columns, slot)
 
 
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -160,8 +172,7 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
         F.col("doc_id").cast("long"),
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        "shard",
-        "slot",
+        *[F.col(free_name(x, docs.columns)).alias(x) for x in ("shard", "slot")],
     )
 
 

@@ -193,6 +193,13 @@ def test_shards_tell_sources_with_a_common_beginning_apart(spark):
     assert all(len({r.doc_id % 8 for r in rows if r.shard == k}) == 1 for k in range(8))
 
 
+def test_shards_take_any_extra_column(spark, texts):
+    docs = frame(spark, texts)
+    taken = ("Shard", "shard_", "slot", "_index", "_name", "_rows", "_begin", "_key", "_doc", "_metadata", "place")
+    more = docs.select("*", *[F.lit(7).alias(x) for x in taken])
+    assert set(shard_documents(more, shards=7).collect()) == set(shard_documents(docs, shards=7).collect())
+
+
 @pytest.mark.parametrize("size", [sharding.FILE_BYTES, 5_000])
 def test_shards_hold_whole_documents(spark, texts, tmp_path, monkeypatch, size):
     monkeypatch.setattr(sharding, "FILE_BYTES", size)
