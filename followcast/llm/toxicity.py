@@ -5,25 +5,32 @@ toxic texts far more often than in others, and too often for chance. It is kept
 automaton run over the trie finds a whole term within an edit or two. The automaton's states are
 made as words need them, so a word costs one table lookup per letter.
 
-Terms inside quotation marks count less, as reports of abuse are not abuse. One open insult is
-enough, and many quoted ones are still a report, so of exact and of misspelled terms the strongest
-counts, not their sum; a logistic regression turns the two into a probability.
+Reports of abuse are not abuse, so a term counts less inside quotation marks, and less if the words
+around it are those of reports. Which words these are is learned from the labelled texts that hold a
+term. One open insult is enough, and many reported ones are still a report, so of exact and of misspelled
+terms the strongest counts, not their sum; a logistic regression turns the two into a probability.
+
+Repeated rows each get the score of their text; in learning, near copies count once.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import uuid
 from bisect import bisect
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followcast.llm.samples import ids_and_texts, labelled_sample, part_of
 from followcast.plans.common import table_path
+from followcast.sources.sinks import materialize, warehouse
 
 #: Labelled documents that the lexicon and the weights are learned from at most.
 SAMPLE_ROWS = 20_000
@@ -36,6 +43,9 @@ SUPPORT, RATIO, SURE = 5, 20, 16
 COUNTED = 500_000
 #: What a term counts in quotation marks.
 QUOTED = 0.25
+#: Words before and after a term that tell how it is meant, and the chance, as -ln, that one of them only
+#: seems to: one in 3,000, as fewer words are tried than for terms.
+AROUND, FAIRLY_SURE = 6, 8
 REMEMBERED = 400_000
 #: Weights of exact and misspelled terms and the base, before any text is seen.
 USUAL = np.array([6.0, 5.0, -3.0])
@@ -64,10 +74,13 @@ def _quotations(text: str) -> tuple[list[int], list[int]]:
 
 
 class Lexicon:
-    """Terms in a trie, matched as beginnings of words or, slightly misspelled, as whole words."""
+    """Terms in a trie, matched as beginnings of words or, slightly misspelled, as whole words.
+
+    ``leanings`` has words that stand around terms: above 0 those of abuse, below 0 those of reports.
+    """
 
-    def __init__(self, stems: list[str], words: list[str]):
-        self.stems, self.words = frozenset(stems), frozenset(words)
+    def __init__(self, stems: list[str], words: list[str], leanings: dict[str, float] | None = None):
+        self.stems, self.words, self.leanings = frozenset(stems), frozenset(words), leanings or {}
         self.sizes = sorted({len(x) for x in stems})
         self.children: list[dict[str, int]] = [{}]
         #: Edits that the term ending at a node allows; none where no term ends.
@@ -137,17 +150,36 @@ class Lexicon:
         self.known[word] = out
         return out
 
+    def _terms(self, text: str) -> Iterator[tuple[int, int, set[str]]]:
+        """The kind and place of each term of a lower-cased text, and the words around it."""
+        hits = {word: kind for word in set(_WORD.findall(text)) if (kind := self.kind(word))}
+        if hits:
+            window: deque[re.Match | None] = deque(maxlen=2 * AROUND + 1)
+            for last in chain(_WORD.finditer(text), repeat(None, AROUND)):
+                window.append(last)
+                word = window[-AROUND - 1] if len(window) > AROUND else None
+                if word and (kind := hits.get(word[0])):
+                    yield kind, word.start(), {x[0] for x in window if x} - hits.keys()
+
+    def surroundings(self, text: str) -> set[str]:
+        """All words that stand around terms of a text."""
+        return set().union(*(near for _, _, near in self._terms(text.lower())))
+
     def strengths(self, text: str) -> tuple[float, float]:
-        """The strongest exact and the strongest misspelled term: 1, or less if all are inside quotation marks."""
+        """The strongest exact and the strongest misspelled term.
+
+        A term has strength 1, less inside quotation marks, and less by as much as the words around it
+        are likelier in reports than in abuse.
+        """
         text = text.lower()
-        hits = {word: kind for word in set(_WORD.findall(text)) if (kind := self.kind(word))}
-        begins, ends = _quotations(text) if hits else ([], [])
-        most = [0.0, 0.0]
-        for found in _WORD.finditer(text) if hits else ():
-            if (kind := hits.get(found[0])) and most[kind - 1] < 1:
-                last = bisect(begins, found.start()) - 1
-                quoted = last >= 0 and found.start() < ends[last]
-                most[kind - 1] = max(most[kind - 1], QUOTED if quoted else 1.0)
+        quotations, most = None, [0.0, 0.0]
+        for kind, at, near in self._terms(text):
+            if most[kind - 1] < 1:
+                begins, ends = quotations = quotations or _quotations(text)
+                last = bisect(begins, at) - 1
+                strength = QUOTED if last >= 0 and at < ends[last] else 1.0
+                leaning = math.fsum(self.leanings.get(x, 0.0) for x in near)
+                most[kind - 1] = max(most[kind - 1], strength * math.exp(min(0.0, leaning)))
         return most[0], most[1]
 
 
@@ -158,11 +190,12 @@ def _beginnings(text: str) -> set[str]:
     return whole | {x[:size] for x in words for size in range(SHORTEST, min(len(x), LONGEST) + 1)}
 
 
-def _texts_with(sample: DataFrame) -> DataFrame:
-    """In how many toxic and other texts each beginning of a word stands."""
+def _texts_with(sample: DataFrame, parts: Callable[[], Callable[[str], set[str]]]) -> DataFrame:
+    """In how many toxic and other texts each of their parts stands; ``parts`` makes what finds them."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: tuple[Counter, Counter] = (Counter(), Counter())
+        find = parts()
 
         def counted() -> Iterator[pa.RecordBatch]:
             for label, total in enumerate(totals):
@@ -172,7 +205,7 @@ def _texts_with(sample: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, label in zip(batch.column("text"), batch.column("label").to_pylist(), strict=True):
-                totals[label].update(_beginnings(text.as_py()))
+                totals[label].update(find(text.as_py()))
                 if len(totals[label]) > COUNTED:
                     yield from counted()
         yield from counted()
@@ -182,6 +215,14 @@ def _texts_with(sample: DataFrame) -> DataFrame:
     return found.groupBy("term").agg(of(1).alias("toxic"), of(0).alias("other"))
 
 
+def _leaning(toxic_share: float) -> Column:
+    """Chernoff's bound on the chance that of all texts with a part so many are toxic, as -ln."""
+    toxic, other, both = F.col("toxic"), F.col("other"), F.col("toxic") + F.col("other")
+    return F.when(toxic > 0, toxic * F.log(toxic / both / toxic_share)).otherwise(0) + F.when(
+        other > 0, other * F.log(other / both / (1 - toxic_share))
+    ).otherwise(0)
+
+
 def _one_of_copies(sample: DataFrame) -> DataFrame:
     """Most near copies of a text share its least pair of words; the first of those speaks for them."""
     words = F.split("text", r"\s+")
@@ -191,17 +232,18 @@ def _one_of_copies(sample: DataFrame) -> DataFrame:
 
 
 def learn_lexicon(sample: DataFrame) -> Lexicon:
-    """Terms from a bounded sample of labelled texts (``doc_id``, ``text``, ``label``), copies counted once."""
+    """Terms, and words around them, from a bounded sample of labelled texts (``doc_id``, ``text``, ``label``).
+
+    Near copies count once.
+    """
     sample = _one_of_copies(sample)
     sizes = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return Lexicon([], [])
-    toxic, other, both = F.col("toxic"), F.col("other"), F.col("toxic") + F.col("other")
+    toxic, other = F.col("toxic"), F.col("other")
     often = toxic / sizes[1] >= RATIO * (other + 0.5) / sizes[0]
-    # Chernoff's bound on the chance that of all texts with a word so many are toxic.
-    share = sizes[1] / (sizes[0] + sizes[1])
-    leaning = toxic * F.log(toxic / both / share) + F.when(other > 0, other * F.log(other / both / (1 - share))).otherwise(0)
-    found = _texts_with(sample).where((toxic >= SUPPORT) & often & (leaning >= SURE))
+    sure = _leaning(sizes[1] / (sizes[0] + sizes[1])) >= SURE
+    found = _texts_with(sample, lambda: _beginnings).where((toxic >= SUPPORT) & often & sure)
     marked = {r["term"]: r["toxic"] for r in found.collect()}
     words = [x[:-1] for x in marked if x.endswith("$")]
     # The longest beginning that most words of a kind share, and of those one where some contain others.
@@ -212,12 +254,30 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     ends = {x for x, n in marked.items() if not x.endswith("$") and longer[x] < 0.9 * n}
     stems = [x for x in ends if not any(x[:size] in ends for size in range(SHORTEST, len(x)))]
     whole = [x for x in words if x in stems or len(x) < SHORTEST]
-    return Lexicon(sorted(stems), sorted(whole))
+    return _with_leanings(sample, sorted(stems), sorted(whole))
+
+
+def _with_leanings(sample: DataFrame, stems: list[str], words: list[str]) -> Lexicon:
+    """The terms with what the words around them say, by how much more often they stand there in toxic texts."""
+
+    def surroundings() -> Callable[[str], set[str]]:
+        lexicon = Lexicon(stems, words)
+        # The empty part stands in every text with a term and so counts those texts.
+        return lambda text: (near | {""}) if (near := lexicon.surroundings(text)) else near
+
+    counts = materialize(_texts_with(sample, surroundings), warehouse(sample.sparkSession, f"surroundings-{uuid.uuid4().hex}"))
+    texts = counts.where("term = ''").first()
+    if not texts or not texts["toxic"] or not texts["other"]:
+        return Lexicon(stems, words)
+    toxic_share = texts["toxic"] / (texts["toxic"] + texts["other"])
+    known = counts.where((F.col("term") != "") & (_leaning(toxic_share) >= FAIRLY_SURE))
+    odds = lambda r: (r["toxic"] + 0.5) / (texts["toxic"] + 1) / ((r["other"] + 0.5) / (texts["other"] + 1))
+    return Lexicon(stems, words, {r["term"]: math.log(odds(r)) for r in known.collect()})
 
 
 def _strengths(docs: DataFrame, lexicon: Lexicon, column: str) -> DataFrame:
     """``column``, and the strongest exact and misspelled term of each text; null counts as empty."""
-    sent = docs.sparkSession.sparkContext.broadcast((sorted(lexicon.stems), sorted(lexicon.words)))
+    sent = docs.sparkSession.sparkContext.broadcast((sorted(lexicon.stems), sorted(lexicon.words), lexicon.leanings))
 
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(*sent.value)
@@ -249,7 +309,9 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[Lexicon, np.ndarray]:
     """A lexicon and weights from at most SAMPLE_ROWS labelled documents; without any, no text is toxic."""
+    # One read of the documents; the rest is about these few rows.
     sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS)
+    sample = materialize(sample, warehouse(docs.sparkSession, f"toxicity-{uuid.uuid4().hex}"))
     lexicon = learn_lexicon(sample)
     seen = _strengths(sample.withColumn("label", F.col("label").cast("long")), lexicon, "label").collect()
     if not lexicon.stems and not lexicon.words:

@@ -77,6 +77,48 @@ def test_reports_with_many_quoted_terms_are_not_toxic(spark):
     assert scores[1] < 0.5 < scores[2]
 
 
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_misspellings_are_all_words_within_the_edits_of_a_term():
+    rnd = random.Random(8)
+    word = lambda low, high: "".join(rnd.choices("abc", k=rnd.randint(low, high)))
+    terms = sorted({word(3, 9) for _ in range(12)})
+    lexicon = toxicity.Lexicon([], terms)
+    edits = lambda term: 0 if len(term) < 5 else 1 if len(term) < 8 else 2
+    for x in {word(1, 11) for _ in range(3000)}:
+        near = any(_distance(x, term) <= edits(term) for term in terms)
+        assert lexicon.kind(x) == (1 if x in terms else 2 if near else 0), x
+
+
+def test_reports_are_told_from_abuse_by_the_words_around_a_term(spark):
+    # Mild insults and reports of them, made up for the test.
+    rnd = random.Random(5)
+    terms = ["idiot", "numbskull", "nitwit", "blockhead"]
+    usual = ["".join(rnd.choices("mnprstaeiou", k=6)) for _ in range(800)]
+    filler = lambda: " ".join(rnd.choices(usual, k=15))
+    abuse = ["you are such a {}", "shut up you {}", "what a {} you are"]
+    reports = ["he called me a {} and was banned for it", "the judge fined her for saying {} in court"]
+
+    def texts(shapes, n):
+        return [f"{filler()} {rnd.choice(shapes).format(rnd.choice(terms))} {filler()}" for _ in range(n)]
+
+    learned = [(x, 1) for x in texts(abuse, 900)] + [(x, 0) for x in texts(reports, 100)] + [(filler(), 0) for _ in range(2500)]
+    docs = spark.createDataFrame([(k, x) for k, (x, _) in enumerate(learned)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, y) for k, (_, y) in enumerate(learned)], "doc_id long, toxic int")
+    lexicon, weights = toxicity.fit_toxicity(docs, labels)
+    new = texts(abuse, 100) + texts(reports, 100)
+    rows = spark.createDataFrame(list(enumerate(new)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(rows, lexicon, weights).collect()}
+    assert min(scores[k] for k in range(100)) > 0.5 > max(scores[k] for k in range(100, 200))
+
+
 def test_learns_rare_and_short_terms(spark):
     # Invented words; each of 121 terms stands in less than a hundredth of the toxic texts.
     rnd = random.Random(3)
