@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from followcast.config import DEFAULTS, as_date
 from followcast.functions.columns import affinity
-from followcast.operators.nearest import CREATORS_PER_BLOCK, PRODUCTS_AT_ONCE, USERS_PER_SLICE, filled
+from followcast.operators.nearest import (
+    CREATORS_PER_BLOCK,
+    USERS_PER_SLICE,
+    dot_products,
+    filled,
+    rough_products,
+    single_precision_room,
+)
 from followcast.operators.ordering import global_row_number
 from followcast.plans.common import Outputs, table_path
 from followcast.plans.graph import stored_follow_graph
@@ -47,17 +54,28 @@ def fit_factors(edges: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _lower_and_equal(tests: pd.DataFrame, creators: pd.DataFrame) -> pd.DataFrame:
-    """For each test follow, how many of one block's creators have a lower, or the same, product with its user."""
+    """For each test follow, how many of one block's creators have a lower, or the same, product with its user.
+
+    Products in single precision decide all but the closest, which are worked out again in full.
+    """
     lower, equal = np.zeros(len(tests), np.int64), np.zeros(len(tests), np.int64)
     if len(tests) and len(creators):
-        theirs, step = np.stack(creators["vector"]), max(1, PRODUCTS_AT_ONCE // len(creators))
-        for at in range(0, len(tests), step):
-            here = slice(at, at + step)
-            users, own = np.stack(tests["vector"][here]), tests["own"].to_numpy()[here, None]
-            products = np.zeros((len(users), len(theirs)))
-            for i in range(users.shape[1]):
-                products += users[:, i, None] * theirs[None, :, i]
-            lower[here], equal[here] = (products < own).sum(axis=1), (products == own).sum(axis=1)
+        users, theirs, own = np.stack(tests["vector"]), np.stack(creators["vector"]), tests["own"].to_numpy()
+        # Vectors of like length together: the shorter they are, the less their products can be off.
+        theirs = theirs[np.argsort(np.linalg.norm(theirs, axis=1))]
+        for rows, columns, rough in rough_products(users, theirs):
+            room = single_precision_room(users[rows], theirs[columns])
+            with np.errstate(over="ignore"):
+                least, most = (own[rows] - room).astype(np.float32), (own[rows] + room).astype(np.float32)
+            below, above = rough < least[:, None], rough > most[:, None]
+            surely = np.count_nonzero(below, axis=1)
+            lower[rows] += surely
+            close = np.flatnonzero(surely + np.count_nonzero(above, axis=1) < rough.shape[1])
+            row, column = np.nonzero(~(below[close] | above[close]))
+            row = close[row]
+            exact, bar = dot_products(users[rows][row], theirs[columns][column]), own[rows][row]
+            lower[rows] += np.bincount(row[exact < bar], minlength=len(rough))
+            equal[rows] += np.bincount(row[exact == bar], minlength=len(rough))
     return pd.DataFrame({"user_id": tests["user_id"], "creator_id": tests["creator_id"], "lower": lower, "equal": equal})
 
 

@@ -3,8 +3,10 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from followcast.operators.nearest import dot_products
 from followcast.plans import embeddings
 from followcast.plans.common import Inputs, Outputs
 
@@ -34,3 +36,18 @@ def test_trained_vectors_foresee_follows(spark):
     assert row.test_follows >= 1000 and row.ranking >= 0.55, row
     written = Inputs(spark, Outputs(spark, folder).path("trained_factors"))
     assert written.creator_factors().where("size(features) = 16").count() == written.creator_factors().count() > 0
+
+
+def test_products_that_differ_in_the_last_digits_are_told_apart():
+    rng = np.random.default_rng(5)
+    users, creators = rng.normal(size=(300, 16)), rng.normal(size=(2500, 16)) * rng.exponential(size=(2500, 1))
+    # Copies of the followed creators, some a trifle longer or shorter.
+    followed = rng.integers(0, 1000, 300)
+    creators[1000:1900] = np.repeat(creators[followed], 3, axis=0) * np.tile([1 - 1e-12, 1, 1 + 1e-12], 300)[:, None]
+    creators[-1], users[-1] = 1e30, 1e30
+    products = np.stack([dot_products(np.tile(u, (len(creators), 1)), creators) for u in users])
+    own = products[np.arange(300), followed]
+    tests = pd.DataFrame({"user_id": range(300), "creator_id": followed, "vector": [*users], "own": own})
+    got = embeddings._lower_and_equal(tests, pd.DataFrame({"vector": [*creators]}))
+    assert got["lower"].tolist() == (products < own[:, None]).sum(axis=1).tolist()
+    assert got["equal"].tolist() == (products == own[:, None]).sum(axis=1).tolist()
