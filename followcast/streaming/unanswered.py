@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from followcast.functions.columns import midnight_millis, utc_date_of_millis
 from followcast.operators import attribution as attr
-from followcast.sources.actions import ACTIONS_SCHEMA
+from followcast.sources.actions import ACTIONS_SCHEMA, short_actions
 from followcast.sources.sinks import path_exists
 
 WINDOW_MILLIS = 1_800_000
@@ -28,7 +28,8 @@ def judged_impressions(events: DataFrame, window: int = WINDOW_MILLIS) -> DataFr
     """``events`` with ``answered``: whether the user followed the creator later, at most ``window`` after it."""
     later = Window.partitionBy("user_id", "creator_id").orderBy("log_time").rangeBetween(1, window)
     follow = F.max(F.col("role") == "follow").over(later)
-    return events.distinct().withColumn("answered", F.coalesce(follow, F.lit(False)))
+    # Dealt by pair once, for both the repeats and the windows.
+    return events.repartition("user_id", "creator_id").distinct().withColumn("answered", F.coalesce(follow, F.lit(False)))
 
 
 class UnansweredImpressions:
@@ -47,7 +48,7 @@ class UnansweredImpressions:
 
     def start(self, available_now: bool = False) -> StreamingQuery:
         log = self.spark.readStream.schema(ACTIONS_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.source)
-        writer = log.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", f"{self.root}/_checkpoint")
+        writer = short_actions(log).writeStream.foreachBatch(self.process_batch).option("checkpointLocation", f"{self.root}/_checkpoint")
         return (writer.trigger(availableNow=True) if available_now else writer).start()
 
     def run(self) -> None:
@@ -84,12 +85,13 @@ class UnansweredImpressions:
         if before is not None:
             events = events.where(F.col("log_time") >= before.clock).unionByName(self._open(before.batch))
             clock, last_dt = max(clock, before.clock), max(last_dt or before.last_dt, before.last_dt)
-        judged = judged_impressions(events, self.window)
+        judged = judged_impressions(events, self.window).persist()
         due = F.col("log_time") + self.window < clock
         self._alerts(judged.where(due)).write.mode("overwrite").parquet(f"{self.root}/alerts/batch={batch_id}")
         # Since the clock, anything may still come; before it, only a follow that answers an open impression.
         waits = (F.col("log_time") >= clock) | ((F.col("role") != "follow") & ~F.col("answered") & ~due)
         judged.where(waits).drop("answered").write.mode("overwrite").parquet(f"{self.root}/open/batch={batch_id}")
+        judged.unpersist()
         self.spark.createDataFrame([(clock, last_dt)], "clock long, last_dt date").coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/clock/batch={batch_id}"
         )

@@ -152,3 +152,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1]
+
+
+def test_filters_on_the_creator_do_not_repeat_how_it_is_found(spark):
+    log = spark.createDataFrame([], ACTIONS_SCHEMA)
+    found = attr.tag_actions(log).where("user_id > 0 and creator_id is not null").select("role", "creator_id")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rcmmd_user") == 1, plan
