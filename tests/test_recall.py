@@ -1,8 +1,9 @@
 """Recall of creators by embedding."""
 
 import numpy as np
+import pandas as pd
 
-from followcast.operators.nearest import best_by_dot_product
+from followcast.operators.nearest import above_bar, best_by_dot_product
 
 
 def test_blocks_that_are_passed_over_hold_no_better_creator(spark, tmp_path):
@@ -21,3 +22,10 @@ def test_blocks_that_are_passed_over_hold_no_better_creator(spark, tmp_path):
         products = [sum(float(a) * float(b) for a, b in zip(user, c)) for c in creators]
         order = sorted((c for c in range(300) if c != i + 45), key=lambda c: (-products[c], c))
         assert found[i + 45] == order[:7]
+
+
+def test_only_creators_that_reach_the_bar_are_listed():
+    users = pd.DataFrame({"user_id": [1, 2], "vector": [np.array([1.0, 0.0]), np.array([0.0, 1.0])], "bar": [3.0, 9.0]})
+    creators = pd.DataFrame({"creator_id": [1, 5, 6, 7, 8], "vector": [np.array([x, 1.0]) for x in (9.0, 3.0, 3 - 1e-12, 4.0, 3.0)]})
+    creators["length"] = creators["vector"].map(np.linalg.norm)
+    assert above_bar(users, creators, 2).values.tolist() == [[1, 7, 4.0], [1, 5, 3.0]]
