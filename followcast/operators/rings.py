@@ -1,4 +1,7 @@
-"""Groups of accounts that are knit together densely by links between them."""
+"""Groups of accounts that are knit together densely by links between them.
+
+Joins name their method: tables of accounts would else be sent whole through the driver in every round.
+"""
 
 from __future__ import annotations
 
@@ -37,7 +40,7 @@ def core_numbers(links: DataFrame, path: str) -> DataFrame:
     while total != (now := cores.agg(F.sum("core")).first()[0]):
         total, turn = now, 1 - turn
         others = cores.select(F.col("account_id").alias("other_id"), F.col("core").alias("other_core"))
-        counted = links.join(others, "other_id").groupBy("account_id", "other_core").agg(count.alias("n"))
+        counted = links.join(others.hint("merge"), "other_id").groupBy("account_id", "other_core").agg(count.alias("n"))
         reached = F.least("other_core", F.sum("n").over(highest_first))
         lower = counted.withColumn("reached", reached).groupBy("account_id")
         cores = materialize(lower.agg(F.sum("n").alias("links"), F.max("reached").alias("core")), f"{path}/cores_{turn}")
@@ -49,10 +52,10 @@ def _towards_least(links: DataFrame) -> DataFrame:
     ends = F.array(F.struct(F.col("a").alias("at"), F.col("b").alias("to")), F.struct(F.col("b").alias("at"), F.col("a").alias("to")))
     around = links.select("low", F.inline(ends))
     least = around.groupBy("low", "at").agg(F.least(F.min("to"), F.first("at")).alias("least"))
-    links = around.join(least, ["low", "at"]).where("to > at").select("low", F.col("to").alias("a"), F.col("least").alias("b"))
+    links = around.join(least.hint("merge"), ["low", "at"]).where("to > at").select("low", F.col("to").alias("a"), F.col("least").alias("b"))
     links = links.distinct()
     least = links.groupBy("low", "a").agg(F.min("b").alias("least"))
-    moved = links.join(least, ["low", "a"]).where("b > least").select("low", F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = links.join(least.hint("merge"), ["low", "a"]).where("b > least").select("low", F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least).distinct()
 
 
@@ -80,7 +83,7 @@ def rings(links: DataFrame, path: str) -> DataFrame:
     """
     cores = core_numbers(links, path)
     of = lambda end: cores.select(F.col("account_id").alias(end), F.col("core").alias(f"{end}_core"))
-    known = links.where("account_id > other_id").toDF("a", "b").join(of("a"), "a").join(of("b"), "b")
+    known = links.where("account_id > other_id").toDF("a", "b").join(of("a").hint("merge"), "a").join(of("b").hint("merge"), "b")
     highest = cores.agg(F.max("core")).first()[0] or 1
     parts = known.select(
         F.lit(1).cast("long").alias("low"), F.lit(highest).cast("long").alias("high"), "a", "b", F.least("a_core", "b_core").alias("core")
@@ -94,10 +97,10 @@ def rings(links: DataFrame, path: str) -> DataFrame:
         lower = parts.where(F.col("core") < middle).withColumn("high", middle - 1)
         for end in ("a", "b"):
             group = groups.select("low", F.col("account_id").alias(end), "least")
-            lower = lower.join(group, ["low", end], "left").withColumn(end, F.coalesce("least", end)).drop("least")
+            lower = lower.join(group.hint("merge"), ["low", end], "left").withColumn(end, F.coalesce("least", end)).drop("least")
         lower = lower.where("a <> b").groupBy("low", "high", F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         lower = lower.agg(F.max("core").alias("core"))
         parts = materialize(upper.withColumn("low", middle).unionByName(lower), f"{path}/parts_{turn}")
     found = _least_reached(parts, f"{path}/rings").withColumnRenamed("low", "core")
     ring_id = F.coalesce("least", "account_id").alias("ring_id")
-    return cores.join(found, ["core", "account_id"], "left").select("account_id", "links", F.col("core").cast("int"), ring_id)
+    return cores.join(found.hint("merge"), ["core", "account_id"], "left").select("account_id", "links", F.col("core").cast("int"), ring_id)

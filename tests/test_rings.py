@@ -57,3 +57,9 @@ def test_no_follows_make_no_rings(spark, tmp_path):
 def test_rings_of_the_stored_graph(spark, odd):
     edges = [(r.user_id, r.creator_id) for r in creator_follow_graph_snapshot(spark, odd).collect()]
     assert _found(follow_rings(spark, odd)) == _expected(edges)
+
+
+def test_tables_of_accounts_are_not_sent_through_the_driver(spark, tmp_path):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "user_id long, creator_id long")
+    found = rings(account_links(edges), str(tmp_path / "rings"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
