@@ -10,7 +10,7 @@ import pytest
 
 from followcast.config import DEFAULTS
 from followcast.operators.priors import fit_beta_binomial
-from followcast.plans import features, model, stats
+from followcast.plans import features, model, quality, stats
 from followcast.plans.common import Outputs
 from followcast.sources import sinks
 from followcast.sources.sinks import dataset_key, write_days
@@ -202,3 +202,12 @@ def test_a_day_is_written_to_few_files(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     files = [f for _, _, names in os.walk(tmp_path / "t") for f in names if f.endswith(".parquet")]
     assert len(files) == 4
+
+
+def test_a_longer_log_is_deduplicated_in_more_tasks(spark, data, monkeypatch):
+    log = spark.read.parquet(f"{data}/user_actions.parquet")
+    monkeypatch.setattr(quality, "ROWS_PER_RANGE", log.count() // 60)
+    got = quality.dedupe_actions(spark, data)
+    assert _rows(got) == _rows(log.distinct().select(*got.columns))
+    files = glob.glob(f"{Outputs(spark, data).path('actions_deduped')}/dt=*/*.parquet".removeprefix("file:"))
+    assert len(files) >= 60
