@@ -124,6 +124,13 @@ def test_by_alg_splits_impressions_and_shares_follows(spark):
     assert got == {"a0": (1, 1), "a1": (1, 0)}
 
 
+def test_by_alg_reads_the_log_once(spark, log, tmp_path):
+    log.write.parquet(f"{tmp_path}/log")
+    df = spark.read.schema(ACTIONS_SCHEMA).parquet(f"{tmp_path}/log")
+    plan = attr.daily_follow_stats_by_alg(attr.tag_actions(df))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_attribution_plan_scans_log_once_without_python(spark, log):
     path = f"{spark.conf.get('spark.followcast.warehouse')}/plan_log"
     log.write.mode("overwrite").parquet(path)
