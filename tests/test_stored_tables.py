@@ -211,3 +211,13 @@ def test_a_longer_log_is_deduplicated_in_more_tasks(spark, data, monkeypatch):
     assert _rows(got) == _rows(log.distinct().select(*got.columns))
     files = glob.glob(f"{Outputs(spark, data).path('actions_deduped')}/dt=*/*.parquet".removeprefix("file:"))
     assert len(files) >= 60
+
+
+def test_user_snapshots_are_written_without_gathering_them(spark, data):
+    path = f"{data}/user_factors.parquet"
+    _replace(spark, path, spark.read.parquet(path).repartition(4))
+    day = DEFAULTS.today
+    got = features.build_user_snapshots(spark, data, day - dt.timedelta(days=1), day)
+    want = features.user_factors(spark, data).count()
+    assert {r["dt"]: r["count"] for r in got.groupBy("dt").count().collect()} == {day - dt.timedelta(days=1): want, day: want}
+    assert len(glob.glob(f"{Outputs(spark, data).path('user_features')}/dt={day}/*.parquet".removeprefix("file:"))) == 4
