@@ -3,7 +3,10 @@
 import numpy as np
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from followcast.operators.nearest import above_bar, best_by_dot_product
+from followcast.sources.factors import explode_candidates
 
 
 def test_blocks_that_are_passed_over_hold_no_better_creator(spark, tmp_path):
@@ -29,3 +32,9 @@ def test_only_creators_that_reach_the_bar_are_listed():
     creators = pd.DataFrame({"creator_id": [1, 5, 6, 7, 8], "vector": [np.array([x, 1.0]) for x in (9.0, 3.0, 3 - 1e-12, 4.0, 3.0)]})
     creators["length"] = creators["vector"].map(np.linalg.norm)
     assert above_bar(users, creators, 2).values.tolist() == [[1, 7, 4.0], [1, 5, 3.0]]
+
+
+def test_lists_of_one_block_are_unpacked_in_several_tasks(spark):
+    lists = spark.createDataFrame([(user, "7:cf,8,,9", "cf") for user in range(1, 41)], "user_id long, tokens string, recall_source string")
+    tokens = explode_candidates(lists.coalesce(1)).withColumn("task", F.spark_partition_id()).collect()
+    assert len(tokens) == 120 and len({t.task for t in tokens}) > 4
