@@ -1,12 +1,14 @@
 """Snapshot building blocks on small hand-built rows (the ids and counts are made up)."""
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from followcast.functions.columns import midnight_millis
 from followcast.operators import features as fx
+from followcast.plans import features as jobs
 
 D = dt.date(2024, 1, 30)
 CUTOFF = midnight_millis(D - dt.timedelta(days=90))
@@ -86,3 +88,17 @@ def test_same_day_join_and_defaults(spark):
         assert r.follower_buckets == [1.0] + [0.0] * 6 and r.post_buckets == [1.0] + [0.0] * 9
         assert r.affinity == 0.0
     assert rows.where(F.col("affinity").isNull()).count() == 0
+
+
+def test_user_snapshots_of_several_days_are_written_together(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "Outputs", lambda *_: type("Out", (), {"path": lambda self, *parts: "/".join([str(tmp_path), *parts])})())
+    all_begun, write_day = Barrier(3), jobs.write_day
+
+    def write_once_all_have_begun(*args):
+        all_begun.wait(timeout=60)
+        write_day(*args)
+
+    monkeypatch.setattr(jobs, "write_day", write_once_all_have_begun)
+    rows = jobs.build_user_snapshots(spark, odd, D, D + dt.timedelta(days=2))
+    users = jobs.user_factors(spark, odd).count()
+    assert {r.dt: r["count"] for r in rows.groupBy("dt").count().collect()} == {D + dt.timedelta(days=k): users for k in range(3)}
