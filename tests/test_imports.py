@@ -43,6 +43,14 @@ def test_exactly_the_lines_that_are_json_objects_give_posts(spark):
     assert {r.line for r in rejected} == set(broken)
 
 
+def test_lines_of_one_block_are_parsed_in_several_tasks(spark):
+    """Counting posts filters them, which must not take the parsing back into the task that reads the block."""
+    posts = parse_post_lines(spark.createDataFrame([('{"EventId":1}',)], "line string").coalesce(1))
+    plan = posts.where("post_type = 13")._jdf.queryExecution().optimizedPlan().toString()
+    # A plan is printed from its result down to its input.
+    assert plan.count("from_json") == 1 and plan.index("from_json") < plan.index("Repartition")
+
+
 def test_log_with_map_props_is_imported_unchanged(spark, odd, tmp_path):
     log = Inputs(spark, odd).actions()
     entries = F.array(*[F.struct(F.lit(n), F.col("props")[n].alias("value")) for n in PROPS_FIELDS])
