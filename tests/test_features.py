@@ -102,3 +102,11 @@ def test_user_snapshots_of_several_days_are_written_together(spark, odd, tmp_pat
     rows = jobs.build_user_snapshots(spark, odd, D, D + dt.timedelta(days=2))
     users = jobs.user_factors(spark, odd).count()
     assert {r.dt: r["count"] for r in rows.groupBy("dt").count().collect()} == {D + dt.timedelta(days=k): users for k in range(3)}
+
+
+def test_renewed_rates_bring_in_no_creator_without_an_id(spark):
+    values = {"add_impressions": 1, "add_follows": 0, "card_impressions": 1, "card_follows": 0, "add_rate": 0.1, "card_rate": 0.2}
+    kinds = "add_impressions long, add_follows long, card_impressions long, card_follows long, add_rate double, card_rate double"
+    rates = spark.createDataFrame([(D, c, *values.values()) for c in (7, 8, None)], f"dt date, creator_id long, {kinds}")
+    stored = rates.where("creator_id = 7").selectExpr("*", "5L as follower_count", "1L as post_count", "array(1F) as creator_vector")
+    assert sorted(r.creator_id for r in fx.with_rates(stored, rates).collect()) == [7, 8]
