@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from followcast.operators.nearest import above_bar, best_by_dot_product
+from followcast.plans.recall import most_followed_lists, recall_points
 from followcast.sources.factors import explode_candidates
 
 
@@ -38,3 +39,21 @@ def test_lists_of_one_block_are_unpacked_in_several_tasks(spark):
     lists = spark.createDataFrame([(user, "7:cf,8,,9", "cf") for user in range(1, 41)], "user_id long, tokens string, recall_source string")
     tokens = explode_candidates(lists.coalesce(1)).withColumn("task", F.spark_partition_id()).collect()
     assert len(tokens) == 120 and len({t.task for t in tokens}) > 4
+
+
+def test_points_of_a_user_meet_once_and_leave_out_whom_they_follow(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (3, 1)], "user_id long, creator_id long")
+    similar = spark.createDataFrame([(2, 3, 0.5), (2, 5, 0.25), (3, 5, 0.5)], "creator_id long, similar_id long, similarity double")
+    users = spark.createDataFrame([(1,), (9,)], "user_id long")
+    points = recall_points(users, edges, similar)
+    assert sorted(tuple(r) for r in points.collect()) == [("cf", 1, 5, 0.75), ("social", 1, 4, 2.0)]
+    # Pairs are not added up before they are sent to their user's task.
+    assert "hashpartitioning(user_id#" in (plan := points._jdf.queryExecution().executedPlan().toString())
+    assert not any("hashpartitioning" in line and "creator_id" in line and "user_id" in line for line in plan.splitlines())
+
+
+def test_users_who_follow_no_one_share_the_list_of_most_followed_creators(spark, tmp_path):
+    edges = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (1, 8), (2, 8), (2, 5), (7, 6)], "user_id long, creator_id long")
+    users = spark.createDataFrame([(1,), (2,), (5,), (10,)], "user_id long")
+    got = dict(tuple(r) for r in most_followed_lists(users, edges, 2, str(tmp_path / "ranking")).collect())
+    assert got == {1: "5,6", 2: "6", 5: "7,8", 10: "7,8"}
