@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followcast.config import DEFAULTS, TOP_K, as_date
@@ -21,7 +22,10 @@ SETTLED = 5e-6
 
 
 def _one_step_more(edges: DataFrame, starts: DataFrame, visits: DataFrame) -> DataFrame:
-    """Expected visits per start, one step further than ``visits``; the row of a null creator counts all steps."""
+    """Expected visits per start, one step further than ``visits``, in parts that are yet to be added up.
+
+    The row of a null creator counts all steps.
+    """
     steps = edges.select("user_id", "creator_id", ((1 - RETURN) / F.col("follows")).alias("chance"))
     here = starts.select("user_id", F.inline(F.array(*[
         F.struct(creator.alias("creator_id"), F.lit(1.0).alias("visits")) for creator in (F.col("user_id"), F.lit(None).cast("long"))
@@ -33,7 +37,22 @@ def _one_step_more(edges: DataFrame, starts: DataFrame, visits: DataFrame) -> Da
     goes_on = F.array(F.struct(F.col("visited").alias("creator_id"), F.col("visits").alias("visits")))
     reached = onward.select("user_id", "chance", F.inline(F.when(F.col("account").isNull(), ends).otherwise(goes_on)))
     reached = reached.select("user_id", "creator_id", (F.col("chance") * F.col("visits")).alias("visits"))
-    return here.unionByName(reached).groupBy("user_id", "creator_id").agg(F.sum("visits").alias("visits")).where(F.col("visits") >= SMALLEST)
+    return here.unionByName(reached)
+
+
+def _next_visits(edges: DataFrame, starts: DataFrame, visits: DataFrame, path: str) -> tuple[DataFrame, float]:
+    """Visits one step further, written to ``path``, and the most that any of them changed.
+
+    The present visits are added up beside the next ones, so that both meet in one shuffle.
+    """
+    later = _one_step_more(edges, starts, visits).withColumn("before", F.lit(0.0))
+    present = visits.select("user_id", "creator_id", F.lit(0.0).alias("visits"), F.col("visits").alias("before"))
+    both = later.unionByName(present).groupBy("user_id", "creator_id").agg(F.sum("visits").alias("visits"), F.sum("before").alias("before"))
+    both = both.withColumn("visits", F.when(F.col("visits") >= SMALLEST, F.col("visits")).otherwise(0.0))
+    seen = Observation(f"visits_changed_{uuid.uuid4().hex}")
+    both = both.observe(seen, F.max(F.abs(F.col("visits") - F.col("before"))).alias("change"))
+    stored = materialize(both.where("visits > 0").drop("before"), path)
+    return stored, seen.get.get("change") or 0.0
 
 
 def walk_scores(edges: DataFrame, path: str) -> DataFrame:
@@ -48,17 +67,15 @@ def walk_scores(edges: DataFrame, path: str) -> DataFrame:
     starts = edges.select("user_id").distinct()
     followed = edges.select(F.col("creator_id").alias("user_id")).distinct()
     shared = materialize(edges.join(followed, "user_id", "left_semi"), f"{path}/shared_edges")
-    shared_starts = shared.select("user_id").distinct()
+    shared_starts = materialize(shared.select("user_id").distinct(), f"{path}/shared_starts")
     both = F.array(F.col("user_id"), F.lit(None).cast("long"))
     visits = shared_starts.select("user_id", F.explode(both).alias("creator_id"), F.lit(1.0).alias("visits"))
     visits, change, turn = materialize(visits, f"{path}/visits_0"), 1.0, 0
     while change > SETTLED:
         turn = 1 - turn
-        later = materialize(_one_step_more(shared, shared_starts, visits), f"{path}/visits_{turn}")
-        moved = later.unionByName(visits.withColumn("visits", -F.col("visits"))).groupBy("user_id", "creator_id")
-        change = moved.agg(F.abs(F.sum("visits")).alias("change")).agg(F.max("change")).first()[0] or 0.0
-        visits = later
-    reached = _one_step_more(edges, starts, visits)
+        visits, change = _next_visits(shared, shared_starts, visits, f"{path}/visits_{turn}")
+    reached = _one_step_more(edges, starts, visits).groupBy("user_id", "creator_id").agg(F.sum("visits").alias("visits"))
+    reached = reached.where(F.col("visits") >= SMALLEST)
     steps = F.max(F.when(F.col("creator_id").isNull(), F.col("visits"))).over(Window.partitionBy("user_id"))
     return reached.withColumn("steps", steps).where(F.col("creator_id").isNotNull()).select(
         "user_id", "creator_id", (F.col("visits") / F.col("steps")).alias("score")

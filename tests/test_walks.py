@@ -23,3 +23,14 @@ def test_scores_are_long_run_shares(spark, tmp_path):
         for _ in range(300):
             share = share @ moves
         assert np.abs(share - got[user]).max() < 1e-4
+
+
+def test_each_round_tells_how_much_visits_changed(spark, tmp_path):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "user_id long, creator_id long, follows long")
+    starts = edges.select("user_id")
+    # The visit of 2 to account 3 leads nowhere any more, so it goes.
+    visits = spark.createDataFrame([(1, 1, 1.0), (2, 2, 1.0), (2, 3, 0.9)], "user_id long, creator_id long, visits double")
+    later, change = walks._next_visits(edges, starts, visits, str(tmp_path / "visits"))
+    found = {(r.user_id, r.creator_id): round(r.visits, 9) for r in later.collect() if r.creator_id is not None}
+    assert found == {(1, 1): 1.0, (1, 2): 0.85, (1, 3): 0.765, (2, 2): 1.0, (2, 1): 0.85}
+    assert change == 1.0
